@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.operators import analytics, quality, sequences, vault
 from ledgerhouse.plans.common import count_rows, materialize, output_dir
-from ledgerhouse.sources.raw import read_table
+from ledgerhouse.session import shared_dir
+from ledgerhouse.sources.raw import read_table, table_path
 from ledgerhouse.sources.schemas import OPERATIONS, ORDERS
-from ledgerhouse.sources.tables import publish_snapshot, read_snapshot
+from ledgerhouse.sources.tables import fingerprint, latest_snapshot, publish_snapshot, read_snapshot
 
 AS_OF = "2024-04-01 00:00:00"
 RAW_TABLES = ("tb_users", "tb_logins", "tb_operations", "tb_orders")
@@ -23,12 +24,6 @@ def screened_sources(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {t: vault.screen(df, vault.RAW_RULES[t]) for t, df in raw.items()}
 
 
-def vault_frames(raw: dict[str, DataFrame], as_of=AS_OF) -> dict[str, DataFrame]:
-    """The seven vault tables, computed lazily from raw tables (nothing written)."""
-    ok = {t: vault.accepted(df) for t, df in screened_sources(raw).items()}
-    return vault.build_tables(ok["tb_users"], ok["tb_logins"], ok["tb_operations"], ok["tb_orders"], as_of)
-
-
 def quarantine_frame(screened: dict[str, DataFrame]) -> DataFrame:
     parts = [vault.rejected(df, t) for t, df in screened.items()]
     out = parts[0]
@@ -55,24 +50,46 @@ def read_vault(spark: SparkSession, version: str) -> dict[str, DataFrame]:
     return {t: spark.read.parquet(f"{version}/{t}") for t in vault.VAULT_TABLES}
 
 
+def vault_home(spark: SparkSession, folder: str, as_of=AS_OF) -> str:
+    """Where the vault built from ``folder`` at ``as_of`` lives: keyed by the raw files' state."""
+    key = fingerprint(spark, [table_path(folder, t) for t in RAW_TABLES], str(as_of))
+    return f"{shared_dir(spark)}/ledgerhouse/vault-{key}"
+
+
+def current_vault(spark: SparkSession, folder: str, as_of=AS_OF) -> dict[str, DataFrame]:
+    """The written vault for these raw tables, building it only if no committed build exists.
+
+    Reports and loads read the stored vault (columnar, pruned to the columns they use)
+    rather than screening the raw tables again for every table they touch.
+    """
+    home = vault_home(spark, folder, as_of)
+    version = latest_snapshot(spark, f"{home}/vault")
+    if version is None:
+        version = write_vault(spark, raw_sources(spark, folder), home, as_of)
+    return read_vault(spark, version)
+
+
 # --- queries -------------------------------------------------------------------------------
 
 def build_vault(spark: SparkSession, folder: str, as_of=AS_OF, out: str | None = None) -> DataFrame:
-    """Full refresh of the vault from the raw tables; returns each table's row count."""
-    out = output_dir(spark, "vault", out)
+    """Full refresh of the vault from the raw tables; returns each table's row count.
+
+    Without ``out`` the new version is published where reports look for the vault of
+    these inputs (``vault_home``).
+    """
+    out = out.rstrip("/") if out else vault_home(spark, folder, as_of)
     version = write_vault(spark, raw_sources(spark, folder), out, as_of)
     return count_rows(read_vault(spark, version))
 
 
-def validate_vault(spark: SparkSession, folder: str, as_of=AS_OF, out: str | None = None) -> DataFrame:
-    """Build the vault, then check the written tables for key, null, length and orphan violations."""
-    out = output_dir(spark, "vault", out)
-    version = write_vault(spark, raw_sources(spark, folder), out, as_of)
-    return check_vault(read_vault(spark, version))
+def validate_vault(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Check the written vault of these raw tables for key, null, length and orphan violations."""
+    return check_vault(current_vault(spark, folder, as_of))
 
 
 def check_vault(tables: dict[str, DataFrame]) -> DataFrame:
     """``table_name, rule, violations``: one row per table and rule, zeros included."""
+    spark = tables["h_users"].sparkSession
     parts = []
     for name in vault.VAULT_TABLES:
         df = tables[name]
@@ -89,14 +106,14 @@ def check_vault(tables: dict[str, DataFrame]) -> DataFrame:
                 o = o.unionByName(extra)
             o = o.groupBy("table_name", "rule").agg(F.sum("violations").cast("bigint").alias("violations"))
         else:
-            o = df.sparkSession.createDataFrame([(name, "orphan", 0)], "table_name string, rule string, violations bigint")
+            o = spark.createDataFrame([(name, "orphan", 0)], "table_name string, rule string, violations bigint")
         parts += [per_rule, o]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     # Every table reports every rule, zero when the rule does not apply to it.
     rules = ["duplicate_key", "not_null", "too_long", "orphan"]
-    grid = df.sparkSession.createDataFrame([(t, r) for t in vault.VAULT_TABLES for r in rules],
+    grid = spark.createDataFrame([(t, r) for t in vault.VAULT_TABLES for r in rules],
                                            "table_name string, rule string")
     return grid.join(out, ["table_name", "rule"], "left").select(
         "table_name", "rule", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
@@ -128,31 +145,31 @@ def vault_hash_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_user_hub(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    return vault_frames(raw_sources(spark, folder), as_of)["h_users"]
+    return current_vault(spark, folder, as_of)["h_users"]
 
 
 def load_login_hub(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    return vault_frames(raw_sources(spark, folder), as_of)["h_logins"]
+    return current_vault(spark, folder, as_of)["h_logins"]
 
 
 def load_user_login_link(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    return vault_frames(raw_sources(spark, folder), as_of)["l_user_login"]
+    return current_vault(spark, folder, as_of)["l_user_login"]
 
 
 def load_user_satellite(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    return vault_frames(raw_sources(spark, folder), as_of)["s_users"]
+    return current_vault(spark, folder, as_of)["s_users"]
 
 
 def load_login_satellite(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    return vault_frames(raw_sources(spark, folder), as_of)["s_logins"]
+    return current_vault(spark, folder, as_of)["s_logins"]
 
 
 def load_operation_satellite(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    return vault_frames(raw_sources(spark, folder), as_of)["s_operations"]
+    return current_vault(spark, folder, as_of)["s_operations"]
 
 
 def load_order_satellite(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    return vault_frames(raw_sources(spark, folder), as_of)["s_orders"]
+    return current_vault(spark, folder, as_of)["s_orders"]
 
 
 def orphan_logins(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,23 +180,23 @@ def orphan_logins(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def funnel_times(spark: SparkSession, folder: str, as_of=AS_OF, days: int = 90) -> DataFrame:
-    return analytics.funnel_times(vault_frames(raw_sources(spark, folder), as_of), as_of, days)
+    return analytics.funnel_times(current_vault(spark, folder, as_of), as_of, days)
 
 
 def login_funnel_gaps(spark: SparkSession, folder: str, as_of=AS_OF, days: int = 90) -> DataFrame:
-    return analytics.funnel_gaps(vault_frames(raw_sources(spark, folder), as_of), as_of, days)
+    return analytics.funnel_gaps(current_vault(spark, folder, as_of), as_of, days)
 
 
 def deposit_segments(spark: SparkSession, folder: str, threshold=1000) -> DataFrame:
-    return analytics.deposit_segments(vault_frames(raw_sources(spark, folder)), threshold)
+    return analytics.deposit_segments(current_vault(spark, folder), threshold)
 
 
 def user_mean_deposit(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.user_deposit_means(vault_frames(raw_sources(spark, folder)))
+    return analytics.user_deposit_means(current_vault(spark, folder))
 
 
 def first_three_deposits(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
-    return analytics.first_n_deposits(vault_frames(raw_sources(spark, folder)), n)
+    return analytics.first_n_deposits(current_vault(spark, folder), n)
 
 
 def first_deposit_per_login(spark: SparkSession, folder: str) -> DataFrame:
