@@ -259,3 +259,19 @@ def account_warehouse_run(spark: SparkSession, folder: str, as_of=AS_OF, out: st
         "first_three_deposits": analytics.first_n_deposits(v),
     })
     return count_rows(v)
+
+
+def vault_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw table and rule, how many distinct rows the vault load quarantines.
+
+    ``build_vault`` writes the rejected rows themselves; this is the report a data team
+    looks at after a load. Rules: null_key, conflicting_key, too_long_<column>,
+    null_registration_date. Exact repeats count once, as they do in the load.
+    """
+    parts = [df.where(F.col("__rule").isNotNull()).groupBy(F.lit(t).alias("table_name"), F.col("__rule").alias("rule"))
+             .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+             for t, df in screened_sources(raw_sources(spark, folder)).items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -164,3 +164,18 @@ def test_build_vault_rejects_bad_rows_and_passes_checks(spark):
     assert set(counts) == set(vault.VAULT_TABLES)
     checks = account.validate_vault(spark, folder).collect()
     assert len(checks) == 28 and all(r["violations"] == 0 for r in checks)
+
+
+def test_quarantine_summary_counts_rejected_rows(spark):
+    from collections import Counter
+
+    from tests.conftest import data_root
+
+    folder = f"{data_root()}/odd"
+    summary = {(r["table_name"], r["rule"]): r["rows"] for r in account.vault_quarantine_summary(spark, folder).collect()}
+    brute = Counter()
+    for table, df in account.screened_sources(account.raw_sources(spark, folder)).items():
+        for r in vault.rejected(df, table).collect():
+            brute[(r["table_name"], r["rule"])] += 1
+    assert summary == dict(brute)
+    assert summary.get(("tb_users", "conflicting_key"), 0) > 0
