@@ -46,12 +46,13 @@ QUARANTINE_COLUMNS = ["table_name", "rule", "record"]
 def screen(df: DataFrame, rules: RawRules) -> DataFrame:
     """Tag each distinct row with the first rule it breaks (``__rule``), or NULL if accepted.
 
-    Rows are shuffled once, by key: de-duplication and the per-key version count both run
-    on that partitioning, so no second exchange is planned.
+    Exact repeats are removed first, with partial aggregation before the shuffle, so a
+    group of copies holding a large share of the table sends at most one row per task.
+    The per-key version count then runs on the de-duplicated rows, partitioned by key.
     """
     key = list(rules.key)
     cols = df.columns
-    dedup = df.repartition(*key).dropDuplicates()
+    dedup = df.dropDuplicates()
     versions = F.count(F.lit(1)).over(Window.partitionBy(*key))
     null_key = F.lit(False)
     for c in key:
