@@ -11,7 +11,7 @@ from ledgerhouse.session import local_path
 from ledgerhouse.sources import jdbc
 from ledgerhouse.sources.raw import read_table
 from ledgerhouse.sources.schemas import LEDGER, RESULT
-from ledgerhouse.sources.tables import append_segment, publish_snapshot, read_segments, read_snapshot
+from ledgerhouse.sources.tables import append_segment, publish_snapshot, read_segments, read_snapshot, write_bucketed
 
 AS_OF = "2021-02-07 00:00:00"
 TOLERANCE = 0.4
@@ -150,10 +150,7 @@ def replicate_ledger(spark: SparkSession, folder: str, out: str | None = None) -
     out = output_dir(spark, "replica", out)
     source = read_table(spark, folder, "tb_operations_source")
     buckets = generate.bucket_count(source.count())
-    name = "ledger_replica_" + out.rsplit("-", 1)[-1]
-    (source.write.mode("errorifexists").format("parquet").bucketBy(buckets, "id").sortBy("id")
-     .option("path", f"{out}/replica").saveAsTable(name))
-    return spark.table(name)
+    return write_bucketed(source, f"{out}/replica", "ledger_replica_" + out.rsplit("-", 1)[-1], "id", buckets)
 
 
 def drop_ledger_sample(spark: SparkSession, folder: str, rate: float = 0.01, seed: int = 42) -> DataFrame:
@@ -182,12 +179,10 @@ def generate_ledger_pair(spark: SparkSession, folder: str, seed: int = 42, rate:
         return empty.select(F.lit("source").alias("side"), *empty.columns)
     ledger = generate.generate_ledger(spark, n, stats["lo"], stats["hi"], AS_OF, seed)
     buckets = generate.bucket_count(n)
-    ledger.write.format("parquet").bucketBy(buckets, "id").sortBy("id").option("path", f"{out}/source") \
-        .saveAsTable("generated_ledger_" + out.rsplit("-", 1)[-1])
-    base = spark.read.schema(LEDGER).parquet(f"{out}/source")
+    suffix = out.rsplit("-", 1)[-1]
+    base = write_bucketed(ledger, f"{out}/source", f"generated_ledger_{suffix}", "id", buckets)
     copy = generate.corrupt_sample(generate.drop_sample(base, "id", seed, rate), "id", AS_OF, seed, rate)
-    copy.write.format("parquet").bucketBy(buckets, "id").sortBy("id").option("path", f"{out}/target") \
-        .saveAsTable("generated_replica_" + out.rsplit("-", 1)[-1])
+    write_bucketed(copy, f"{out}/target", f"generated_replica_{suffix}", "id", buckets)
     s = spark.read.schema(LEDGER).parquet(f"{out}/source").select(F.lit("source").alias("side"), "*")
     t = spark.read.schema(LEDGER).parquet(f"{out}/target").select(F.lit("target").alias("side"), "*")
     return s.unionByName(t)

@@ -123,3 +123,15 @@ def fingerprint(spark: SparkSession, paths: list[str], *extra: str) -> str:
     for e in extra:
         h.update(str(e).encode())
     return h.hexdigest()[:16]
+
+
+def write_bucketed(df: DataFrame, path: str, table: str, key: str, buckets: int) -> DataFrame:
+    """Write ``df`` as catalog table ``table`` at ``path``, hash-bucketed and sorted by ``key``.
+
+    Two tables bucketed on the join key into the same number of buckets join without a
+    shuffle; this is the layout a ledger copy keeps so that reconciliation pairs bucket i
+    of one copy with bucket i of the other.
+    """
+    (df.write.mode("errorifexists").format("parquet").bucketBy(buckets, key).sortBy(key)
+     .option("path", path).saveAsTable(table))
+    return df.sparkSession.table(table)

@@ -40,3 +40,21 @@ def test_touched_users_filter_reaches_the_scan(spark):
     plan = _plan(ru.touched_users(src, "2021-02-07 00:00:00"))
     assert "PushedFilters: [IsNotNull(load_dttm), GreaterThanOrEqual(load_dttm" in plan
     assert "ReadSchema: struct<user_id:string,load_dttm:timestamp_ntz>" in plan
+
+
+def test_bucketed_copies_reconcile_without_a_shuffle(spark, scratch):
+    from ledgerhouse.operators import reconcile as rec
+    from ledgerhouse.sources.tables import write_bucketed
+
+    src, tgt = ledger.ledger_pair(spark, f"{data_root()}/sf0.01")
+    a = write_bucketed(src, f"{scratch}/a", "bucket_test_a", "id", 4)
+    b = write_bucketed(tgt, f"{scratch}/b", "bucket_test_b", "id", 4)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = rec.reconcile(a, b, "2021-02-07 00:00:00")
+        plan = _plan(df)
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert df.count() == rec.reconcile(src, tgt, "2021-02-07 00:00:00").count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
