@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.operators import analytics, quality, sequences, vault
-from ledgerhouse.plans.common import count_rows, materialize, output_dir
+from ledgerhouse.plans.common import counts_frame, materialize, output_dir
 from ledgerhouse.session import shared_dir
 from ledgerhouse.sources.raw import read_table, table_path
 from ledgerhouse.sources.schemas import OPERATIONS, ORDERS
@@ -32,7 +32,8 @@ def quarantine_frame(screened: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def write_vault(spark: SparkSession, raw: dict[str, DataFrame], out: str, as_of=AS_OF) -> str:
+def write_vault(spark: SparkSession, raw: dict[str, DataFrame], out: str, as_of=AS_OF,
+                row_counts: dict[str, int] | None = None) -> str:
     """Screen, load and publish the vault and its quarantine as one committed version.
 
     Screened rows are written once and read back, so the seven tables and the quarantine
@@ -43,7 +44,7 @@ def write_vault(spark: SparkSession, raw: dict[str, DataFrame], out: str, as_of=
     ok = {t: vault.accepted(df) for t, df in screened.items()}
     tables = vault.build_tables(ok["tb_users"], ok["tb_logins"], ok["tb_operations"], ok["tb_orders"], as_of)
     tables["quarantine"] = quarantine_frame(screened)
-    return publish_snapshot(spark, f"{out}/vault", tables)
+    return publish_snapshot(spark, f"{out}/vault", tables, row_counts=row_counts)
 
 
 def read_vault(spark: SparkSession, version: str) -> dict[str, DataFrame]:
@@ -78,8 +79,9 @@ def build_vault(spark: SparkSession, folder: str, as_of=AS_OF, out: str | None =
     these inputs (``vault_home``).
     """
     out = out.rstrip("/") if out else vault_home(spark, folder, as_of)
-    version = write_vault(spark, raw_sources(spark, folder), out, as_of)
-    return count_rows(read_vault(spark, version))
+    counts: dict[str, int] = {}
+    write_vault(spark, raw_sources(spark, folder), out, as_of, counts)
+    return counts_frame(spark, counts, vault.VAULT_TABLES)
 
 
 def validate_vault(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
@@ -251,14 +253,15 @@ def account_warehouse_run(spark: SparkSession, folder: str, as_of=AS_OF, out: st
     cleaned = dict(raw)
     cleaned["tb_operations"] = read_snapshot(spark, f"{out}/clean", OPERATIONS, "tb_operations")
     cleaned["tb_orders"] = read_snapshot(spark, f"{out}/clean", ORDERS, "tb_orders")
-    version = write_vault(spark, cleaned, out, as_of)
+    counts: dict[str, int] = {}
+    version = write_vault(spark, cleaned, out, as_of, counts)
     v = read_vault(spark, version)
     publish_snapshot(spark, f"{out}/reports", {
         "funnel_times": analytics.funnel_times(v, as_of),
         "deposit_segments": analytics.deposit_segments(v),
         "first_three_deposits": analytics.first_n_deposits(v),
     })
-    return count_rows(v)
+    return counts_frame(spark, counts, vault.VAULT_TABLES)
 
 
 def vault_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,12 @@ def materialize(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def counts_frame(spark: SparkSession, counts: dict[str, int], names=None) -> DataFrame:
+    """``table_name, row_count`` from counts Spark observed while writing the tables."""
+    names = list(names) if names is not None else list(counts)
+    return spark.createDataFrame([(n, int(counts[n])) for n in names], "table_name string, row_count bigint")
+
+
 def count_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """``table_name, row_count`` for each table, as one job."""
     from pyspark.sql import functions as F

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhouse.operators import generate as gen
 from ledgerhouse.operators import sequences
-from ledgerhouse.plans.common import count_rows, output_dir
+from ledgerhouse.plans.common import counts_frame, output_dir
 from ledgerhouse.sources.raw import read_table
 from ledgerhouse.sources.tables import publish_snapshot, read_snapshot
 
@@ -47,15 +47,14 @@ def generate_account_sources(spark: SparkSession, folder: str, as_of=AS_OF, seed
     path = f"{out}/seed"
     from ledgerhouse.sources.schemas import LOGINS, OPERATIONS, USERS
 
-    publish_snapshot(spark, f"{path}/users", gen.generate_users(spark, n, as_of, seed))
-    u = read_snapshot(spark, f"{path}/users", USERS)
-    publish_snapshot(spark, f"{path}/logins", gen.generate_logins(u, seed))
-    lg = read_snapshot(spark, f"{path}/logins", LOGINS)
+    counts: dict[str, int] = {}
+    publish_snapshot(spark, f"{path}/users", {"tb_users": gen.generate_users(spark, n, as_of, seed)}, row_counts=counts)
+    u = read_snapshot(spark, f"{path}/users", USERS, "tb_users")
+    publish_snapshot(spark, f"{path}/logins", {"tb_logins": gen.generate_logins(u, seed)}, row_counts=counts)
+    lg = read_snapshot(spark, f"{path}/logins", LOGINS, "tb_logins")
     ops = clean_generated_operations(gen.candidate_operations(u, lg, as_of, seed), u, lg)
-    publish_snapshot(spark, f"{path}/operations", ops)
-    op = read_snapshot(spark, f"{path}/operations", OPERATIONS)
-    publish_snapshot(spark, f"{path}/orders", gen.candidate_orders(lg, op, as_of, seed))
-    from ledgerhouse.sources.schemas import ORDERS
-
-    od = read_snapshot(spark, f"{path}/orders", ORDERS)
-    return count_rows({"tb_users": u, "tb_logins": lg, "tb_operations": op, "tb_orders": od})
+    publish_snapshot(spark, f"{path}/operations", {"tb_operations": ops}, row_counts=counts)
+    op = read_snapshot(spark, f"{path}/operations", OPERATIONS, "tb_operations")
+    publish_snapshot(spark, f"{path}/orders", {"tb_orders": gen.candidate_orders(lg, op, as_of, seed)},
+                     row_counts=counts)
+    return counts_frame(spark, counts, ["tb_users", "tb_logins", "tb_operations", "tb_orders"])

@@ -48,19 +48,30 @@ def _commit(spark: SparkSession, version_path: str) -> None:
     fs.create(p, True).close()
 
 
-def _write(df: DataFrame, path: str, partition_by=None) -> None:
+def _write(df: DataFrame, path: str, partition_by=None, observe: bool = False) -> int | None:
+    """Write ``df`` as Parquet; with ``observe`` return its row count, counted during the write."""
+    obs = None
+    if observe:
+        from pyspark.sql import Observation
+        from pyspark.sql import functions as F
+
+        obs = Observation()
+        df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     writer.parquet(path)
+    return int(obs.get["rows"]) if obs is not None else None
 
 
 def publish_snapshot(spark: SparkSession, path: str, tables: dict[str, DataFrame] | DataFrame,
-                     partition_by: dict[str, object] | str | None = None) -> str:
+                     partition_by: dict[str, object] | str | None = None,
+                     row_counts: dict[str, int] | None = None) -> str:
     """Write one new version holding ``tables`` (name -> DataFrame), then commit it.
 
     A single DataFrame is stored as table ``data``. If any write fails nothing is
-    committed and readers keep seeing the previous version.
+    committed and readers keep seeing the previous version. If ``row_counts`` is given it
+    receives each table's row count, observed while writing (no second pass).
     """
     if isinstance(tables, DataFrame):
         tables = {"data": tables}
@@ -68,7 +79,9 @@ def publish_snapshot(spark: SparkSession, path: str, tables: dict[str, DataFrame
     partition_by = partition_by or {}
     version = f"{path.rstrip('/')}/{_new_version_name()}"
     for name, df in tables.items():
-        _write(df, f"{version}/{name}", partition_by.get(name))
+        n = _write(df, f"{version}/{name}", partition_by.get(name), observe=row_counts is not None)
+        if row_counts is not None:
+            row_counts[name] = n
     _commit(spark, version)
     return version
 
