@@ -68,3 +68,54 @@ def orphan_count(child: DataFrame, parent: DataFrame, key: str, table: str) -> D
     missing = child.select(key).join(parent.select(key).distinct(), key, "left_anti")
     return missing.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
         F.lit(table).alias("table_name"), F.lit("orphan").alias("rule"), "violations")
+
+
+def _key_text(cols: Sequence[str]):
+    """Unambiguous text of a composite key: a JSON array of the parts cast to text."""
+    return F.to_json(F.array(*[F.col(c).cast("string") for c in cols]))
+
+
+def duplicate_key_counts(specs: Sequence[tuple[str, DataFrame, Sequence[str]]]) -> DataFrame:
+    """``table_name, column, violations`` for many tables with a single grouped count.
+
+    Each spec is (table name, DataFrame, key columns). Keys with a NULL part are skipped;
+    every table gets a row, zero when it has no repeated key.
+    """
+    parts = []
+    for table, df, key in specs:
+        not_null = F.lit(True)
+        for c in key:
+            not_null = not_null & F.col(c).isNotNull()
+        parts.append(df.where(not_null).select(F.lit(table).alias("table_name"), _key_text(key).alias("k")))
+    keys = parts[0]
+    for p in parts[1:]:
+        keys = keys.unionByName(p)
+    dups = (keys.groupBy("table_name", "k").count().where(F.col("count") > 1)
+            .groupBy("table_name").agg(F.count(F.lit(1)).alias("violations")))
+    spark = specs[0][1].sparkSession
+    names = spark.createDataFrame([(t, ",".join(k)) for t, _, k in specs], "table_name string, column string")
+    return names.join(dups, "table_name", "left").select(
+        "table_name", "column", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
+
+
+def orphan_counts(children: Sequence[tuple[str, DataFrame, str, str]], parents: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """``table_name, violations``: rows whose reference is missing from its parent, for many tables at once.
+
+    ``children`` holds (table name, DataFrame, reference column, parent name); ``parents``
+    maps a parent name to (DataFrame, key column). All references are checked in one
+    anti-join against the union of all parent keys. A NULL reference is an orphan.
+    """
+    refs = None
+    for table, df, col, parent in children:
+        part = df.select(F.lit(table).alias("table_name"), F.lit(parent).alias("parent"), F.col(col).cast("string").alias("k"))
+        refs = part if refs is None else refs.unionByName(part)
+    keys = None
+    for parent, (df, col) in parents.items():
+        part = df.select(F.lit(parent).alias("parent"), F.col(col).cast("string").alias("k"))
+        keys = part if keys is None else keys.unionByName(part)
+    missing = refs.join(keys.distinct(), ["parent", "k"], "left_anti")
+    counts = missing.groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
+    spark = children[0][1].sparkSession
+    names = spark.createDataFrame(sorted({(t,) for t, _, _, _ in children}), "table_name string")
+    return names.join(counts, "table_name", "left").select(
+        "table_name", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))

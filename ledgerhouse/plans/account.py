@@ -90,35 +90,36 @@ def validate_vault(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
 
 
 def check_vault(tables: dict[str, DataFrame]) -> DataFrame:
-    """``table_name, rule, violations``: one row per table and rule, zeros included."""
+    """``table_name, rule, violations``: one row per table and rule, zeros included.
+
+    Duplicate keys of all seven tables come from one grouped count, orphans from one
+    anti-join against both hubs, NULL and length rules from one aggregate per table.
+    """
     spark = tables["h_users"].sparkSession
-    parts = []
+    dups = quality.duplicate_key_counts([(t, tables[t], vault.VAULT_KEYS[t]) for t in vault.VAULT_TABLES])
+    children = [(t, tables[t], col, hub) for t, refs in vault.VAULT_PARENTS.items() for col, hub in refs]
+    hubs = {"h_users": (tables["h_users"], "user_hash_key"), "h_logins": (tables["h_logins"], "login_hash_key")}
+    orphans = quality.orphan_counts(children, hubs)
+    flags = None
     for name in vault.VAULT_TABLES:
-        df = tables[name]
-        key = list(vault.VAULT_KEYS[name])
-        not_null = key + list(vault.VAULT_NOT_NULL.get(name, ()))
-        checks = quality.check_constraints(df, name, unique=key, not_null=not_null,
-                                           max_len=vault.VAULT_MAX_LEN.get(name, {}))
-        per_rule = checks.groupBy("table_name", "rule").agg(F.sum("violations").cast("bigint").alias("violations"))
-        parents = vault.VAULT_PARENTS.get(name, [])
-        if parents:
-            orphans = [quality.orphan_count(df, tables[hub], col, name) for col, hub in parents]
-            o = orphans[0]
-            for extra in orphans[1:]:
-                o = o.unionByName(extra)
-            o = o.groupBy("table_name", "rule").agg(F.sum("violations").cast("bigint").alias("violations"))
-        else:
-            o = spark.createDataFrame([(name, "orphan", 0)], "table_name string, rule string, violations bigint")
-        parts += [per_rule, o]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    # Every table reports every rule, zero when the rule does not apply to it.
-    rules = ["duplicate_key", "not_null", "too_long", "orphan"]
-    grid = spark.createDataFrame([(t, r) for t in vault.VAULT_TABLES for r in rules],
-                                           "table_name string, rule string")
-    return grid.join(out, ["table_name", "rule"], "left").select(
-        "table_name", "rule", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
+        nn = list(vault.VAULT_KEYS[name]) + list(vault.VAULT_NOT_NULL.get(name, ()))
+        nulls = [F.col(c).isNull().cast("int") for c in nn]
+        too_long = F.lit(False)
+        for c, n in vault.VAULT_MAX_LEN.get(name, {}).items():
+            too_long = too_long | F.coalesce(F.char_length(F.col(c)) > n, F.lit(False))
+        part = tables[name].select(F.lit(name).alias("table_name"), sum(nulls[1:], nulls[0]).alias("nulls"),
+                                   too_long.cast("int").alias("long"))
+        flags = part if flags is None else flags.unionByName(part)
+    rules = flags.groupBy("table_name").agg(F.sum("nulls").alias("not_null"), F.sum("long").alias("too_long"))
+    long_form = rules.select("table_name", F.inline(F.array(
+        F.struct(F.lit("not_null").alias("rule"), F.col("not_null").cast("bigint").alias("violations")),
+        F.struct(F.lit("too_long").alias("rule"), F.col("too_long").cast("bigint").alias("violations")))))
+    out = (dups.select("table_name", F.lit("duplicate_key").alias("rule"), "violations")
+           .unionByName(long_form)
+           .unionByName(orphans.select("table_name", F.lit("orphan").alias("rule"), "violations")))
+    hubs_only = spark.createDataFrame([(t, "orphan", 0) for t in ("h_users", "h_logins")],
+                                      "table_name string, rule string, violations bigint")
+    return out.unionByName(hubs_only)
 
 
 def validate_account_sources(spark: SparkSession, folder: str) -> DataFrame:
