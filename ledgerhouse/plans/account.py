@@ -125,20 +125,20 @@ def check_vault(tables: dict[str, DataFrame]) -> DataFrame:
 def validate_account_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Key, null and length violations of the four raw tables, every rule reported."""
     raw = raw_sources(spark, folder)
+    keys = {"tb_users": ["uid"], "tb_logins": ["login"],
+            "tb_operations": ["login", "operation_type", "operation_date"], "tb_orders": ["login", "order_close_date"]}
+    dups = quality.duplicate_key_counts([(t, raw[t], k) for t, k in keys.items()]).select(
+        "table_name", F.lit("duplicate_key").alias("rule"), "column", "violations")
     parts = [
-        quality.check_constraints(raw["tb_users"], "tb_users", unique=["uid"],
-                                  not_null=["uid", "registration_date"], max_len={"country": 128}),
-        quality.check_constraints(raw["tb_logins"], "tb_logins", unique=["login"], not_null=["login"],
-                                  max_len={"login": 64, "account_type": 8}),
-        quality.check_constraints(raw["tb_operations"], "tb_operations",
-                                  unique=["login", "operation_type", "operation_date"],
-                                  not_null=["login", "operation_type", "operation_date"],
-                                  max_len={"operation_type": 36, "login": 36}),
-        quality.check_constraints(raw["tb_orders"], "tb_orders", unique=["login", "order_close_date"],
-                                  not_null=["login", "order_close_date"], max_len={"login": 36}),
+        quality.null_and_length_counts(raw["tb_users"], "tb_users", ["uid", "registration_date"], {"country": 128}),
+        quality.null_and_length_counts(raw["tb_logins"], "tb_logins", ["login"], {"login": 64, "account_type": 8}),
+        quality.null_and_length_counts(raw["tb_operations"], "tb_operations",
+                                       ["login", "operation_type", "operation_date"],
+                                       {"operation_type": 36, "login": 36}),
+        quality.null_and_length_counts(raw["tb_orders"], "tb_orders", ["login", "order_close_date"], {"login": 36}),
     ]
-    out = parts[0]
-    for p in parts[1:]:
+    out = dups
+    for p in parts:
         out = out.unionByName(p)
     return out
 

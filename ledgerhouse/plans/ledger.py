@@ -131,17 +131,16 @@ def reconciliation_run(spark: SparkSession, folder: str, as_of=AS_OF, tolerance=
 
 
 def check_ledger_constraints(spark: SparkSession, folder: str) -> DataFrame:
-    """Key, id-length and NULL counts of both copies and the store."""
-    parts = []
-    for name in ("tb_operations_source", "tb_operations_target", "tb_operations_ods"):
-        df = read_table(spark, folder, name)
-        parts.append(quality.check_constraints(
-            df, name, unique=["id"], not_null=["id"], exact_len={"id": 36},
+    """Key, id-length and NULL counts of both copies and the store (repeated ids in one grouped count)."""
+    names = ("tb_operations_source", "tb_operations_target", "tb_operations_ods")
+    tables = {n: read_table(spark, folder, n) for n in names}
+    out = quality.duplicate_key_counts([(n, tables[n], ["id"]) for n in names]).select(
+        "table_name", F.lit("duplicate_key").alias("rule"), "column", "violations")
+    for name in names:
+        out = out.unionByName(quality.null_and_length_counts(
+            tables[name], name, not_null=["id"], exact_len={"id": 36},
             extra=[("null_user", "user_id", F.col("user_id").isNull()),
                    ("null_amount", "amount", F.col("amount").isNull())]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
     return out
 
 
