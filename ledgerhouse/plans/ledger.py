@@ -30,9 +30,9 @@ def require_unique_ids(source: DataFrame, target: DataFrame, key: str = "id") ->
         raise ValueError(f"{dup[0]['side']} copy repeats {key} {dup[0][key]!r}")
 
 
-def write_stage(spark: SparkSession, result: DataFrame, out: str) -> DataFrame:
+def write_stage(spark: SparkSession, result: DataFrame, out: str, before_commit=None) -> DataFrame:
     """Replace the stage result table with ``result`` and return it as written."""
-    publish_snapshot(spark, f"{out}/stage", result)
+    publish_snapshot(spark, f"{out}/stage", result, before_commit=before_commit)
     return read_snapshot(spark, f"{out}/stage", RESULT)
 
 
@@ -113,11 +113,15 @@ def publish_near_matches(spark: SparkSession, folder: str, as_of=AS_OF, toleranc
 
 
 def run_reconciliation(spark: SparkSession, folder: str, out: str, as_of=AS_OF, tolerance=TOLERANCE) -> str:
-    """Check ids, reconcile, write the stage table, publish to the store; returns the store path."""
+    """Check ids, reconcile, write the stage table, publish to the store; returns the store path.
+
+    The id check runs first, as its own partially aggregated count: if one id's copies held
+    a large share of a copy, the join would multiply them, so the job must stop before it.
+    """
     s, t = ledger_pair(spark, folder)
     require_unique_ids(s, t)
-    store = seed_store(spark, folder, out)
     stage = write_stage(spark, rec.reconcile(s, t, as_of), out)
+    store = seed_store(spark, folder, out)
     publish(spark, stage, store, as_of, tolerance, "strict")
     return store
 

@@ -66,12 +66,14 @@ def _write(df: DataFrame, path: str, partition_by=None, observe: bool = False) -
 
 def publish_snapshot(spark: SparkSession, path: str, tables: dict[str, DataFrame] | DataFrame,
                      partition_by: dict[str, object] | str | None = None,
-                     row_counts: dict[str, int] | None = None) -> str:
+                     row_counts: dict[str, int] | None = None, before_commit=None) -> str:
     """Write one new version holding ``tables`` (name -> DataFrame), then commit it.
 
     A single DataFrame is stored as table ``data``. If any write fails nothing is
     committed and readers keep seeing the previous version. If ``row_counts`` is given it
     receives each table's row count, observed while writing (no second pass).
+    ``before_commit`` is called after the writes; if it raises, the version stays
+    uncommitted and invisible.
     """
     if isinstance(tables, DataFrame):
         tables = {"data": tables}
@@ -82,6 +84,8 @@ def publish_snapshot(spark: SparkSession, path: str, tables: dict[str, DataFrame
         n = _write(df, f"{version}/{name}", partition_by.get(name), observe=row_counts is not None)
         if row_counts is not None:
             row_counts[name] = n
+    if before_commit is not None:
+        before_commit()
     _commit(spark, version)
     return version
 
