@@ -1,11 +1,16 @@
 """Keep the per-user rollup current as ledger files arrive.
 
-The stream is only a change feed: each micro-batch names the users who got new rows.
-Their totals are recomputed from every ledger row stored so far (a late row restates its
-old period; nothing is dropped for lateness, so there is no watermark and no streaming
-aggregation state that would grow for ever), merged into the current rollup, and the whole
-table is published as a new version. Progress is recorded in the checkpoint; a batch that
-is replayed after a failure recomputes the same totals, so nothing is counted twice.
+The stream is a stateful aggregation: for every (user, period, grain) it keeps the exact
+total of all rows that have arrived, in Spark's state store (RocksDB, on executors, with
+its changes checkpointed to shared storage). There is no watermark, so a late row is never
+dropped: it updates its old period's total. Each micro-batch emits only the keys whose
+totals changed (update mode); ``foreachBatch`` merges those into the current rollup and
+publishes the whole table as a new version.
+
+Work per batch grows with the batch, not with the ledger: rows already aggregated are
+never read again. Progress and state live in the checkpoint, so a restarted query resumes
+after the last committed batch; a batch replayed after a failure emits the same totals and
+the merge writes the same table, so no row is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -16,48 +21,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerhouse.functions.periods import period_start, validate_grains
 from ledgerhouse.operators import rollup as ru
 from ledgerhouse.sources.schemas import LEDGER, ROLLUP
 from ledgerhouse.sources.tables import latest_snapshot, publish_snapshot, read_snapshot
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
-def _reader(spark: SparkSession, file_glob: str | None):
-    r = spark.read.schema(LEDGER)
-    return r.option("pathGlobFilter", file_glob) if file_glob else r
+def running_totals(rows: DataFrame, grains: Sequence[str] = ru.DEFAULT_GRAINS) -> DataFrame:
+    """Streaming totals per (user, period, grain) over all rows so far; NULL users are skipped."""
+    grains = validate_grains(grains)
+    pairs = F.array(*[F.struct(period_start(F.col("operation_date"), g).alias("operation_date"), F.lit(g).alias("type"))
+                      for g in grains])
+    expanded = rows.where(F.col("user_id").isNotNull()).select("user_id", "amount", "load_dttm", F.inline(pairs))
+    return expanded.groupBy(*ru.KEYS).agg(F.sum("amount").cast("decimal(30,8)").alias("total_amount"),
+                                          F.max("load_dttm").alias("latest_load"))
 
 
 def start_stream(spark: SparkSession, source_dir: str, rollup_path: str, checkpoint: str,
                  start_table: DataFrame | None = None, grains: Sequence[str] = ru.DEFAULT_GRAINS,
                  file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                 available_now: bool = True, broadcast_limit: int = ru.BROADCAST_LIMIT) -> StreamingQuery:
+                 available_now: bool = True, state_store: str | None = ROCKSDB) -> StreamingQuery:
     """Start the streaming rollup over Parquet files in ``source_dir``.
 
-    ``start_table`` seeds the rollup when ``rollup_path`` has no version yet.
+    ``start_table`` seeds the rollup when ``rollup_path`` has no version yet. The state
+    store provider is fixed in the checkpoint by the first run; RocksDB keeps state on disk,
+    so the number of keys is not bounded by executor memory.
     """
+    if state_store:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", state_store)
     reader = spark.readStream.schema(LEDGER)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    arriving = reader.parquet(source_dir)
+    totals = running_totals(reader.parquet(source_dir), grains)
 
-    def merge_batch(batch: DataFrame, epoch_id: int) -> None:
-        touched = batch.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-        stamp_row = batch.agg(F.max("load_dttm").alias("m")).collect()[0]
-        if stamp_row["m"] is None:
-            return
-        ledger = _reader(batch.sparkSession, file_glob).parquet(source_dir)
-        small = touched.count() <= broadcast_limit
-        rows = ledger.join(F.broadcast(touched) if small else touched, "user_id", "left_semi")
-        updates = ru.period_totals(rows, grains)
-        if latest_snapshot(batch.sparkSession, rollup_path) is None:
-            current = start_table if start_table is not None else batch.sparkSession.createDataFrame([], ROLLUP)
+    def merge_batch(changed: DataFrame, epoch_id: int) -> None:
+        session = changed.sparkSession
+        if latest_snapshot(session, rollup_path) is None:
+            current = start_table if start_table is not None else session.createDataFrame([], ROLLUP)
         else:
-            current = read_snapshot(batch.sparkSession, rollup_path, ROLLUP)
-        table = ru.upsert(current, updates, stamp_row["m"]).select(*ru.ROLLUP_COLUMNS)
-        publish_snapshot(batch.sparkSession, rollup_path, table, partition_by="type")
+            current = read_snapshot(session, rollup_path, ROLLUP)
+        stamp = changed.agg(F.max("latest_load").alias("m")).collect()[0]["m"]
+        if stamp is None:
+            return
+        table = ru.upsert(current, changed.select(*ru.KEYS, "total_amount"), stamp).select(*ru.ROLLUP_COLUMNS)
+        publish_snapshot(session, rollup_path, table, partition_by="type")
 
-    writer = arriving.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
+    writer = (totals.writeStream.outputMode("update").foreachBatch(merge_batch)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

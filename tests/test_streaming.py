@@ -40,3 +40,14 @@ def test_stream_with_restart_equals_batch(spark, scratch):
     # Running again with nothing new changes nothing.
     run_until_caught_up(spark, inbox, rollup_path, checkpoint, start)
     assert rows_of_spark(read_rollup(spark, rollup_path)) == rows_of_spark(final)
+
+
+def test_registered_stream_job_equals_batch_definition(spark):
+    from ledgerhouse.plans.rollup import stream_operation_rollup
+
+    folder = f"{data_root()}/odd"
+    ledger = read_table(spark, folder, "tb_operations_source")
+    start = read_table(spark, folder, "tb_operations_agg")
+    got = stream_operation_rollup(spark, folder)
+    want = ru.upsert(start, ru.period_totals(ledger), "2021-01-01 00:00:00")
+    assert _keys_and_totals(got) == _keys_and_totals(want)
