@@ -9,7 +9,7 @@ from ledgerhouse.operators import analytics, quality, sequences, vault
 from ledgerhouse.plans.common import counts_frame, materialize, output_dir
 from ledgerhouse.session import shared_dir
 from ledgerhouse.sources.raw import read_table, table_path
-from ledgerhouse.sources.schemas import OPERATIONS, ORDERS
+from ledgerhouse.sources.schemas import OPERATIONS, ORDERS, VAULT
 from ledgerhouse.sources.tables import fingerprint, latest_snapshot, publish_snapshot, read_snapshot
 
 AS_OF = "2024-04-01 00:00:00"
@@ -48,7 +48,7 @@ def write_vault(spark: SparkSession, raw: dict[str, DataFrame], out: str, as_of=
 
 
 def read_vault(spark: SparkSession, version: str) -> dict[str, DataFrame]:
-    return {t: spark.read.parquet(f"{version}/{t}") for t in vault.VAULT_TABLES}
+    return {t: spark.read.schema(VAULT[t]).parquet(f"{version}/{t}") for t in vault.VAULT_TABLES}
 
 
 def vault_home(spark: SparkSession, folder: str, as_of=AS_OF) -> str:

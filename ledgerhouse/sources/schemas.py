@@ -51,3 +51,17 @@ SCHEMAS = {
 
 # Columns the reconciliation compares; user_id and load_dttm are carried, not compared.
 COMPARED = ("operation_type", "operation_date", "amount")
+
+# The seven vault tables as written.
+_AUDIT = (("source", S), ("load_dttm", TS), ("update_dttm", TS))
+VAULT = {
+    "h_users": _schema(("user_hash_key", S), ("uid", S), ("load_dttm", TS), ("source", S)),
+    "h_logins": _schema(("login_hash_key", S), ("login", S), ("load_dttm", TS), ("source", S)),
+    "l_user_login": _schema(("l_hash_key", S), ("user_hash_key", S), ("login_hash_key", S), ("load_dttm", TS),
+                            ("source", S)),
+    "s_users": _schema(("user_hash_key", S), ("registration_date", TS), ("country", S), *_AUDIT),
+    "s_logins": _schema(("login_hash_key", S), ("account_type", S), *_AUDIT),
+    "s_operations": _schema(("login_hash_key", S), ("operation_type", S), ("operation_date", TS), ("amount", MONEY),
+                            *_AUDIT),
+    "s_orders": _schema(("login_hash_key", S), ("order_close_date", TS), *_AUDIT),
+}
