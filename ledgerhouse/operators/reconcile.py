@@ -187,3 +187,33 @@ def breaks_by_day(source: DataFrame, target: DataFrame, compared: Sequence[str]
 def repeated_keys(df: DataFrame, key: str = "id") -> DataFrame:
     """Keys held by more than one row (partially aggregated before the shuffle)."""
     return df.groupBy(key).count().where(F.col("count") > 1).select(key)
+
+
+OUTCOMES = ("appended", "already_published", "held_field_diff", "held_amount_gap", "source_only", "target_only")
+
+
+def publish_outcomes(full: DataFrame, store: DataFrame, tolerance=0.4, key: str = "id") -> DataFrame:
+    """Where every id of either copy ends up in a strict publishing run: ``outcome, ids``.
+
+    appended / already_published: agreeing rows whose id is new to the store, or already in
+    it; held_field_diff: a compared field differs; held_amount_gap: no field differs but the
+    gap is NULL or not below the tolerance; source_only / target_only: unmatched ids. All six
+    outcomes are reported, zeros included, from one pass over the reconciled rows.
+    """
+    limit = F.lit(str(tolerance)).cast("decimal(20,4)")
+    published = store.select(key, F.lit(True).alias("__stored")).dropDuplicates([key])
+    rows = full.join(published, key, "left")
+    stored = F.col("__stored").isNotNull()
+    gap_ok = F.col("tolerance").isNotNull() & (F.col("tolerance") < limit)
+    equal = F.col("status") == "equal"
+    conds = {
+        "appended": equal & gap_ok & ~stored,
+        "already_published": equal & gap_ok & stored,
+        "held_field_diff": F.col("status") == "differs",
+        "held_amount_gap": equal & ~F.coalesce(gap_ok, F.lit(False)),
+        "source_only": F.col("status") == "source_only",
+        "target_only": F.col("status") == "target_only",
+    }
+    one = rows.agg(*[F.count_if(c).alias(name) for name, c in conds.items()])
+    return one.select(F.inline(F.array(*[F.struct(F.lit(n).alias("outcome"), F.col(n).cast("bigint").alias("ids"))
+                                         for n in OUTCOMES])))

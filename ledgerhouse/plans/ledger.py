@@ -211,3 +211,10 @@ def ods_database_sync(spark: SparkSession, folder: str, url: str | None = None,
     text_type = "CLOB" if url.startswith("jdbc:derby:") else "VARCHAR(255)"
     jdbc.append_new(spark, ods, url, table, "id", parts, props, text_type)
     return jdbc.read_table(spark, url, table, LEDGER, "id", parts, props)
+
+
+def publish_run_report(spark: SparkSession, folder: str, as_of=AS_OF, tolerance=TOLERANCE) -> DataFrame:
+    """How a strict publishing run against the delivered store would treat every ledger id."""
+    s, t = ledger_pair(spark, folder)
+    store = read_table(spark, folder, "tb_operations_ods")
+    return rec.publish_outcomes(rec.reconcile_full(s, t, as_of), store, tolerance)

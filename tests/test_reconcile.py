@@ -113,3 +113,13 @@ def test_duplicate_ids_fail_before_writing(spark):
     rows = _side(spark, [("x", ("deposit", T, "1", "u")), ("x", ("deposit", T, "2", "u"))])
     with pytest.raises(ValueError):
         jobs.require_unique_ids(rows, rows)
+
+
+def test_run_report_agrees_with_the_publishing_job(spark, scratch):
+    folder = f"{data_root()}/odd"
+    report = {r["outcome"]: r["ids"] for r in jobs.publish_run_report(spark, folder).collect()}
+    appended = jobs.publish_reconciled_operations(spark, folder, out=scratch).count()
+    assert report["appended"] == appended
+    src, tgt = jobs.ledger_pair(spark, folder)
+    ids = src.select("id").union(tgt.select("id")).distinct().count()
+    assert sum(report.values()) == ids
