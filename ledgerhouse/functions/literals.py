@@ -16,6 +16,7 @@ def ts_lit(value) -> Column:
 
 
 def as_datetime(value) -> dt.datetime:
+    """``value`` as a ``datetime`` (ISO text is parsed)."""
     if isinstance(value, dt.datetime):
         return value
     return dt.datetime.fromisoformat(str(value))

@@ -13,6 +13,7 @@ GRAINS = {"DAY": None, "WEEK": "week", "MONTH": "month", "QUARTER": "quarter", "
 
 
 def validate_grains(grains: Iterable[str]) -> tuple[str, ...]:
+    """Upper-cased grain names, checked to be known and distinct."""
     out = tuple(g.upper() for g in grains)
     unknown = [g for g in out if g not in GRAINS]
     if unknown:

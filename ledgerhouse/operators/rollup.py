@@ -36,6 +36,7 @@ BROADCAST_LIMIT = 500_000
 
 
 def cutoff(as_of, look_back: dt.timedelta) -> dt.datetime:
+    """Start of the look-back window ending at ``as_of``."""
     return as_datetime(as_of) - look_back
 
 

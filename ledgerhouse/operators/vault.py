@@ -66,6 +66,7 @@ def screen(df: DataFrame, rules: RawRules) -> DataFrame:
 
 
 def accepted(screened: DataFrame) -> DataFrame:
+    """The screened rows that break no rule, without the rule column."""
     return screened.where(F.col("__rule").isNull()).drop("__rule")
 
 

@@ -17,14 +17,17 @@ RAW_TABLES = ("tb_users", "tb_logins", "tb_operations", "tb_orders")
 
 
 def raw_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The four raw account tables of ``folder``, read with declared schemas."""
     return {t: read_table(spark, folder, t) for t in RAW_TABLES}
 
 
 def screened_sources(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Each raw table with every distinct row tagged by the first vault rule it breaks."""
     return {t: vault.screen(df, vault.RAW_RULES[t]) for t, df in raw.items()}
 
 
 def quarantine_frame(screened: dict[str, DataFrame]) -> DataFrame:
+    """The rejected rows of all four tables: table, rule and the row as JSON."""
     parts = [vault.rejected(df, t) for t, df in screened.items()]
     out = parts[0]
     for p in parts[1:]:
@@ -48,6 +51,7 @@ def write_vault(spark: SparkSession, raw: dict[str, DataFrame], out: str, as_of=
 
 
 def read_vault(spark: SparkSession, version: str) -> dict[str, DataFrame]:
+    """The seven vault tables of a committed version, with declared schemas."""
     return {t: spark.read.schema(VAULT[t]).parquet(f"{version}/{t}") for t in vault.VAULT_TABLES}
 
 
@@ -144,34 +148,42 @@ def validate_account_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vault_hash_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The surrogate key of every distinct user id and login, as the vault computes it."""
     return vault.hash_keys(read_table(spark, folder, "tb_users"), read_table(spark, folder, "tb_logins"))
 
 
 def load_user_hub(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Hub of users: one row per accepted user id with its hash key and lineage."""
     return current_vault(spark, folder, as_of)["h_users"]
 
 
 def load_login_hub(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Hub of logins: one row per accepted login (at most 36 characters) with its hash key."""
     return current_vault(spark, folder, as_of)["h_logins"]
 
 
 def load_user_login_link(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Link of users to logins, keyed by the hash of user id and login; orphans get no row."""
     return current_vault(spark, folder, as_of)["l_user_login"]
 
 
 def load_user_satellite(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Registration date and country per user hash key."""
     return current_vault(spark, folder, as_of)["s_users"]
 
 
 def load_login_satellite(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Account type per login hash key, whether or not the login has a known user."""
     return current_vault(spark, folder, as_of)["s_logins"]
 
 
 def load_operation_satellite(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Accepted operations of known logins, many per login, told apart by type and time."""
     return current_vault(spark, folder, as_of)["s_operations"]
 
 
 def load_order_satellite(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Distinct closed orders of known logins."""
     return current_vault(spark, folder, as_of)["s_orders"]
 
 
@@ -183,50 +195,61 @@ def orphan_logins(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def funnel_times(spark: SparkSession, folder: str, as_of=AS_OF, days: int = 90) -> DataFrame:
+    """Per country: mean days from registration to first deposit and on to first order (recent users, real logins)."""
     return analytics.funnel_times(current_vault(spark, folder, as_of), as_of, days)
 
 
 def login_funnel_gaps(spark: SparkSession, folder: str, as_of=AS_OF, days: int = 90) -> DataFrame:
+    """Per real login of a recent user with a deposit: the two day gaps the funnel averages."""
     return analytics.funnel_gaps(current_vault(spark, folder, as_of), as_of, days)
 
 
 def deposit_segments(spark: SparkSession, folder: str, threshold=1000) -> DataFrame:
+    """Per country: depositing users, and how many have a mean deposit of at least ``threshold``."""
     return analytics.deposit_segments(current_vault(spark, folder), threshold)
 
 
 def user_mean_deposit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per depositing user: country, number of deposits and exact mean deposit."""
     return analytics.user_deposit_means(current_vault(spark, folder))
 
 
 def first_three_deposits(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
+    """Each user's first ``n`` deposits across all of their logins, numbered from 1."""
     return analytics.first_n_deposits(current_vault(spark, folder), n)
 
 
 def first_deposit_per_login(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest deposit time of each login of the raw operations."""
     ops = read_table(spark, folder, "tb_operations")
     return sequences.first_event(ops, "login", "operation_date", F.col("operation_type") == F.lit("deposit"),
                                  "first_deposit_date")
 
 
 def first_order_per_login(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest order close time of each login of the raw orders."""
     return sequences.first_event(read_table(spark, folder, "tb_orders"), "login", "order_close_date",
                                  alias="first_order_date")
 
 
 def events_after_registration(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw operations strictly later than their owner's registration, repeats kept."""
     raw = raw_sources(spark, folder)
     return sequences.operations_after_registration(raw["tb_operations"], raw["tb_logins"], raw["tb_users"])
 
 
 def sequences_opening_with_deposit(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw operations of logins whose earliest instant holds a deposit; other logins' rows are dropped."""
     return sequences.sequences_starting_with(read_table(spark, folder, "tb_operations"))
 
 
 def collapse_duplicate_operations(spark: SparkSession, folder: str) -> DataFrame:
+    """One raw operation per (login, type, time), with the smallest amount."""
     return sequences.collapse_duplicates(read_table(spark, folder, "tb_operations"))
 
 
 def orders_after_deposit(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct raw orders closed after the login's first deposit, or else after its owner's registration."""
     raw = raw_sources(spark, folder)
     return sequences.orders_after_deposit(raw["tb_orders"], raw["tb_operations"], raw["tb_logins"], raw["tb_users"])
 

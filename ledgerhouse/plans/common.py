@@ -10,6 +10,7 @@ from ledgerhouse.session import run_dir
 
 
 def output_dir(spark: SparkSession, job: str, out: str | None) -> str:
+    """``out`` if given, else a new run folder for ``job`` under the shared folder."""
     return out.rstrip("/") if out else run_dir(spark, job)
 
 

@@ -18,6 +18,7 @@ TOLERANCE = 0.4
 
 
 def ledger_pair(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The ledger of record and its copy, read with declared schemas."""
     return read_table(spark, folder, "tb_operations_source"), read_table(spark, folder, "tb_operations_target")
 
 
@@ -56,18 +57,22 @@ def publish(spark: SparkSession, result: DataFrame, store: str, as_of=AS_OF, tol
 # --- queries -------------------------------------------------------------------------------
 
 def match_ledger_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids found in both copies, with every column of each side."""
     return rec.matched_pairs(*ledger_pair(spark, folder))
 
 
 def ledger_amount_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Relative amount gap, in percent of the larger amount, for every id in both copies."""
     return rec.amount_gaps(*ledger_pair(spark, folder))
 
 
 def ledger_field_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids whose compared fields differ, with the differing values and the field names."""
     return rec.field_differences(*ledger_pair(spark, folder))
 
 
 def ledger_presence_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids found in only one copy, with the side and that row."""
     return rec.presence(*ledger_pair(spark, folder))
 
 
@@ -79,18 +84,22 @@ def reconcile_ledgers(spark: SparkSession, folder: str, as_of=AS_OF, out: str |
 
 
 def reconcile_ledgers_null_safe(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Reconciliation in which a NULL against a value counts as a difference."""
     return rec.reconcile(*ledger_pair(spark, folder), as_of, null_safe=True)
 
 
 def reconcile_ledgers_full(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Reconciliation over every id of either copy, with a status per id."""
     return rec.reconcile_full(*ledger_pair(spark, folder), as_of)
 
 
 def reconciliation_summary(spark: SparkSession, folder: str, tolerance=TOLERANCE) -> DataFrame:
+    """Ids per reconciliation status, with per-field difference counts and how many could be published."""
     return rec.outcome_summary(rec.reconcile_full(*ledger_pair(spark, folder), AS_OF), tolerance)
 
 
 def reconciliation_breaks_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per business day of the ledger: its rows, those missing from the copy and those that differ."""
     return rec.breaks_by_day(*ledger_pair(spark, folder))
 
 
@@ -157,11 +166,13 @@ def replicate_ledger(spark: SparkSession, folder: str, out: str | None = None) -
 
 
 def drop_ledger_sample(spark: SparkSession, folder: str, rate: float = 0.01, seed: int = 42) -> DataFrame:
+    """The copy with a repeatable random sample of rows removed (fault injection)."""
     return generate.drop_sample(read_table(spark, folder, "tb_operations_target"), "id", seed, rate)
 
 
 def corrupt_ledger_sample(spark: SparkSession, folder: str, rate: float = 0.01, as_of=AS_OF,
                           seed: int = 42) -> DataFrame:
+    """The copy with a repeatable random sample altered by amount band (fault injection)."""
     return generate.corrupt_sample(read_table(spark, folder, "tb_operations_target"), "id", as_of, seed, rate)
 
 

@@ -28,10 +28,12 @@ def publish_rollup(spark: SparkSession, table: DataFrame, out: str) -> DataFrame
 
 
 def read_rollup(spark: SparkSession, path: str) -> DataFrame:
+    """The newest committed rollup version at ``path``."""
     return read_snapshot(spark, path, ROLLUP).select(*ru.ROLLUP_COLUMNS)
 
 
 def ledger_and_rollup(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The ledger and the current rollup table of ``folder``."""
     return read_table(spark, folder, "tb_operations_source"), read_table(spark, folder, "tb_operations_agg")
 
 
@@ -54,15 +56,18 @@ def rebuild_operation_rollup(spark: SparkSession, folder: str, as_of=AS_OF, grai
 
 
 def touched_history(spark: SparkSession, folder: str, as_of=AS_OF, look_back=LOOK_BACK) -> DataFrame:
+    """Every ledger row of each user with a row loaded within the look-back."""
     return ru.touched_history(read_table(spark, folder, "tb_operations_source"), as_of, look_back)
 
 
 def period_rollup_any_grain(spark: SparkSession, folder: str, grains=ALL_GRAINS) -> DataFrame:
+    """Per-user totals and row counts for DAY, WEEK, MONTH, QUARTER and YEAR at once."""
     return ru.period_totals(read_table(spark, folder, "tb_operations_source"), grains, with_count=True)
 
 
 def restated_periods(spark: SparkSession, folder: str, as_of=AS_OF, look_back=LOOK_BACK,
                      grains=ru.DEFAULT_GRAINS) -> DataFrame:
+    """The rollup rows an incremental run would write, with old and new totals."""
     return ru.restated(*ledger_and_rollup(spark, folder), as_of, look_back, grains)
 
 
@@ -82,10 +87,12 @@ def scheduled_rollup_runs(spark: SparkSession, folder: str, end=AS_OF, hours: in
 
 
 def rollup_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Users and months whose MONTH total differs from the sum of their DAY totals."""
     return ru.month_day_mismatches(read_table(spark, folder, "tb_operations_agg"))
 
 
 def rollup_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rollup keys that disagree with a full recomputation: missing, extra or stale."""
     return ru.drift(*ledger_and_rollup(spark, folder))
 
 

@@ -8,6 +8,7 @@ from ledgerhouse.sources.schemas import SCHEMAS
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of raw table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -19,4 +20,5 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Several raw tables of ``folder``, in order."""
     return [read_table(spark, folder, n) for n in names]

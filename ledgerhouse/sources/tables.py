@@ -91,6 +91,7 @@ def publish_snapshot(spark: SparkSession, path: str, tables: dict[str, DataFrame
 
 
 def latest_snapshot(spark: SparkSession, path: str) -> str | None:
+    """Path of the newest committed version under ``path``, or None."""
     names = _committed_children(spark, path)
     return f"{path.rstrip('/')}/{names[-1]}" if names else None
 
