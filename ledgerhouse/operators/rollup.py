@@ -7,8 +7,9 @@ and merges the new totals into the rollup by key. Other rows of the rollup are k
 Plan shape, chosen for a large skewed ledger (one user may hold a big share of all rows):
 
 * touched users come from a scan filtered on ``load_dttm`` (pushed into the Parquet reader);
-* if their number is at most ``broadcast_limit`` (counted, not guessed) they are broadcast
-  and the ledger is filtered before aggregation, with no shuffle of ledger rows;
+* if they are provably at most ``broadcast_limit`` - the count of recently loaded rows, which
+  needs no shuffle, bounds them - they are broadcast and the ledger is filtered before
+  aggregation, with no shuffle of ledger rows;
 * otherwise every user's totals are aggregated first (partial aggregation before the
   shuffle bounds what one user sends) and only the aggregates are joined to the users;
 * all grains come from one aggregate over ``(user, period, grain)`` rows;
@@ -47,21 +48,28 @@ def touched_users(ledger: DataFrame, as_of, look_back: dt.timedelta = DEFAULT_LO
             .select("user_id").distinct())
 
 
-def _restrict_to_users(rows: DataFrame, users: DataFrame, broadcast_limit: int) -> tuple[DataFrame, bool]:
-    """Semi-join ``rows`` to ``users``; broadcast when the counted user set is small enough."""
-    n = users.count()
-    if n <= broadcast_limit:
-        return rows.join(F.broadcast(users), "user_id", "left_semi"), True
-    return rows, False
+def _recent_rows(ledger: DataFrame, as_of, look_back: dt.timedelta) -> DataFrame:
+    since = ts_lit(cutoff(as_of, look_back))
+    return ledger.where((F.col("load_dttm") >= since) & F.col("user_id").isNotNull())
+
+
+def touched_users_bounded(ledger: DataFrame, as_of, look_back: dt.timedelta, broadcast_limit: int) -> bool:
+    """Whether the touched users are provably at most ``broadcast_limit``.
+
+    The number of recently loaded rows bounds the number of distinct users among them, and
+    counting rows needs no shuffle (the load-time filter is pushed into the scan), so the
+    bound is cheap to prove even when it fails.
+    """
+    return _recent_rows(ledger, as_of, look_back).count() <= broadcast_limit
 
 
 def touched_history(ledger: DataFrame, as_of, look_back: dt.timedelta = DEFAULT_LOOK_BACK,
                     broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
     """Every row of each touched user, unchanged (rows with a NULL user never appear)."""
     users = touched_users(ledger, as_of, look_back)
-    rows, done = _restrict_to_users(ledger, users, broadcast_limit)
-    rows = rows if done else ledger.join(users, "user_id", "left_semi")
-    return rows.select(*ledger.columns)
+    if touched_users_bounded(ledger, as_of, look_back, broadcast_limit):
+        users = F.broadcast(users)
+    return ledger.join(users, "user_id", "left_semi").select(*ledger.columns)
 
 
 def period_totals(rows: DataFrame, grains: Sequence[str] = DEFAULT_GRAINS, with_count: bool = False,
@@ -85,11 +93,14 @@ def period_totals(rows: DataFrame, grains: Sequence[str] = DEFAULT_GRAINS, with_
 
 def recent_user_totals(ledger: DataFrame, as_of, look_back: dt.timedelta = DEFAULT_LOOK_BACK,
                        grains: Sequence[str] = DEFAULT_GRAINS, broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
-    """Recomputed totals of every period of every touched user."""
+    """Recomputed totals of every period of every touched user.
+
+    Few touched users: they are broadcast and the ledger is filtered before aggregating.
+    Many: all totals are aggregated first and only the aggregates meet the user set.
+    """
     users = touched_users(ledger, as_of, look_back)
-    rows, done = _restrict_to_users(ledger, users, broadcast_limit)
-    if done:
-        return period_totals(rows, grains)
+    if touched_users_bounded(ledger, as_of, look_back, broadcast_limit):
+        return period_totals(ledger.join(F.broadcast(users), "user_id", "left_semi"), grains)
     return period_totals(ledger, grains).join(users, "user_id", "left_semi")
 
 
@@ -188,8 +199,9 @@ def replay_schedule(ledger: DataFrame, current: DataFrame, run_times: Sequence,
     last_run = F.array_max(F.filter(runs, lambda r: (r >= t) & ((r - lb) <= t)))
     per_user = (ledger.where(F.col("user_id").isNotNull()).select("user_id", last_run.alias("run"))
                 .where(F.col("run").isNotNull()).groupBy("user_id").agg(F.max("run").alias("run")))
-    n = per_user.count()
-    if n <= broadcast_limit:
+    # Rows loaded inside the schedule's windows bound the number of users it touches.
+    in_windows = ledger.where(F.col("user_id").isNotNull() & (t >= ts_lit(times[0] - look_back)) & (t <= ts_lit(times[-1])))
+    if in_windows.count() <= broadcast_limit:
         rows = ledger.join(F.broadcast(per_user), "user_id")
     else:
         rows = ledger.join(per_user, "user_id")

@@ -100,3 +100,13 @@ def test_schedule_replay_equals_running_each_refresh(spark, scratch):
 def test_drift_after_rebuild_is_empty(spark):
     ledger = read_table(spark, f"{data_root()}/sf0.01", "tb_operations_source")
     assert ru.drift(ledger, ru.rebuild(ledger, "2021-02-07 00:00:00")).count() == 0
+
+
+def test_broadcast_and_aggregate_first_paths_agree(spark):
+    ledger, current = jobs.ledger_and_rollup(spark, f"{data_root()}/odd")
+    small = ru.refresh(ledger, current, "2021-02-07 00:00:00", broadcast_limit=10**9)
+    large = ru.refresh(ledger, current, "2021-02-07 00:00:00", broadcast_limit=0)
+    assert rows_of_spark(small) == rows_of_spark(large)
+    runs = jobs.hourly_runs("2021-02-07 00:00:00", 4)
+    assert rows_of_spark(ru.replay_schedule(ledger, current, runs, broadcast_limit=0)) == \
+        rows_of_spark(ru.replay_schedule(ledger, current, runs, broadcast_limit=10**9))
