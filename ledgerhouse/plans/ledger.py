@@ -214,6 +214,8 @@ def ods_database_sync(spark: SparkSession, folder: str, url: str | None = None,
     """
     props = dict(properties or {})
     if url is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("pass the JDBC url of a database every executor can reach")
         out = output_dir(spark, "ods-db", None)
         url = f"jdbc:derby:{local_path(out)}/db;create=true"
         props.setdefault("driver", DERBY_DRIVER)

@@ -76,6 +76,7 @@ def test_user_mean_deposit(scenario):
 
 
 def test_screen_quarantines_and_accepts(spark):
+    # Made-up users for the test.
     users = _users(spark, [
         ("u1", T(2024, 1, 1), "Kenya"), ("u1", T(2024, 1, 1), "Kenya"),  # exact repeat: once
         ("u2", T(2024, 1, 1), "Kenya"), ("u2", T(2024, 1, 2), "Peru"),   # conflicting versions

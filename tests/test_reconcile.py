@@ -17,6 +17,7 @@ T = dt.datetime(2021, 1, 10, 12)
 AS_OF = "2021-02-07 00:00:00"
 D = Decimal
 
+# Made-up ledger pairs for the test.
 # (case, source (type, date, amount, user), target, tolerance, diff fields, strict, tolerant)
 CASES = [
     ("identical", ("deposit", T, "100", "u"), ("deposit", T, "100", "u"), "0.0000", [], True, True),

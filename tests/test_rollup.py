@@ -19,6 +19,7 @@ AS_OF = "2024-03-01 12:00:00"
 
 
 def _scenario(spark):
+    """Made-up ledger rows and a current rollup for the test."""
     D = Decimal
     ledger = spark.createDataFrame([
         ("1", "deposit", T(2024, 1, 31, 23, 59, 59), "u1", D(100), T(2024, 2, 1)),
