@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.literals import as_datetime, ts_lit
@@ -219,3 +219,23 @@ def replay_schedule(ledger: DataFrame, current: DataFrame, run_times: Sequence,
     return j.select(*KEYS,
                     F.when(is_new, F.col("__new_total")).otherwise(F.col("total_amount")).alias("total_amount"),
                     F.when(is_new, F.col("__stamp")).otherwise(F.col("update_dttm")).alias("update_dttm"))
+
+
+def balance_history(ledger: DataFrame) -> DataFrame:
+    """Per user and calendar day with rows: deposits, withdrawals, the day's net and the running balance.
+
+    Deposits add and withdrawals subtract (other types and NULL amounts are left out of the
+    money columns). Rows are first reduced to one per user and day, partially aggregated
+    before the shuffle, so the running-sum window holds at most one row per day of a user
+    however many rows that user has.
+    """
+    amount = F.col("amount")
+    kind = F.col("operation_type")
+    daily = (ledger.where(F.col("user_id").isNotNull())
+             .groupBy("user_id", F.to_date("operation_date").alias("operation_day"))
+             .agg(F.coalesce(F.sum(F.when(kind == "deposit", amount)), F.lit(0)).cast("decimal(30,8)").alias("deposits"),
+                  F.coalesce(F.sum(F.when(kind == "withdrawal", amount)), F.lit(0)).cast("decimal(30,8)").alias("withdrawals")))
+    w = Window.partitionBy("user_id").orderBy("operation_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    net = (F.col("deposits") - F.col("withdrawals")).cast("decimal(30,8)")
+    return daily.select("user_id", "operation_day", "deposits", "withdrawals", net.alias("net_amount"),
+                        F.sum(net).over(w).cast("decimal(38,8)").alias("balance"))

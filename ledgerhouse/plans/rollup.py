@@ -132,3 +132,8 @@ def stream_operation_rollup(spark: SparkSession, folder: str, out: str | None =
     run_until_caught_up(spark, folder, f"{out}/rollup", f"{out}/checkpoint", start,
                         file_glob="tb_operations_source.parquet")
     return read_rollup(spark, f"{out}/rollup")
+
+
+def user_balance_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ledger user and day: deposits, withdrawals, net and running balance over the whole ledger."""
+    return ru.balance_history(read_table(spark, folder, "tb_operations_source"))

@@ -19,7 +19,8 @@ LAZY = [account.funnel_times, account.deposit_segments, account.first_three_depo
         account.events_after_registration, account.sequences_opening_with_deposit, account.orders_after_deposit,
         account.validate_account_sources, ledger.reconcile_ledgers_full, ledger.reconciliation_summary,
         ledger.reconciliation_breaks_by_day, ledger.ledger_field_diff, rollup.restated_periods,
-        rollup.rollup_drift_report, rollup.period_rollup_any_grain, rollup.touched_history]
+        rollup.rollup_drift_report, rollup.period_rollup_any_grain, rollup.touched_history,
+        rollup.user_balance_history, ledger.publish_run_report]
 
 
 @pytest.mark.parametrize("job", LAZY, ids=lambda f: f.__name__)
