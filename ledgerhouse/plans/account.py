@@ -254,29 +254,33 @@ def orders_after_deposit(spark: SparkSession, folder: str) -> DataFrame:
     return sequences.orders_after_deposit(raw["tb_orders"], raw["tb_operations"], raw["tb_logins"], raw["tb_users"])
 
 
-def write_clean_sources(spark: SparkSession, raw: dict[str, DataFrame], out: str) -> str:
-    """Clean candidate operations, then orders against the cleaned operations; publish both."""
+def write_clean_sources(spark: SparkSession, raw: dict[str, DataFrame], out: str) -> tuple[DataFrame, DataFrame]:
+    """Clean candidate operations and publish them, then orders against the cleaned operations.
+
+    Each table is published as its own version; orders are computed from the operations
+    as written, so the operations are computed and written once. Returns both as written.
+    """
     ops = sequences.clean_operations(raw["tb_operations"], raw["tb_logins"], raw["tb_users"])
-    ops = materialize(spark, ops, out)
+    publish_snapshot(spark, f"{out}/clean_operations", ops)
+    ops = read_snapshot(spark, f"{out}/clean_operations", OPERATIONS)
     orders = sequences.orders_after_deposit(raw["tb_orders"], ops, raw["tb_logins"], raw["tb_users"])
-    return publish_snapshot(spark, f"{out}/clean", {"tb_operations": ops, "tb_orders": orders})
+    publish_snapshot(spark, f"{out}/clean_orders", orders)
+    return ops, read_snapshot(spark, f"{out}/clean_orders", ORDERS)
 
 
 def clean_account_sources(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Cleaned operations (after registration, opening deposit, collapsed keys); orders are written too."""
     out = output_dir(spark, "clean", out)
-    write_clean_sources(spark, raw_sources(spark, folder), out)
-    return read_snapshot(spark, f"{out}/clean", OPERATIONS, "tb_operations")
+    ops, _ = write_clean_sources(spark, raw_sources(spark, folder), out)
+    return ops
 
 
 def account_warehouse_run(spark: SparkSession, folder: str, as_of=AS_OF, out: str | None = None) -> DataFrame:
     """Clean, load the vault from the cleaned candidates, write the three reports; returns vault row counts."""
     out = output_dir(spark, "account", out)
     raw = raw_sources(spark, folder)
-    write_clean_sources(spark, raw, out)
     cleaned = dict(raw)
-    cleaned["tb_operations"] = read_snapshot(spark, f"{out}/clean", OPERATIONS, "tb_operations")
-    cleaned["tb_orders"] = read_snapshot(spark, f"{out}/clean", ORDERS, "tb_orders")
+    cleaned["tb_operations"], cleaned["tb_orders"] = write_clean_sources(spark, raw, out)
     counts: dict[str, int] = {}
     version = write_vault(spark, cleaned, out, as_of, counts)
     v = read_vault(spark, version)
