@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.hashing import hash_key
@@ -48,21 +48,30 @@ def screen(df: DataFrame, rules: RawRules) -> DataFrame:
 
     Exact repeats are removed first, with partial aggregation before the shuffle, so a
     group of copies holding a large share of the table sends at most one row per task.
-    The per-key version count then runs on the de-duplicated rows, partitioned by key.
+    Versions per key are counted the same way and joined back on the key (NULL-safe, so
+    rows with a NULL key part keep their tag); a key with very many distinct versions is
+    then a skewed join partition, which adaptive execution splits, rather than one window
+    partition that a single task must hold.
     """
     key = list(rules.key)
     cols = df.columns
     dedup = df.dropDuplicates()
-    versions = F.count(F.lit(1)).over(Window.partitionBy(*key))
     null_key = F.lit(False)
     for c in key:
         null_key = null_key | F.col(c).isNull()
-    rule: Column = F.when(null_key, F.lit("null_key")).when(versions > 1, F.lit("conflicting_key"))
+    # Rows with a NULL key part are quarantined whatever their version count; the rest are
+    # joined to their key's count on exactly the grouping keys, so the counts are not
+    # shuffled a second time.
+    complete = dedup.where(~null_key)
+    versions = complete.groupBy(*key).agg(F.count(F.lit(1)).alias("__versions"))
+    tagged = (complete.join(versions, key).select(*cols, "__versions")
+              .unionByName(dedup.where(null_key).select(*cols, F.lit(None).cast("bigint").alias("__versions"))))
+    rule: Column = F.when(null_key, F.lit("null_key")).when(F.col("__versions") > 1, F.lit("conflicting_key"))
     for c, n in rules.max_len.items():
         rule = rule.when(F.char_length(F.col(c)) > n, F.lit(f"too_long_{c}"))
     for c in rules.not_null:
         rule = rule.when(F.col(c).isNull(), F.lit(f"null_{c}"))
-    return dedup.select(*cols, rule.alias("__rule"))
+    return tagged.select(*cols, rule.alias("__rule"))
 
 
 def accepted(screened: DataFrame) -> DataFrame:
