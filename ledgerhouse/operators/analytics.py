@@ -111,14 +111,18 @@ def deposit_segments(vault: dict[str, DataFrame], threshold=1000) -> DataFrame:
 def first_n_deposits(vault: dict[str, DataFrame], n: int = 3) -> DataFrame:
     """Each user's first ``n`` deposits over all linked logins, by time then login key.
 
-    ``row_number() <= n`` is planned as a window group limit, which keeps at most ``n``
-    rows per user in each task before the shuffle, so a user with very many deposits
-    does not move them all to one task.
+    A user's first ``n`` deposits are among the first ``n`` of each of their logins, so the
+    deposits are cut to ``n`` per login before the join to users, then to ``n`` per user.
+    Both cuts are ``row_number() <= n``, planned as window group limits that keep at most
+    ``n`` rows per key in each task before the shuffle, so neither a login nor a user with
+    very many deposits moves them all to one task.
     """
     deposits = (vault["s_operations"].where(F.col("operation_type") == F.lit(DEPOSIT))
                 .select("login_hash_key", "operation_date"))
+    per_login = Window.partitionBy("login_hash_key").orderBy("operation_date")
+    early = deposits.withColumn("__r", F.row_number().over(per_login)).where(F.col("__r") <= n).drop("__r")
     link = vault["l_user_login"].select("user_hash_key", "login_hash_key")
-    rows = deposits.join(link, "login_hash_key")
+    rows = early.join(link, "login_hash_key")
     w = Window.partitionBy("user_hash_key").orderBy("operation_date", "login_hash_key")
     ranked = rows.withColumn("dep_number", F.row_number().over(w))
     return ranked.where(F.col("dep_number") <= n).select(
