@@ -63,13 +63,6 @@ def check_constraints(df: DataFrame, table: str, unique: Sequence[str] | None =
     return out
 
 
-def orphan_count(child: DataFrame, parent: DataFrame, key: str, table: str) -> DataFrame:
-    """Rows of ``child`` whose ``key`` is missing from ``parent`` (NULL keys are orphans too)."""
-    missing = child.select(key).join(parent.select(key).distinct(), key, "left_anti")
-    return missing.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit("orphan").alias("rule"), "violations")
-
-
 def _key_text(cols: Sequence[str]):
     """Unambiguous text of a composite key: a JSON array of the parts cast to text."""
     return F.to_json(F.array(*[F.col(c).cast("string") for c in cols]))

@@ -30,15 +30,3 @@ def counts_frame(spark: SparkSession, counts: dict[str, int], names=None) -> Dat
     """``table_name, row_count`` from counts Spark observed while writing the tables."""
     names = list(names) if names is not None else list(counts)
     return spark.createDataFrame([(n, int(counts[n])) for n in names], "table_name string, row_count bigint")
-
-
-def count_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """``table_name, row_count`` for each table, as one job."""
-    from pyspark.sql import functions as F
-
-    parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
-        F.lit(name).alias("table_name"), "row_count") for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -180,3 +180,17 @@ def test_quarantine_summary_counts_rejected_rows(spark):
             brute[(r["table_name"], r["rule"])] += 1
     assert summary == dict(brute)
     assert summary.get(("tb_users", "conflicting_key"), 0) > 0
+
+
+def test_check_constraints_counts_each_rule(spark):
+    from ledgerhouse.operators import quality
+
+    # Made-up rows breaking one rule each.
+    users = _users(spark, [("u1", T(2024, 1, 1), "Kenya"), ("u1", T(2024, 1, 2), "Kenya"), ("u2", None, "Kenya")])
+    logins = spark.createDataFrame([("u1", "l" * 37, "real"), ("u1", "ok", "demo")], LOGINS)
+    got = {(r["table_name"], r["rule"], r["column"]): r["violations"] for r in
+           quality.check_constraints(users, "tb_users", unique=["uid"], not_null=["uid", "registration_date"]).unionByName(
+               quality.check_constraints(logins, "tb_logins", unique=["login"], max_len={"login": 36})).collect()}
+    assert got == {("tb_users", "duplicate_key", "uid"): 1, ("tb_users", "not_null", "uid"): 0,
+                   ("tb_users", "not_null", "registration_date"): 1, ("tb_logins", "duplicate_key", "login"): 0,
+                   ("tb_logins", "too_long", "login"): 1}
