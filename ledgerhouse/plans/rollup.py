@@ -11,7 +11,7 @@ from ledgerhouse.operators import rollup as ru
 from ledgerhouse.operators.quality import null_and_length_counts
 from ledgerhouse.plans.common import output_dir
 from ledgerhouse.plans.ledger import run_reconciliation
-from ledgerhouse.sources.raw import read_table
+from ledgerhouse.sources.raw import read_table, stream_location
 from ledgerhouse.sources.schemas import LEDGER, ROLLUP
 from ledgerhouse.sources.tables import publish_snapshot, read_segments, read_snapshot
 
@@ -129,8 +129,8 @@ def stream_operation_rollup(spark: SparkSession, folder: str, out: str | None =
 
     out = output_dir(spark, "rollup-stream", out)
     start = read_table(spark, folder, "tb_operations_agg")
-    run_until_caught_up(spark, folder, f"{out}/rollup", f"{out}/checkpoint", start,
-                        file_glob="tb_operations_source.parquet")
+    source_dir, file_glob = stream_location(spark, folder, "tb_operations_source")
+    run_until_caught_up(spark, source_dir, f"{out}/rollup", f"{out}/checkpoint", start, file_glob=file_glob)
     return read_rollup(spark, f"{out}/rollup")
 
 
