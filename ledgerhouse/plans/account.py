@@ -292,17 +292,14 @@ def account_warehouse_run(spark: SparkSession, folder: str, as_of=AS_OF, out: st
     return counts_frame(spark, counts, vault.VAULT_TABLES)
 
 
-def vault_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per raw table and rule, how many distinct rows the vault load quarantines.
+def vault_quarantine_summary(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Per raw table and rule, how many distinct rows the vault load quarantined.
 
-    ``build_vault`` writes the rejected rows themselves; this is the report a data team
-    looks at after a load. Rules: null_key, conflicting_key, too_long_<column>,
-    null_registration_date. Exact repeats count once, as they do in the load.
+    Read from the quarantine table written with the vault of these raw tables (building
+    the vault first if there is none), so the report always describes an actual load.
+    Rules: null_key, conflicting_key, too_long_<column>, null_registration_date.
     """
-    parts = [df.where(F.col("__rule").isNotNull()).groupBy(F.lit(t).alias("table_name"), F.col("__rule").alias("rule"))
-             .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-             for t, df in screened_sources(raw_sources(spark, folder)).items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    current_vault(spark, folder, as_of)
+    version = latest_snapshot(spark, f"{vault_home(spark, folder, as_of)}/vault")
+    quarantine = spark.read.schema("table_name string, rule string, record string").parquet(f"{version}/quarantine")
+    return quarantine.groupBy("table_name", "rule").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
