@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.operators import analytics, quality, sequences, vault
-from ledgerhouse.plans.common import counts_frame, materialize, output_dir
+from ledgerhouse.plans.common import counts_frame, materialize, output_dir, remove_own_folder, work_dir
 from ledgerhouse.session import shared_dir
 from ledgerhouse.sources.raw import read_table, table_path
 from ledgerhouse.sources.schemas import OPERATIONS, ORDERS, VAULT
@@ -43,11 +43,16 @@ def write_vault(spark: SparkSession, raw: dict[str, DataFrame], out: str, as_of=
     do not each repeat the screening shuffle. If any table fails to write, no version is
     committed and readers keep the previous vault.
     """
-    screened = {t: materialize(spark, df, out) for t, df in screened_sources(raw).items()}
-    ok = {t: vault.accepted(df) for t, df in screened.items()}
-    tables = vault.build_tables(ok["tb_users"], ok["tb_logins"], ok["tb_operations"], ok["tb_orders"], as_of)
-    tables["quarantine"] = quarantine_frame(screened)
-    return publish_snapshot(spark, f"{out}/vault", tables, row_counts=row_counts)
+    work = work_dir(out)
+    try:
+        screened = {t: materialize(spark, df, work) for t, df in screened_sources(raw).items()}
+        ok = {t: vault.accepted(df) for t, df in screened.items()}
+        tables = vault.build_tables(ok["tb_users"], ok["tb_logins"], ok["tb_operations"], ok["tb_orders"], as_of)
+        tables["quarantine"] = quarantine_frame(screened)
+        return publish_snapshot(spark, f"{out}/vault", tables, row_counts=row_counts)
+    finally:
+        # The screened copies are only read while the vault is written.
+        remove_own_folder(spark, work)
 
 
 def read_vault(spark: SparkSession, version: str) -> dict[str, DataFrame]:
