@@ -8,16 +8,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job in this package assumes. Time zone is pinned so that dates derived
-# from zone-less timestamps never depend on the machine; ANSI mode makes overflow and
-# bad casts fail loudly instead of producing NULLs.
+# Settings the jobs are run and tested with. The jobs use zone-less timestamps, so results
+# do not depend on the time zone; it is pinned only so that logs and zoned values read the
+# same everywhere. ANSI mode makes overflow and bad casts fail loudly instead of producing
+# NULLs. Adaptive execution coalesces small shuffle partitions and splits skewed join
+# partitions, which the skew handling of the operators relies on.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
 }
 
