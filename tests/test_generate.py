@@ -74,3 +74,21 @@ def test_corrupt_sample_changes_only_by_band(spark):
 
 def test_bucket_count():
     assert [gen.bucket_count(n) for n in (0, 999_999, 9_000_000, 10**9)] == [1, 1, 9, 100]
+
+
+def test_generated_ledger_pair_has_the_injected_faults(spark, scratch):
+    from ledgerhouse.plans.ledger import generate_ledger_pair
+
+    folder = f"{data_root()}/sf0.01"
+    delivered = read_table(spark, folder, "tb_operations_source")
+    pair = generate_ledger_pair(spark, folder, out=scratch)
+    src = pair.where("side = 'source'").drop("side")
+    tgt = pair.where("side = 'target'").drop("side")
+    n = delivered.count()
+    assert src.count() == n and src.select("id").distinct().count() == n
+    lo, hi = delivered.agg(F.min("operation_date"), F.max("operation_date")).first()
+    assert src.where((F.col("operation_date") < lo) | (F.col("operation_date") > hi)).count() == 0
+    missing = rec.presence(src, tgt).where("side = 'source_only'").count()
+    assert abs(missing - n * 0.01) <= 4 * math.sqrt(n * 0.01 * 0.99)
+    assert rec.presence(src, tgt).where("side = 'target_only'").count() == 0
+    assert rec.field_differences(src, tgt).count() > 0
