@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -162,7 +164,7 @@ def replicate_ledger(spark: SparkSession, folder: str, out: str | None = None) -
     out = output_dir(spark, "replica", out)
     source = read_table(spark, folder, "tb_operations_source")
     buckets = generate.bucket_count(source.count())
-    return write_bucketed(source, f"{out}/replica", "ledger_replica_" + out.rsplit("-", 1)[-1], "id", buckets)
+    return write_bucketed(source, f"{out}/replica", f"ledger_replica_{uuid.uuid4().hex[:12]}", "id", buckets)
 
 
 def drop_ledger_sample(spark: SparkSession, folder: str, rate: float = 0.01, seed: int = 42) -> DataFrame:
@@ -193,7 +195,7 @@ def generate_ledger_pair(spark: SparkSession, folder: str, seed: int = 42, rate:
         return empty.select(F.lit("source").alias("side"), *empty.columns)
     ledger = generate.generate_ledger(spark, n, stats["lo"], stats["hi"], AS_OF, seed)
     buckets = generate.bucket_count(n)
-    suffix = out.rsplit("-", 1)[-1]
+    suffix = uuid.uuid4().hex[:12]
     base = write_bucketed(ledger, f"{out}/source", f"generated_ledger_{suffix}", "id", buckets)
     copy = generate.corrupt_sample(generate.drop_sample(base, "id", seed, rate), "id", AS_OF, seed, rate)
     write_bucketed(copy, f"{out}/target", f"generated_replica_{suffix}", "id", buckets)
