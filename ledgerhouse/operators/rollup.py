@@ -97,7 +97,10 @@ def recent_user_totals(ledger: DataFrame, as_of, look_back: dt.timedelta = DEFAU
 
     Few touched users: they are broadcast and the ledger is filtered before aggregating.
     Many: all totals are aggregated first and only the aggregates meet the user set.
+    ``look_back=None`` touches every user (a backfill): no user set is computed at all.
     """
+    if look_back is None:
+        return period_totals(ledger, grains)
     users = touched_users(ledger, as_of, look_back)
     if touched_users_bounded(ledger, as_of, look_back, broadcast_limit):
         return period_totals(ledger.join(F.broadcast(users), "user_id", "left_semi"), grains)
@@ -125,9 +128,9 @@ def upsert(current: DataFrame, updates: DataFrame, stamp, keys: Sequence[str] =
                     F.when(is_new, ts_lit(stamp)).otherwise(F.col("update_dttm")).alias("update_dttm"))
 
 
-def refresh(ledger: DataFrame, current: DataFrame, as_of, look_back: dt.timedelta = DEFAULT_LOOK_BACK,
+def refresh(ledger: DataFrame, current: DataFrame, as_of, look_back: dt.timedelta | None = DEFAULT_LOOK_BACK,
             grains: Sequence[str] = DEFAULT_GRAINS, broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
-    """The whole rollup after one incremental run at ``as_of``."""
+    """The whole rollup after one incremental run at ``as_of`` (``look_back=None``: every user)."""
     updates = recent_user_totals(ledger, as_of, look_back, grains, broadcast_limit)
     return upsert(current, updates, as_of)
 

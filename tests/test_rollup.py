@@ -111,3 +111,10 @@ def test_broadcast_and_aggregate_first_paths_agree(spark):
     runs = jobs.hourly_runs("2021-02-07 00:00:00", 4)
     assert rows_of_spark(ru.replay_schedule(ledger, current, runs, broadcast_limit=0)) == \
         rows_of_spark(ru.replay_schedule(ledger, current, runs, broadcast_limit=10**9))
+
+
+def test_backfill_touches_every_user(spark):
+    ledger, current = jobs.ledger_and_rollup(spark, f"{data_root()}/sf0.01")
+    backfill = ru.refresh(ledger, current, "2021-02-07 00:00:00", look_back=None)
+    wide = ru.refresh(ledger, current, "2021-02-07 00:00:00", look_back=dt.timedelta(days=3650))
+    assert rows_of_spark(backfill) == rows_of_spark(wide)
