@@ -105,3 +105,14 @@ def test_uniform_draw_does_not_depend_on_partitioning(spark):
     assert one == many
     assert all(0 <= u < 1 for u in one.values())
     assert abs(sum(one.values()) / len(one) - 0.5) < 0.02
+
+
+def test_hash_key_with_separator(spark):
+    import hashlib
+
+    df = spark.createDataFrame([("ab", "c"), ("a", "bc")], "x string, y string")
+    plain = [r["h"] for r in df.select(hash_key("x", "y").alias("h")).collect()]
+    sep = [r["h"] for r in df.select(hash_key("x", "y", sep="|").alias("h")).collect()]
+    assert plain[0] == plain[1]  # no separator: the two keys collide, as the link key does by design
+    assert sep[0] != sep[1]
+    assert sep[0].replace("-", "") == hashlib.md5(b"ab|c").hexdigest()
