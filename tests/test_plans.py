@@ -59,3 +59,15 @@ def test_bucketed_copies_reconcile_without_a_shuffle(spark, scratch):
         assert df.count() == rec.reconcile(src, tgt, "2021-02-07 00:00:00").count()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_refresh_filters_the_ledger_with_a_broadcast_before_aggregating(spark):
+    src, cur = rollup.ledger_and_rollup(spark, f"{data_root()}/sf0.01")
+    plan = ru.refresh(src, cur, "2021-02-07 00:00:00")._jdf.queryExecution().sparkPlan().toString()
+    lines = [ln.strip() for ln in plan.splitlines()]
+    semi = next(i for i, ln in enumerate(lines) if "BroadcastHashJoin" in ln and "LeftSemi" in ln)
+    partial = [i for i, ln in enumerate(lines) if "HashAggregate" in ln and "partial_sum" in ln]
+    # The partial aggregate sits above (earlier in the printout than) the semi-join: rows are
+    # filtered, then pre-aggregated, and only then shuffled.
+    assert partial and partial[0] < semi
+    assert not any("Exchange" in ln for ln in lines[partial[0] + 1:semi])
