@@ -73,22 +73,24 @@ def touched_history(ledger: DataFrame, as_of, look_back: dt.timedelta = DEFAULT_
 
 
 def period_totals(rows: DataFrame, grains: Sequence[str] = DEFAULT_GRAINS, with_count: bool = False,
-                  key: str = "user_id", ts: str = "operation_date", amount: str = "amount") -> DataFrame:
+                  key: str = "user_id", ts: str = "operation_date", amount: str = "amount",
+                  carry: Sequence[str] = (), extra_aggs: Sequence = ()) -> DataFrame:
     """``user_id, operation_date, type, total_amount[, row_count]`` for every grain at once.
 
     Each row is expanded to one (period, grain) pair per grain and summed in one aggregate.
     ``total_amount`` is the exact sum of non-NULL amounts (NULL if all are NULL); withdrawals
-    add as stored.
+    add as stored. ``carry`` names input columns kept for ``extra_aggs``, which are added to
+    the same aggregate.
     """
     grains = validate_grains(grains)
     pairs = F.array(*[F.struct(period_start(F.col(ts), g).alias("operation_date"), F.lit(g).alias("type"))
                       for g in grains])
     expanded = rows.where(F.col(key).isNotNull()).select(F.col(key).alias("user_id"), F.col(amount).alias("amount"),
-                                                         F.inline(pairs))
+                                                         *carry, F.inline(pairs))
     aggs = [F.sum("amount").cast("decimal(30,8)").alias("total_amount")]
     if with_count:
         aggs.append(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-    return expanded.groupBy(*KEYS).agg(*aggs)
+    return expanded.groupBy(*KEYS).agg(*aggs, *extra_aggs)
 
 
 def recent_user_totals(ledger: DataFrame, as_of, look_back: dt.timedelta = DEFAULT_LOOK_BACK,
@@ -209,12 +211,7 @@ def replay_schedule(ledger: DataFrame, current: DataFrame, run_times: Sequence,
     else:
         rows = ledger.join(per_user, "user_id")
     visible = rows.where(F.col("load_dttm") <= F.col("run"))
-    grains = validate_grains(grains)
-    pairs = F.array(*[F.struct(period_start(F.col("operation_date"), g).alias("operation_date"), F.lit(g).alias("type"))
-                      for g in grains])
-    totals = (visible.select("user_id", "amount", "run", F.inline(pairs))
-              .groupBy(*KEYS).agg(F.sum("amount").cast("decimal(30,8)").alias("total_amount"),
-                                  F.max("run").alias("__stamp")))
+    totals = period_totals(visible, grains, carry=["run"], extra_aggs=[F.max("run").alias("__stamp")])
     cur = distinct_keys(current)
     new = totals.select(*KEYS, F.col("total_amount").alias("__new_total"), "__stamp")
     j = cur.join(new, KEYS, "full")

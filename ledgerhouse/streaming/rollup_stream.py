@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerhouse.functions.periods import period_start, validate_grains
 from ledgerhouse.operators import rollup as ru
 from ledgerhouse.sources.schemas import LEDGER, ROLLUP
 from ledgerhouse.sources.tables import latest_snapshot, publish_snapshot, read_snapshot
@@ -31,12 +30,7 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 def running_totals(rows: DataFrame, grains: Sequence[str] = ru.DEFAULT_GRAINS) -> DataFrame:
     """Streaming totals per (user, period, grain) over all rows so far; NULL users are skipped."""
-    grains = validate_grains(grains)
-    pairs = F.array(*[F.struct(period_start(F.col("operation_date"), g).alias("operation_date"), F.lit(g).alias("type"))
-                      for g in grains])
-    expanded = rows.where(F.col("user_id").isNotNull()).select("user_id", "amount", "load_dttm", F.inline(pairs))
-    return expanded.groupBy(*ru.KEYS).agg(F.sum("amount").cast("decimal(30,8)").alias("total_amount"),
-                                          F.max("load_dttm").alias("latest_load"))
+    return ru.period_totals(rows, grains, carry=["load_dttm"], extra_aggs=[F.max("load_dttm").alias("latest_load")])
 
 
 def start_stream(spark: SparkSession, source_dir: str, rollup_path: str, checkpoint: str,
