@@ -40,7 +40,7 @@ def cohort_start(as_of, days: int) -> dt.date:
     return as_datetime(as_of).date() - dt.timedelta(days=days)
 
 
-def funnel_gaps(vault: dict[str, DataFrame], as_of, days: int = 90) -> DataFrame:
+def funnel_gaps(vault: dict[str, DataFrame], as_of, days: int = 90, by: str = "country") -> DataFrame:
     """Per real login with a deposit, of a user registered since the cohort start.
 
     ``reg_to_deposit_days`` is the calendar-day gap from registration to the first deposit,
@@ -49,7 +49,7 @@ def funnel_gaps(vault: dict[str, DataFrame], as_of, days: int = 90) -> DataFrame
     """
     start = cohort_start(as_of, days)
     users = (vault["s_users"].where(F.col("registration_date") >= F.lit(start.isoformat()).cast("timestamp_ntz"))
-             .select("user_hash_key", "registration_date", "country"))
+             .select("user_hash_key", "registration_date", by))
     real = vault["s_logins"].where(F.col("account_type") == F.lit("real")).select("login_hash_key")
     logins = vault["l_user_login"].select("user_hash_key", "login_hash_key").join(real, "login_hash_key", "left_semi")
     joined = (users.join(logins, "user_hash_key")
@@ -57,22 +57,23 @@ def funnel_gaps(vault: dict[str, DataFrame], as_of, days: int = 90) -> DataFrame
               .join(first_orders(vault["s_orders"]), "login_hash_key", "left"))
     dep_day = F.to_date("first_deposit")
     return joined.select(
-        "login_hash_key", "user_hash_key", "country",
+        "login_hash_key", "user_hash_key", by,
         F.datediff(dep_day, F.to_date("registration_date")).alias("reg_to_deposit_days"),
         F.coalesce(F.datediff(F.to_date("first_order"), dep_day), F.lit(0)).alias("deposit_to_order_days"),
         F.col("first_order").isNotNull().alias("has_order"))
 
 
-def funnel_times(vault: dict[str, DataFrame], as_of, days: int = 90) -> DataFrame:
-    """Per country: mean of both day gaps over logins, and the number of distinct users."""
-    gaps = funnel_gaps(vault, as_of, days)
-    return gaps.groupBy("country").agg(
+def funnel_times(vault: dict[str, DataFrame], as_of, days: int = 90, by: str = "country") -> DataFrame:
+    """Per ``by`` (a user attribute, country by default): mean of both day gaps over logins,
+    and the number of distinct users."""
+    gaps = funnel_gaps(vault, as_of, days, by)
+    return gaps.groupBy(by).agg(
         F.avg("reg_to_deposit_days").cast("double").alias("reg_oper_date"),
         F.avg("deposit_to_order_days").cast("double").alias("oper_reg_date"),
         F.count_distinct("user_hash_key").cast("bigint").alias("user_count"))
 
 
-def user_deposit_stats(vault: dict[str, DataFrame]) -> DataFrame:
+def user_deposit_stats(vault: dict[str, DataFrame], by: str = "country") -> DataFrame:
     """Per depositing user: country, deposit rows, count and exact sum of non-NULL amounts."""
     deposits = vault["s_operations"].where(F.col("operation_type") == F.lit(DEPOSIT)).select("login_hash_key", "amount")
     # Reduce to one row per login first; only then join to users.
@@ -82,7 +83,7 @@ def user_deposit_stats(vault: dict[str, DataFrame]) -> DataFrame:
     per_user = per_login.join(link, "login_hash_key").groupBy("user_hash_key").agg(
         F.sum("n_rows").alias("deposit_count"), F.sum("n_amounts").alias("amount_count"),
         F.sum("total").alias("total"))
-    users = vault["s_users"].select("user_hash_key", "country")
+    users = vault["s_users"].select("user_hash_key", by)
     return per_user.join(users, "user_hash_key")
 
 
@@ -93,17 +94,17 @@ def user_deposit_means(vault: dict[str, DataFrame]) -> DataFrame:
                         exact_mean("total", "amount_count").alias("mean_amount"))
 
 
-def deposit_segments(vault: dict[str, DataFrame], threshold=1000) -> DataFrame:
-    """Per country: depositors, and depositors whose mean deposit is at least ``threshold``.
+def deposit_segments(vault: dict[str, DataFrame], threshold=1000, by: str = "country") -> DataFrame:
+    """Per ``by`` (country by default): depositors, and those whose mean deposit is at least ``threshold``.
 
     The comparison ``sum >= threshold * count`` is exact; a user with no non-NULL amount
     has no mean and adds NULL, so a country of such users reports NULL.
     """
-    stats = user_deposit_stats(vault)
+    stats = user_deposit_stats(vault, by)
     thr = F.lit(str(threshold)).cast("decimal(38,8)")
     flag = F.when(F.col("amount_count") > 0,
                   (F.col("total") >= thr * F.col("amount_count")).cast("int"))
-    return stats.groupBy("country").agg(
+    return stats.groupBy(by).agg(
         F.count(F.lit(1)).cast("bigint").alias("user_count"),
         F.sum(flag).cast("bigint").alias("user_dep_more_1000_count"))
 
