@@ -124,3 +124,37 @@ def test_run_report_agrees_with_the_publishing_job(spark, scratch):
     src, tgt = jobs.ledger_pair(spark, folder)
     ids = src.select("id").union(tgt.select("id")).distinct().count()
     assert sum(report.values()) == ids
+
+
+def test_reconciliation_finds_exactly_the_injected_faults(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerhouse.operators import generate as gen
+
+    base = jobs.read_table(spark, f"{data_root()}/sf0.1", "tb_operations_source")
+    copy = gen.corrupt_sample(gen.drop_sample(base, "id", 7, 0.02), "id", AS_OF, 7, 0.05)
+    found = {r["id"] for r in rec.field_differences(base, copy).collect()}
+    altered = gen.corrupt_sample(base, "id", AS_OF, 7, 0.05)
+    changed = rec.field_differences(base, altered).select("id")
+    kept = gen.drop_sample(base, "id", 7, 0.02).select("id")
+    expected = {r["id"] for r in changed.join(kept, "id", "left_semi").collect()}
+    assert found == expected and len(found) > 0
+    missing = {r["id"] for r in rec.presence(base, copy).where(F.col("side") == "source_only").collect()}
+    dropped = {r["id"] for r in base.join(kept, "id", "left_anti").collect()}
+    assert missing == dropped
+
+
+def test_results_do_not_depend_on_shuffle_partitions(spark):
+    from tests.helpers import rows_of_spark
+
+    folder = f"{data_root()}/odd"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append((rows_of_spark(jobs.reconcile_ledgers_full(spark, folder)),
+                            rows_of_spark(jobs.reconciliation_summary(spark, folder))))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
