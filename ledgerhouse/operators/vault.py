@@ -62,10 +62,14 @@ def screen(df: DataFrame, rules: RawRules) -> DataFrame:
     # Rows with a NULL key part are quarantined whatever their version count; the rest are
     # joined to their key's count on exactly the grouping keys, so the counts are not
     # shuffled a second time.
-    complete = dedup.where(~null_key)
-    versions = complete.groupBy(*key).agg(F.count(F.lit(1)).alias("__versions"))
-    tagged = (complete.join(versions, key).select(*cols, "__versions")
-              .unionByName(dedup.where(null_key).select(*cols, F.lit(None).cast("bigint").alias("__versions"))))
+    if set(key) == set(cols):
+        # The key is the whole row: after de-duplication no key can have two versions.
+        tagged = dedup.select(*cols, F.lit(1).cast("bigint").alias("__versions"))
+    else:
+        complete = dedup.where(~null_key)
+        versions = complete.groupBy(*key).agg(F.count(F.lit(1)).alias("__versions"))
+        tagged = (complete.join(versions, key).select(*cols, "__versions")
+                  .unionByName(dedup.where(null_key).select(*cols, F.lit(None).cast("bigint").alias("__versions"))))
     rule: Column = F.when(null_key, F.lit("null_key")).when(F.col("__versions") > 1, F.lit("conflicting_key"))
     for c, n in rules.max_len.items():
         rule = rule.when(F.char_length(F.col(c)) > n, F.lit(f"too_long_{c}"))
