@@ -92,3 +92,15 @@ def test_generated_ledger_pair_has_the_injected_faults(spark, scratch):
     assert abs(missing - n * 0.01) <= 4 * math.sqrt(n * 0.01 * 0.99)
     assert rec.presence(src, tgt).where("side = 'target_only'").count() == 0
     assert rec.field_differences(src, tgt).count() > 0
+
+
+def test_country_shares_follow_the_chained_draws(spark):
+    n = 20000
+    users = gen.generate_users(spark, n, AS_OF, 3)
+    counts = {r["country"]: r["count"] for r in users.groupBy("country").count().collect()}
+    remaining = 1.0
+    for i, name in enumerate(gen.COUNTRIES):
+        p = remaining * ((i + 1) / 10 if i < len(gen.COUNTRIES) - 1 else 1.0)
+        remaining -= p
+        got = counts.get(name, 0)
+        assert abs(got - n * p) <= 4 * math.sqrt(n * p * (1 - p)) + 1, (name, got, n * p)
