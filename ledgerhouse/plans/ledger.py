@@ -19,9 +19,18 @@ AS_OF = "2021-02-07 00:00:00"
 TOLERANCE = 0.4
 
 
-def ledger_pair(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The ledger of record and its copy, read with declared schemas."""
-    return read_table(spark, folder, "tb_operations_source"), read_table(spark, folder, "tb_operations_target")
+def ledger_pair(spark: SparkSession, folder: str, source_table: str | None = None,
+                target_table: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The ledger of record and its copy, read with declared schemas.
+
+    ``source_table`` / ``target_table`` name catalog tables to use instead, for example
+    copies bucketed by id into the same number of buckets, which join without a shuffle.
+    """
+    s = spark.table(source_table).select(*LEDGER.fieldNames()) if source_table else \
+        read_table(spark, folder, "tb_operations_source")
+    t = spark.table(target_table).select(*LEDGER.fieldNames()) if target_table else \
+        read_table(spark, folder, "tb_operations_target")
+    return s, t
 
 
 def require_unique_ids(source: DataFrame, target: DataFrame, key: str = "id") -> None:
@@ -123,13 +132,14 @@ def publish_near_matches(spark: SparkSession, folder: str, as_of=AS_OF, toleranc
     return publish(spark, stage, seed_store(spark, folder, out), as_of, tolerance, "tolerant")
 
 
-def run_reconciliation(spark: SparkSession, folder: str, out: str, as_of=AS_OF, tolerance=TOLERANCE) -> str:
+def run_reconciliation(spark: SparkSession, folder: str, out: str, as_of=AS_OF, tolerance=TOLERANCE,
+                       source_table: str | None = None, target_table: str | None = None) -> str:
     """Check ids, reconcile, write the stage table, publish to the store; returns the store path.
 
     The id check runs first, as its own partially aggregated count: if one id's copies held
     a large share of a copy, the join would multiply them, so the job must stop before it.
     """
-    s, t = ledger_pair(spark, folder)
+    s, t = ledger_pair(spark, folder, source_table, target_table)
     require_unique_ids(s, t)
     stage = write_stage(spark, rec.reconcile(s, t, as_of), out)
     store = seed_store(spark, folder, out)
@@ -138,10 +148,11 @@ def run_reconciliation(spark: SparkSession, folder: str, out: str, as_of=AS_OF,
 
 
 def reconciliation_run(spark: SparkSession, folder: str, as_of=AS_OF, tolerance=TOLERANCE,
-                       out: str | None = None) -> DataFrame:
-    """The whole store after one reconciliation run."""
+                       out: str | None = None, source_table: str | None = None,
+                       target_table: str | None = None) -> DataFrame:
+    """The whole store after one reconciliation run (optionally over bucketed catalog copies)."""
     out = output_dir(spark, "reconciliation", out)
-    store = run_reconciliation(spark, folder, out, as_of, tolerance)
+    store = run_reconciliation(spark, folder, out, as_of, tolerance, source_table, target_table)
     return read_segments(spark, store, LEDGER)
 
 

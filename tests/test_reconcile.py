@@ -158,3 +158,17 @@ def test_results_do_not_depend_on_shuffle_partitions(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_run_over_bucketed_catalog_copies_equals_file_run(spark, scratch):
+    from ledgerhouse.sources.tables import write_bucketed
+    from tests.helpers import rows_of_spark
+
+    folder = f"{data_root()}/sf0.01"
+    src, tgt = jobs.ledger_pair(spark, folder)
+    write_bucketed(src, f"{scratch}/s", "run_test_source", "id", 4)
+    write_bucketed(tgt, f"{scratch}/t", "run_test_target", "id", 4)
+    a = jobs.reconciliation_run(spark, folder, out=f"{scratch}/a", source_table="run_test_source",
+                                target_table="run_test_target")
+    b = jobs.reconciliation_run(spark, folder, out=f"{scratch}/b")
+    assert rows_of_spark(a) == rows_of_spark(b)
