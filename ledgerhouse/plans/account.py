@@ -61,8 +61,11 @@ def read_vault(spark: SparkSession, version: str) -> dict[str, DataFrame]:
 
 
 def vault_home(spark: SparkSession, folder: str, as_of=AS_OF) -> str:
-    """Where the vault built from ``folder`` at ``as_of`` lives: keyed by the raw files' state."""
-    key = fingerprint(spark, [table_path(folder, t) for t in RAW_TABLES], str(as_of))
+    """Where the vault built from ``folder`` at ``as_of`` lives: keyed by the raw files' state
+    and the library version, so a new release never reuses a vault built by older rules."""
+    from ledgerhouse import __version__
+
+    key = fingerprint(spark, [table_path(folder, t) for t in RAW_TABLES], str(as_of), __version__)
     return f"{shared_dir(spark)}/ledgerhouse/vault-{key}"
 
 
