@@ -13,7 +13,9 @@ Plan shape, chosen for a large skewed ledger (one user may hold a big share of a
 * otherwise every user's totals are aggregated first (partial aggregation before the
   shuffle bounds what one user sends) and only the aggregates are joined to the users;
 * all grains come from one aggregate over ``(user, period, grain)`` rows;
-* the merge is one full outer join on the rollup key.
+* with few touched users only their rows of the rollup are merged (a full outer join on the
+  rollup key) and all other rows pass through a broadcast anti-join, so the rollup is not
+  shuffled; with many, the whole rollup is merged in one full outer join.
 """
 
 from __future__ import annotations
@@ -132,7 +134,18 @@ def upsert(current: DataFrame, updates: DataFrame, stamp, keys: Sequence[str] =
 
 def refresh(ledger: DataFrame, current: DataFrame, as_of, look_back: dt.timedelta | None = DEFAULT_LOOK_BACK,
             grains: Sequence[str] = DEFAULT_GRAINS, broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
-    """The whole rollup after one incremental run at ``as_of`` (``look_back=None``: every user)."""
+    """The whole rollup after one incremental run at ``as_of`` (``look_back=None``: every user).
+
+    When the touched users are provably few, only their rows of the current rollup take part
+    in the merge; every other user's rows pass through a broadcast anti-join, so the rollup
+    itself is never shuffled. Otherwise the whole rollup is merged in one full outer join.
+    """
+    if look_back is not None and touched_users_bounded(ledger, as_of, look_back, broadcast_limit):
+        users = F.broadcast(touched_users(ledger, as_of, look_back))
+        updates = period_totals(ledger.join(users, "user_id", "left_semi"), grains)
+        theirs = current.join(users, "user_id", "left_semi")
+        others = current.join(users, "user_id", "left_anti").select(*ROLLUP_COLUMNS)
+        return upsert(theirs, updates, as_of).unionByName(others)
     updates = recent_user_totals(ledger, as_of, look_back, grains, broadcast_limit)
     return upsert(current, updates, as_of)
 

@@ -61,13 +61,14 @@ def test_bucketed_copies_reconcile_without_a_shuffle(spark, scratch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
-def test_refresh_filters_the_ledger_with_a_broadcast_before_aggregating(spark):
+def test_refresh_with_few_touched_users_shuffles_neither_ledger_rows_nor_the_rollup(spark):
     src, cur = rollup.ledger_and_rollup(spark, f"{data_root()}/sf0.01")
-    plan = ru.refresh(src, cur, "2021-02-07 00:00:00")._jdf.queryExecution().sparkPlan().toString()
-    lines = [ln.strip() for ln in plan.splitlines()]
-    semi = next(i for i, ln in enumerate(lines) if "BroadcastHashJoin" in ln and "LeftSemi" in ln)
-    partial = [i for i, ln in enumerate(lines) if "HashAggregate" in ln and "partial_sum" in ln]
-    # The partial aggregate sits above (earlier in the printout than) the semi-join: rows are
-    # filtered, then pre-aggregated, and only then shuffled.
-    assert partial and partial[0] < semi
-    assert not any("Exchange" in ln for ln in lines[partial[0] + 1:semi])
+    lines = [ln.strip() for ln in _plan(ru.refresh(src, cur, "2021-02-07 00:00:00")).splitlines()]
+    partial = next(i for i, ln in enumerate(lines) if "HashAggregate" in ln and "partial_sum" in ln)
+    semi = next(i for i, ln in enumerate(lines) if i > partial and "BroadcastHashJoin" in ln and "LeftSemi" in ln)
+    # Ledger rows are filtered by the broadcast, then pre-aggregated, and only then shuffled.
+    assert not any("Exchange" in ln for ln in lines[partial + 1:semi])
+    # Untouched users' rollup rows pass through a broadcast anti-join straight from the scan.
+    anti = next(i for i, ln in enumerate(lines) if "BroadcastHashJoin" in ln and "LeftAnti" in ln)
+    scan = next(i for i, ln in enumerate(lines) if i > anti and "FileScan" in ln)
+    assert not any("Exchange" in ln for ln in lines[anti + 1:scan])
