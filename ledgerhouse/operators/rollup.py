@@ -143,13 +143,23 @@ def refresh(ledger: DataFrame, current: DataFrame, as_of, look_back: dt.timedelt
     if look_back is not None and touched_users_bounded(ledger, as_of, look_back, broadcast_limit):
         users = F.broadcast(touched_users(ledger, as_of, look_back))
         updates = period_totals(ledger.join(users, "user_id", "left_semi"), grains)
-        theirs = current.join(users, "user_id", "left_semi")
-        others = current.join(users, "user_id", "left_anti").select(*ROLLUP_COLUMNS)
-        return upsert(theirs, updates, as_of).unionByName(others)
+        return upsert_for_users(current, updates, users, as_of)
     updates = recent_user_totals(ledger, as_of, look_back, grains, broadcast_limit)
     return upsert(current, updates, as_of)
 
 
+def upsert_for_users(current: DataFrame, updates: DataFrame, users: DataFrame, stamp) -> DataFrame:
+    """``upsert`` when every update belongs to one of ``users``, a set small enough to broadcast.
+
+    Only those users' rows of ``current`` are merged; all other rows pass through a
+    broadcast anti-join, so ``current`` is never shuffled.
+    """
+    users = F.broadcast(users.select("user_id").distinct())
+    theirs = current.join(users, "user_id", "left_semi")
+    others = current.join(users, "user_id", "left_anti").select(*ROLLUP_COLUMNS)
+    return upsert(theirs, updates, stamp).unionByName(others)
+
+
 def rebuild(ledger: DataFrame, as_of, grains: Sequence[str] = DEFAULT_GRAINS) -> DataFrame:
     """Full recomputation from the whole ledger, stamped ``as_of``; the old rollup is not read."""
     return period_totals(ledger, grains).select(*KEYS, "total_amount", ts_lit(as_of).alias("update_dttm"))

@@ -36,7 +36,8 @@ def running_totals(rows: DataFrame, grains: Sequence[str] = ru.DEFAULT_GRAINS) -
 def start_stream(spark: SparkSession, source_dir: str, rollup_path: str, checkpoint: str,
                  start_table: DataFrame | None = None, grains: Sequence[str] = ru.DEFAULT_GRAINS,
                  file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                 available_now: bool = True, state_store: str | None = ROCKSDB) -> StreamingQuery:
+                 available_now: bool = True, state_store: str | None = ROCKSDB,
+                 broadcast_limit: int = ru.BROADCAST_LIMIT) -> StreamingQuery:
     """Start the streaming rollup over Parquet files in ``source_dir``.
 
     ``start_table`` seeds the rollup when ``rollup_path`` has no version yet. The state
@@ -54,15 +55,25 @@ def start_stream(spark: SparkSession, source_dir: str, rollup_path: str, checkpo
 
     def merge_batch(changed: DataFrame, epoch_id: int) -> None:
         session = changed.sparkSession
-        if latest_snapshot(session, rollup_path) is None:
-            current = start_table if start_table is not None else session.createDataFrame([], ROLLUP)
-        else:
-            current = read_snapshot(session, rollup_path, ROLLUP)
-        stamp = changed.agg(F.max("latest_load").alias("m")).collect()[0]["m"]
-        if stamp is None:
-            return
-        table = ru.upsert(current, changed.select(*ru.KEYS, "total_amount"), stamp).select(*ru.ROLLUP_COLUMNS)
-        publish_snapshot(session, rollup_path, table, partition_by="type")
+        # The batch is read several times below; keep it so the stateful step runs once.
+        changed = changed.persist()
+        try:
+            if latest_snapshot(session, rollup_path) is None:
+                current = start_table if start_table is not None else session.createDataFrame([], ROLLUP)
+            else:
+                current = read_snapshot(session, rollup_path, ROLLUP)
+            stats = changed.agg(F.max("latest_load").alias("m"), F.count(F.lit(1)).alias("n")).collect()[0]
+            if stats["m"] is None:
+                return
+            updates = changed.select(*ru.KEYS, "total_amount")
+            if stats["n"] <= broadcast_limit:
+                # The changed keys bound the batch's users: merge only their rows.
+                table = ru.upsert_for_users(current, updates, changed, stats["m"])
+            else:
+                table = ru.upsert(current, updates, stats["m"])
+            publish_snapshot(session, rollup_path, table.select(*ru.ROLLUP_COLUMNS), partition_by="type")
+        finally:
+            changed.unpersist()
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(merge_batch)
               .option("checkpointLocation", checkpoint))
