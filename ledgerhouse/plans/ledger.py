@@ -232,6 +232,10 @@ def ods_database_sync(spark: SparkSession, folder: str, url: str | None = None,
         out = output_dir(spark, "ods-db", None)
         url = f"jdbc:derby:{local_path(out)}/db;create=true"
         props.setdefault("driver", DERBY_DRIVER)
+        system = spark.sparkContext._jvm.java.lang.System
+        if system.getProperty("derby.stream.error.file") is None:
+            # Keep the database's own log beside it rather than in the working directory.
+            system.setProperty("derby.stream.error.file", f"{local_path(out)}/derby.log")
     ods = read_table(spark, folder, "tb_operations_ods")
     # Spark binds NULL text as CLOB for Derby, so nullable text columns are CLOB there.
     text_type = "CLOB" if url.startswith("jdbc:derby:") else "VARCHAR(255)"
