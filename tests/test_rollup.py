@@ -118,3 +118,27 @@ def test_backfill_touches_every_user(spark):
     backfill = ru.refresh(ledger, current, "2021-02-07 00:00:00", look_back=None)
     wide = ru.refresh(ledger, current, "2021-02-07 00:00:00", look_back=dt.timedelta(days=3650))
     assert rows_of_spark(backfill) == rows_of_spark(wide)
+
+
+def test_merge_paths_agree_and_are_idempotent_on_random_tables(spark):
+    import random
+
+    rng = random.Random(11)
+    D = Decimal
+    users = [f"u{i}" for i in range(12)]
+    days = [dt.date(2021, 1, d) for d in range(1, 8)]
+    cur_keys = {(rng.choice(users), rng.choice(days), rng.choice(["DAY", "MONTH", "WEEK"])) for _ in range(60)}
+    current = spark.createDataFrame(
+        [(u, d, g, None if rng.random() < 0.1 else D(rng.randint(-500, 500)), T(2021, 1, 1)) for u, d, g in cur_keys],
+        ROLLUP)
+    touched = users[:4]
+    upd_keys = {(rng.choice(touched), rng.choice(days), rng.choice(["DAY", "MONTH"])) for _ in range(25)}
+    updates = spark.createDataFrame(
+        [(u, d, g, None if rng.random() < 0.1 else D(rng.randint(-500, 500))) for u, d, g in upd_keys],
+        "user_id string, operation_date date, type string, total_amount decimal(30,8)")
+    stamp = "2021-02-07 00:00:00"
+    users_df = spark.createDataFrame([(u,) for u in touched], "user_id string")
+    full = ru.upsert(current, updates, stamp)
+    narrow = ru.upsert_for_users(current, updates, users_df, stamp)
+    assert rows_of_spark(full) == rows_of_spark(narrow)
+    assert rows_of_spark(ru.upsert(full, updates, stamp)) == rows_of_spark(full)
