@@ -167,8 +167,13 @@ def rebuild(ledger: DataFrame, as_of, grains: Sequence[str] = DEFAULT_GRAINS) ->
 
 def restated(ledger: DataFrame, current: DataFrame, as_of, look_back: dt.timedelta = DEFAULT_LOOK_BACK,
              grains: Sequence[str] = DEFAULT_GRAINS, broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
-    """Rows a run would write, with the old total (if any), the new total and the kind of change."""
+    """Rows a run would write, with the old total (if any), the new total and the kind of change.
+
+    With few touched users the rollup is filtered to them by a broadcast before the join.
+    """
     new = recent_user_totals(ledger, as_of, look_back, grains, broadcast_limit)
+    if look_back is not None and touched_users_bounded(ledger, as_of, look_back, broadcast_limit):
+        current = current.join(F.broadcast(touched_users(ledger, as_of, look_back)), "user_id", "left_semi")
     old = distinct_keys(current).select(*KEYS, F.col("total_amount").alias("old_total"), F.lit(True).alias("__had"))
     j = new.join(old, KEYS, "left")
     change = (F.when(F.col("__had").isNull(), F.lit("added"))
