@@ -171,9 +171,14 @@ def restated(ledger: DataFrame, current: DataFrame, as_of, look_back: dt.timedel
 
     With few touched users the rollup is filtered to them by a broadcast before the join.
     """
-    new = recent_user_totals(ledger, as_of, look_back, grains, broadcast_limit)
     if look_back is not None and touched_users_bounded(ledger, as_of, look_back, broadcast_limit):
-        current = current.join(F.broadcast(touched_users(ledger, as_of, look_back)), "user_id", "left_semi")
+        users = F.broadcast(touched_users(ledger, as_of, look_back))
+        new = period_totals(ledger.join(users, "user_id", "left_semi"), grains)
+        current = current.join(users, "user_id", "left_semi")
+    elif look_back is None:
+        new = period_totals(ledger, grains)
+    else:
+        new = period_totals(ledger, grains).join(touched_users(ledger, as_of, look_back), "user_id", "left_semi")
     old = distinct_keys(current).select(*KEYS, F.col("total_amount").alias("old_total"), F.lit(True).alias("__had"))
     j = new.join(old, KEYS, "left")
     change = (F.when(F.col("__had").isNull(), F.lit("added"))

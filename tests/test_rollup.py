@@ -142,3 +142,10 @@ def test_merge_paths_agree_and_are_idempotent_on_random_tables(spark):
     narrow = ru.upsert_for_users(current, updates, users_df, stamp)
     assert rows_of_spark(full) == rows_of_spark(narrow)
     assert rows_of_spark(ru.upsert(full, updates, stamp)) == rows_of_spark(full)
+
+
+def test_restated_paths_agree(spark):
+    ledger, current = jobs.ledger_and_rollup(spark, f"{data_root()}/odd")
+    a = ru.restated(ledger, current, "2021-02-07 00:00:00", broadcast_limit=10**9)
+    b = ru.restated(ledger, current, "2021-02-07 00:00:00", broadcast_limit=0)
+    assert rows_of_spark(a) == rows_of_spark(b)
