@@ -67,16 +67,19 @@ def repeated_lines(text: Column) -> Column:
     return bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
 
 
+def count_of(text: Column, characters: str) -> Column:
+    """How many of ``characters`` (ASCII) ``text`` holds."""
+    return F.octet_length(text) - F.octet_length(reduce(lambda left, c: F.replace(left, F.lit(c)), characters, text))
+
+
 def base_columns(text: Column) -> list[Column]:
     """n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and n_lines of ``text``."""
     words = F.regexp_extract_all(text, F.lit(f"({WORD})"))
     counted = bound(words, lambda w: F.struct(F.size(w).cast("long").alias("n_words"),
                                               repeated_words(w).cast("long").alias("n_repeat_words")))
-    chars = F.length(F.translate(text, " \t\n\x0b\f\r", "")).cast("long")
-    symbols = (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long")
-    return [counted.alias("counted"), chars.alias("word_chars"), symbols.alias("n_symbols"),
-            repeated_lines(text).cast("long").alias("n_dup_lines"),
-            (F.length(text) - F.length(F.translate(text, "\n", "")) + 1).alias("n_lines")]
+    return [counted.alias("counted"), (F.length(text) - count_of(text, " \t\n\x0b\f\r")).cast("long").alias("word_chars"),
+            count_of(text, "#*$%&|<>").cast("long").alias("n_symbols"),
+            repeated_lines(text).cast("long").alias("n_dup_lines"), (count_of(text, "\n") + 1).alias("n_lines")]
 
 
 def measured(docs: DataFrame, *more: str) -> DataFrame:

@@ -4,8 +4,8 @@ Equal strings of ``LENGTH`` bytes hold the same anchor: their least hashed piece
 strings with one anchor is a snippet, so equal strings always meet among the snippets of an anchor, which
 are far smaller than the corpus. Snippets that equal an earlier one as a whole are settled at once. The
 others of an anchor are split into shards; each shard's suffixes are sorted into its Burrows-Wheeler
-transform, and the transforms are merged by refining their interleaving one symbol at a time. After
-``LENGTH`` rounds, positions that were never separated begin with the same ``LENGTH`` bytes; all but the earliest
+transform, and the transforms are merged by refining their interleaving one symbol of two bytes at a time. When
+``LENGTH`` bytes are read, positions that were never separated begin with the same ``LENGTH`` bytes; all but the earliest
 are repeats.
 """
 
@@ -77,7 +77,7 @@ def order(data: np.ndarray, following: np.ndarray) -> np.ndarray:
 
 
 def merged_classes(data: np.ndarray, previous: np.ndarray, following: np.ndarray, shard: np.ndarray) -> np.ndarray:
-    """For each position a number that equal beginnings of ``LENGTH`` symbols share.
+    """For each position a number that equal beginnings of ``LENGTH`` bytes share.
 
     ``previous`` and ``following`` link the positions of each snippet in a circle. Each shard's
     positions are sorted apart; only the order in which shards take turns is refined.
@@ -85,11 +85,12 @@ def merged_classes(data: np.ndarray, previous: np.ndarray, following: np.ndarray
     sorted_at = [own[order(data[own], np.searchsorted(own, following[own]))]
                  for own in (np.flatnonzero(shard == s) for s in range(int(shard.max()) + 1))]
     places = np.concatenate(sorted_at)
-    symbols = data[previous[places]]
+    before = previous[places]
+    symbols = data[previous[before]].astype(np.uint16) << np.uint16(8) | data[before]
     turn = np.repeat(np.arange(len(sorted_at), dtype=np.uint8), [len(s) for s in sorted_at])
     group = np.zeros(len(data), np.int32)
-    for _ in range(LENGTH):
-        read = np.empty(len(data), np.uint8)
+    for _ in range(LENGTH // 2):
+        read = np.empty(len(data), np.uint16)
         read[np.argsort(turn, kind="stable")] = symbols  # each shard gives its symbols in its own order
         moved = np.argsort(read, kind="stable")
         turn, read, group = turn[moved], read[moved], group[moved]
@@ -126,12 +127,20 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def anchored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """All snippets of each text."""
+    names = ["anchor", "snippet", "start", "n", "doc_id", "content"]
     for batch in batches:
+        found, size = [], 0
         for doc_id, content, data in zip(batch.doc_id, batch.content, batch.data):
             data = np.frombuffer(data, np.uint8)
             for at in range(0, len(data) - LENGTH + 1, STRETCH):
                 anchor, snippet, start, n = runs(data[at:at + STRETCH + LENGTH - 1])
-                yield pd.DataFrame({"anchor": anchor, "snippet": snippet, "doc_id": doc_id, "content": content, "start": start + at, "n": n})
+                found.append((anchor, snippet, start + at, n, np.full(len(n), doc_id), np.full(len(n), content)))
+                size += len(n)
+                if size >= 200_000:
+                    yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*found)))))
+                    found, size = [], 0
+        if found:
+            yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*found)))))
 
 
 def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -75,11 +75,14 @@ class Encoder:
         if len(self.known) > REMEMBERED:
             self.known = dict(islice(self.known.items(), STAY))
         cut = [self.cut(text) for text in texts]
-        self.learn(list(set().union(*cut) - self.known.keys()))
+        known = self.known
+        self.learn(list({p for pieces in cut for p in pieces if p not in known}))
         out = []
         for text, pieces in zip(texts, cut):
-            found = [self.known[p] for p in pieces]
-            out.append(self.encode_all([text])[0] if None in found else b"".join(found))
+            try:
+                out.append(b"".join(map(known.__getitem__, pieces)))
+            except TypeError:  # a piece that can't be encoded apart
+                out.append(self.encode_all([text])[0])
         return out
 
 
