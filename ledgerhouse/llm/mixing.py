@@ -80,7 +80,7 @@ def sample_copies(rows: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: fl
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it, with all of its columns."""
-    taken = sample_copies(sized(docs.select("*", F.struct("*").alias("row")), "row"), **options)
+    taken = sample_copies(sized(docs.select("doc_id", "source", "text", F.struct("*").alias("row")), "row"), **options)
     return taken.select("row", F.explode(F.array_repeat(F.lit(True), F.col("copies")))).select("row.*")
 
 
