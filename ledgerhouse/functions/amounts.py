@@ -19,6 +19,7 @@ def relative_difference(a, b, result_type: str = "decimal(20,4)") -> Column:
 
     * both NULL -> NULL; exactly one NULL, or equal amounts -> 0
     * larger amount 0 and the amounts differ -> NULL (the quotient is undefined)
+    * a gap too large for ``result_type`` -> NULL
     * two negative amounts give a negative gap; opposite signs give more than 100.
 
     The rounding is done in exact integer arithmetic on the decimals: with ``d`` the
@@ -31,9 +32,10 @@ def relative_difference(a, b, result_type: str = "decimal(20,4)") -> Column:
     hi = F.greatest(a, b)
     diff = hi - lo
     mag = F.abs(hi)
-    units = F.call_function("div", diff * F.lit(2 * _UNITS_PER_ONE) + mag, mag * F.lit(2))
+    above, below = diff * F.lit(2 * _UNITS_PER_ONE) + mag, mag * F.lit(2)
+    units = (above - above % below) / below  # whole, so the decimal division is exact
     signed = F.when(hi < 0, -units).otherwise(units)
-    gap = (signed.cast("decimal(30,0)") * F.lit(0.0001).cast("decimal(4,4)")).cast(result_type)
+    gap = (signed.cast("decimal(30,0)") * F.lit(0.0001).cast("decimal(4,4)")).try_cast(result_type)
     zero = F.lit(0).cast(result_type)
     return (
         F.when(a.isNull() & b.isNull(), F.lit(None).cast(result_type))

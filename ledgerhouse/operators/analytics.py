@@ -101,9 +101,9 @@ def deposit_segments(vault: dict[str, DataFrame], threshold=1000, by: str = "cou
     has no mean and adds NULL, so a country of such users reports NULL.
     """
     stats = user_deposit_stats(vault, by)
-    thr = F.lit(str(threshold)).cast("decimal(38,8)")
+    thr = F.lit(str(threshold)).cast("decimal(20,8)")
     flag = F.when(F.col("amount_count") > 0,
-                  (F.col("total") >= thr * F.col("amount_count")).cast("int"))
+                  (F.col("total") >= thr * F.col("amount_count").cast("decimal(17,0)")).cast("int"))
     return stats.groupBy(by).agg(
         F.count(F.lit(1)).cast("bigint").alias("user_count"),
         F.sum(flag).cast("bigint").alias("user_dep_more_1000_count"))

@@ -92,22 +92,26 @@ def duplicate_key_counts(specs: Sequence[tuple[str, DataFrame, Sequence[str]]])
 
 
 def orphan_counts(children: Sequence[tuple[str, DataFrame, str, str]], parents: dict[str, tuple[DataFrame, str]]) -> DataFrame:
-    """``table_name, violations``: rows whose reference is missing from its parent, for many tables at once.
+    """``table_name, violations``: rows with a reference that is missing from its parent, for many tables at once.
 
     ``children`` holds (table name, DataFrame, reference column, parent name); ``parents``
     maps a parent name to (DataFrame, key column). All references are checked in one
     anti-join against the union of all parent keys. A NULL reference is an orphan.
     """
-    refs = None
+    own: dict[str, tuple[DataFrame, list]] = {}
     for table, df, col, parent in children:
-        part = df.select(F.lit(table).alias("table_name"), F.lit(parent).alias("parent"), F.col(col).cast("string").alias("k"))
+        own.setdefault(table, (df, []))[1].append(F.struct(F.lit(parent).alias("parent"), F.col(col).cast("string").alias("k")))
+    refs = None
+    for table, (df, links) in own.items():
+        rows = df.select(F.lit(table).alias("table_name"), F.monotonically_increasing_id().alias("row"), F.array(*links).alias("links"))
+        part = rows.select("table_name", "row", F.inline("links"))
         refs = part if refs is None else refs.unionByName(part)
     keys = None
     for parent, (df, col) in parents.items():
         part = df.select(F.lit(parent).alias("parent"), F.col(col).cast("string").alias("k"))
         keys = part if keys is None else keys.unionByName(part)
     missing = refs.join(keys.distinct(), ["parent", "k"], "left_anti")
-    counts = missing.groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
+    counts = missing.groupBy("table_name").agg(F.count_distinct("row").alias("violations"))
     spark = children[0][1].sparkSession
     names = spark.createDataFrame(sorted({(t,) for t, _, _, _ in children}), "table_name string")
     return names.join(counts, "table_name", "left").select(

@@ -95,22 +95,6 @@ def period_totals(rows: DataFrame, grains: Sequence[str] = DEFAULT_GRAINS, with_
     return expanded.groupBy(*KEYS).agg(*aggs, *extra_aggs)
 
 
-def recent_user_totals(ledger: DataFrame, as_of, look_back: dt.timedelta = DEFAULT_LOOK_BACK,
-                       grains: Sequence[str] = DEFAULT_GRAINS, broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
-    """Recomputed totals of every period of every touched user.
-
-    Few touched users: they are broadcast and the ledger is filtered before aggregating.
-    Many: all totals are aggregated first and only the aggregates meet the user set.
-    ``look_back=None`` touches every user (a backfill): no user set is computed at all.
-    """
-    if look_back is None:
-        return period_totals(ledger, grains)
-    users = touched_users(ledger, as_of, look_back)
-    if touched_users_bounded(ledger, as_of, look_back, broadcast_limit):
-        return period_totals(ledger.join(F.broadcast(users), "user_id", "left_semi"), grains)
-    return period_totals(ledger, grains).join(users, "user_id", "left_semi")
-
-
 def distinct_keys(current: DataFrame) -> DataFrame:
     """The rollup with exact copies of a key collapsed to one row."""
     return current.dropDuplicates(KEYS)
@@ -136,25 +120,28 @@ def refresh(ledger: DataFrame, current: DataFrame, as_of, look_back: dt.timedelt
             grains: Sequence[str] = DEFAULT_GRAINS, broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
     """The whole rollup after one incremental run at ``as_of`` (``look_back=None``: every user).
 
-    When the touched users are provably few, only their rows of the current rollup take part
-    in the merge; every other user's rows pass through a broadcast anti-join, so the rollup
-    itself is never shuffled. Otherwise the whole rollup is merged in one full outer join.
+    Only the touched users' rows take part in the merge; every other row is passed on as it
+    is. When the touched users are provably few they are broadcast, and the rollup is not
+    shuffled; either way the result is the same.
     """
-    if look_back is not None and touched_users_bounded(ledger, as_of, look_back, broadcast_limit):
-        users = F.broadcast(touched_users(ledger, as_of, look_back))
-        updates = period_totals(ledger.join(users, "user_id", "left_semi"), grains)
-        return upsert_for_users(current, updates, users, as_of)
-    updates = recent_user_totals(ledger, as_of, look_back, grains, broadcast_limit)
-    return upsert(current, updates, as_of)
+    few = look_back is not None and touched_users_bounded(ledger, as_of, look_back, broadcast_limit)
+    users = (ledger.where(F.col("user_id").isNotNull()) if look_back is None
+             else touched_users(ledger, as_of, look_back)).select("user_id").distinct()
+    if few:
+        updates = period_totals(ledger.join(F.broadcast(users), "user_id", "left_semi"), grains)
+    else:
+        updates = period_totals(ledger, grains)
+        updates = updates if look_back is None else updates.join(users, "user_id", "left_semi")
+    return upsert_for_users(current, updates, users, as_of, few)
 
 
-def upsert_for_users(current: DataFrame, updates: DataFrame, users: DataFrame, stamp) -> DataFrame:
-    """``upsert`` when every update belongs to one of ``users``, a set small enough to broadcast.
+def upsert_for_users(current: DataFrame, updates: DataFrame, users: DataFrame, stamp, few: bool = True) -> DataFrame:
+    """``upsert`` when every update belongs to one of ``users``; with ``few`` these are broadcast.
 
-    Only those users' rows of ``current`` are merged; all other rows pass through a
-    broadcast anti-join, so ``current`` is never shuffled.
+    Only those users' rows of ``current`` are merged; all other rows are passed on as they are.
     """
-    users = F.broadcast(users.select("user_id").distinct())
+    users = users.select("user_id").distinct()
+    users = F.broadcast(users) if few else users
     theirs = current.join(users, "user_id", "left_semi")
     others = current.join(users, "user_id", "left_anti").select(*ROLLUP_COLUMNS)
     return upsert(theirs, updates, stamp).unionByName(others)
@@ -191,7 +178,7 @@ def month_day_mismatches(current: DataFrame) -> DataFrame:
     """Users and months whose MONTH total differs (NULL-safely) from the sum of their DAY totals."""
     cur = distinct_keys(current)
     month = F.trunc(F.col("operation_date"), "month")
-    months = (cur.where(F.col("type") == "MONTH")
+    months = (cur.where((F.col("type") == "MONTH") & (F.col("operation_date") == month))
               .groupBy("user_id", month.alias("month")).agg(F.sum("total_amount").cast("decimal(30,8)").alias("month_total")))
     days = (cur.where(F.col("type") == "DAY")
             .groupBy("user_id", month.alias("month"))

@@ -127,22 +127,36 @@ def load_event_satellite(df: DataFrame, hub_keys: DataFrame, key: str, hash_name
     return load_satellite(present, key, hash_name, attrs, table, as_of)
 
 
-def build_tables(users: DataFrame, logins: DataFrame, operations: DataFrame, orders: DataFrame,
-                 as_of) -> dict[str, DataFrame]:
-    """The seven vault tables from accepted raw rows (see ``screen``)."""
-    return {
-        "h_users": load_hub(users, "uid", "user_hash_key", "tb_users", as_of),
-        "h_logins": load_hub(logins, "login", "login_hash_key", "tb_logins", as_of),
-        "l_user_login": load_link(logins, users, as_of),
-        "s_users": load_satellite(users, "uid", "user_hash_key", ["registration_date", "country"], "tb_users", as_of),
-        "s_logins": load_satellite(logins, "login", "login_hash_key", ["account_type"], "tb_logins", as_of),
-        "s_operations": load_event_satellite(operations, logins, "login", "login_hash_key",
-                                             ["operation_type", "operation_date", "amount"], "tb_operations", as_of),
-        "s_orders": load_event_satellite(orders, logins, "login", "login_hash_key", ["order_close_date"],
-                                         "tb_orders", as_of),
-    }
-
+def build_tables(raw: dict[str, DataFrame], as_of, names: Sequence[str] | None = None) -> dict[str, DataFrame]:
+    """Vault tables from accepted raw rows (see ``screen``): all seven, or those in ``names``.
 
+    ``raw`` maps raw table names to their rows and needs only the inputs of the tables asked for.
+    """
+    makers = {
+        "h_users": lambda: load_hub(raw["tb_users"], "uid", "user_hash_key", "tb_users", as_of),
+        "h_logins": lambda: load_hub(raw["tb_logins"], "login", "login_hash_key", "tb_logins", as_of),
+        "l_user_login": lambda: load_link(raw["tb_logins"], raw["tb_users"], as_of),
+        "s_users": lambda: load_satellite(raw["tb_users"], "uid", "user_hash_key", ["registration_date", "country"],
+                                          "tb_users", as_of),
+        "s_logins": lambda: load_satellite(raw["tb_logins"], "login", "login_hash_key", ["account_type"], "tb_logins", as_of),
+        "s_operations": lambda: load_event_satellite(raw["tb_operations"], raw["tb_logins"], "login", "login_hash_key",
+                                                     ["operation_type", "operation_date", "amount"], "tb_operations", as_of),
+        "s_orders": lambda: load_event_satellite(raw["tb_orders"], raw["tb_logins"], "login", "login_hash_key",
+                                                 ["order_close_date"], "tb_orders", as_of),
+    }
+    return {name: makers[name]() for name in names or makers}
+
+
+#: Raw tables that each vault table is loaded from.
+VAULT_INPUTS = {
+    "h_users": ("tb_users",),
+    "h_logins": ("tb_logins",),
+    "l_user_login": ("tb_logins", "tb_users"),
+    "s_users": ("tb_users",),
+    "s_logins": ("tb_logins",),
+    "s_operations": ("tb_operations", "tb_logins"),
+    "s_orders": ("tb_orders", "tb_logins"),
+}
 VAULT_TABLES = ("h_users", "h_logins", "l_user_login", "s_users", "s_logins", "s_operations", "s_orders")
 
 # Key columns of each vault table, and the hub each link or satellite key must exist in.

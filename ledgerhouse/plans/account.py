@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.operators import analytics, quality, sequences, vault
 from ledgerhouse.plans.common import counts_frame, materialize, output_dir, remove_own_folder, work_dir
-from ledgerhouse.session import shared_dir
-from ledgerhouse.sources.raw import read_table, table_path
+from ledgerhouse.sources.raw import read_table
 from ledgerhouse.sources.schemas import OPERATIONS, ORDERS, VAULT
-from ledgerhouse.sources.tables import fingerprint, latest_snapshot, publish_snapshot, read_snapshot
+from ledgerhouse.sources.tables import latest_snapshot, publish_snapshot, read_snapshot
 
 AS_OF = "2024-04-01 00:00:00"
 RAW_TABLES = ("tb_users", "tb_logins", "tb_operations", "tb_orders")
@@ -47,7 +46,7 @@ def write_vault(spark: SparkSession, raw: dict[str, DataFrame], out: str, as_of=
     try:
         screened = {t: materialize(spark, df, work) for t, df in screened_sources(raw).items()}
         ok = {t: vault.accepted(df) for t, df in screened.items()}
-        tables = vault.build_tables(ok["tb_users"], ok["tb_logins"], ok["tb_operations"], ok["tb_orders"], as_of)
+        tables = vault.build_tables(ok, as_of)
         tables["quarantine"] = quarantine_frame(screened)
         return publish_snapshot(spark, f"{out}/vault", tables, row_counts=row_counts)
     finally:
@@ -60,45 +59,31 @@ def read_vault(spark: SparkSession, version: str) -> dict[str, DataFrame]:
     return {t: spark.read.schema(VAULT[t]).parquet(f"{version}/{t}") for t in vault.VAULT_TABLES}
 
 
-def vault_home(spark: SparkSession, folder: str, as_of=AS_OF) -> str:
-    """Where the vault built from ``folder`` at ``as_of`` lives: keyed by the raw files' state
-    and the library version, so a new release never reuses a vault built by older rules."""
-    from ledgerhouse import __version__
+def current_vault(spark: SparkSession, folder: str, as_of=AS_OF, names=vault.VAULT_TABLES) -> dict[str, DataFrame]:
+    """The named vault tables, computed from the raw tables that they are loaded from."""
+    needed = {t for name in names for t in vault.VAULT_INPUTS[name]}
+    ok = {t: vault.accepted(vault.screen(read_table(spark, folder, t), vault.RAW_RULES[t])) for t in needed}
+    return vault.build_tables(ok, as_of, names)
 
-    key = fingerprint(spark, [table_path(folder, t) for t in RAW_TABLES], str(as_of), __version__)
-    return f"{shared_dir(spark)}/ledgerhouse/vault-{key}"
 
-
-def current_vault(spark: SparkSession, folder: str, as_of=AS_OF) -> dict[str, DataFrame]:
-    """The written vault for these raw tables, building it only if no committed build exists.
-
-    Reports and loads read the stored vault (columnar, pruned to the columns they use)
-    rather than screening the raw tables again for every table they touch.
-    """
-    home = vault_home(spark, folder, as_of)
-    version = latest_snapshot(spark, f"{home}/vault")
-    if version is None:
-        version = write_vault(spark, raw_sources(spark, folder), home, as_of)
-    return read_vault(spark, version)
+#: What the reports on deposits read.
+DEPOSIT_TABLES = ("h_users", "h_logins", "l_user_login", "s_users", "s_logins", "s_operations")
 
 
 # --- queries -------------------------------------------------------------------------------
 
 def build_vault(spark: SparkSession, folder: str, as_of=AS_OF, out: str | None = None) -> DataFrame:
-    """Full refresh of the vault from the raw tables; returns each table's row count.
-
-    Without ``out`` the new version is published where reports look for the vault of
-    these inputs (``vault_home``).
-    """
-    out = out.rstrip("/") if out else vault_home(spark, folder, as_of)
+    """Full refresh of the vault from the raw tables; returns each table's row count."""
+    out = output_dir(spark, "vault", out)
     counts: dict[str, int] = {}
     write_vault(spark, raw_sources(spark, folder), out, as_of, counts)
     return counts_frame(spark, counts, vault.VAULT_TABLES)
 
 
 def validate_vault(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    """Check the written vault of these raw tables for key, null, length and orphan violations."""
-    return check_vault(current_vault(spark, folder, as_of))
+    """Load the vault from the raw tables, write it, and check it for key, null, length and orphan violations."""
+    version = write_vault(spark, raw_sources(spark, folder), output_dir(spark, "vault", None), as_of)
+    return check_vault(read_vault(spark, version))
 
 
 def check_vault(tables: dict[str, DataFrame]) -> DataFrame:
@@ -119,7 +104,7 @@ def check_vault(tables: dict[str, DataFrame]) -> DataFrame:
         too_long = F.lit(False)
         for c, n in vault.VAULT_MAX_LEN.get(name, {}).items():
             too_long = too_long | F.coalesce(F.char_length(F.col(c)) > n, F.lit(False))
-        part = tables[name].select(F.lit(name).alias("table_name"), sum(nulls[1:], nulls[0]).alias("nulls"),
+        part = tables[name].select(F.lit(name).alias("table_name"), F.greatest(*nulls, F.lit(0)).alias("nulls"),
                                    too_long.cast("int").alias("long"))
         flags = part if flags is None else flags.unionByName(part)
     rules = flags.groupBy("table_name").agg(F.sum("nulls").alias("not_null"), F.sum("long").alias("too_long"))
@@ -162,37 +147,37 @@ def vault_hash_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_user_hub(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Hub of users: one row per accepted user id with its hash key and lineage."""
-    return current_vault(spark, folder, as_of)["h_users"]
+    return current_vault(spark, folder, as_of, ["h_users"])["h_users"]
 
 
 def load_login_hub(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Hub of logins: one row per accepted login (at most 36 characters) with its hash key."""
-    return current_vault(spark, folder, as_of)["h_logins"]
+    return current_vault(spark, folder, as_of, ["h_logins"])["h_logins"]
 
 
 def load_user_login_link(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Link of users to logins, keyed by the hash of user id and login; orphans get no row."""
-    return current_vault(spark, folder, as_of)["l_user_login"]
+    return current_vault(spark, folder, as_of, ["l_user_login"])["l_user_login"]
 
 
 def load_user_satellite(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Registration date and country per user hash key."""
-    return current_vault(spark, folder, as_of)["s_users"]
+    return current_vault(spark, folder, as_of, ["s_users"])["s_users"]
 
 
 def load_login_satellite(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Account type per login hash key, whether or not the login has a known user."""
-    return current_vault(spark, folder, as_of)["s_logins"]
+    return current_vault(spark, folder, as_of, ["s_logins"])["s_logins"]
 
 
 def load_operation_satellite(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Accepted operations of known logins, many per login, told apart by type and time."""
-    return current_vault(spark, folder, as_of)["s_operations"]
+    return current_vault(spark, folder, as_of, ["s_operations"])["s_operations"]
 
 
 def load_order_satellite(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Distinct closed orders of known logins."""
-    return current_vault(spark, folder, as_of)["s_orders"]
+    return current_vault(spark, folder, as_of, ["s_orders"])["s_orders"]
 
 
 def orphan_logins(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,17 +199,17 @@ def login_funnel_gaps(spark: SparkSession, folder: str, as_of=AS_OF, days: int =
 
 def deposit_segments(spark: SparkSession, folder: str, threshold=1000) -> DataFrame:
     """Per country: depositing users, and how many have a mean deposit of at least ``threshold``."""
-    return analytics.deposit_segments(current_vault(spark, folder), threshold)
+    return analytics.deposit_segments(current_vault(spark, folder, names=DEPOSIT_TABLES), threshold)
 
 
 def user_mean_deposit(spark: SparkSession, folder: str) -> DataFrame:
     """Per depositing user: country, number of deposits and exact mean deposit."""
-    return analytics.user_deposit_means(current_vault(spark, folder))
+    return analytics.user_deposit_means(current_vault(spark, folder, names=DEPOSIT_TABLES))
 
 
 def first_three_deposits(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     """Each user's first ``n`` deposits across all of their logins, numbered from 1."""
-    return analytics.first_n_deposits(current_vault(spark, folder), n)
+    return analytics.first_n_deposits(current_vault(spark, folder, names=DEPOSIT_TABLES), n)
 
 
 def first_deposit_per_login(spark: SparkSession, folder: str) -> DataFrame:
@@ -300,14 +285,10 @@ def account_warehouse_run(spark: SparkSession, folder: str, as_of=AS_OF, out: st
     return counts_frame(spark, counts, vault.VAULT_TABLES)
 
 
-def vault_quarantine_summary(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+def vault_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per raw table and rule, how many distinct rows the vault load quarantined.
 
-    Read from the quarantine table written with the vault of these raw tables (building
-    the vault first if there is none), so the report always describes an actual load.
     Rules: null_key, conflicting_key, too_long_<column>, null_registration_date.
     """
-    current_vault(spark, folder, as_of)
-    version = latest_snapshot(spark, f"{vault_home(spark, folder, as_of)}/vault")
-    quarantine = spark.read.schema("table_name string, rule string, record string").parquet(f"{version}/quarantine")
+    quarantine = quarantine_frame(screened_sources(raw_sources(spark, folder)))
     return quarantine.groupBy("table_name", "rule").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))

@@ -13,7 +13,7 @@ from ledgerhouse.plans.common import output_dir
 from ledgerhouse.plans.ledger import run_reconciliation
 from ledgerhouse.sources.raw import read_table, stream_location
 from ledgerhouse.sources.schemas import LEDGER, ROLLUP
-from ledgerhouse.sources.tables import publish_snapshot, read_segments, read_snapshot
+from ledgerhouse.sources.tables import latest_snapshot, publish_snapshot, read_segments, read_snapshot
 
 AS_OF = "2021-02-07 00:00:00"
 LOOK_BACK = dt.timedelta(hours=2)
@@ -37,13 +37,20 @@ def ledger_and_rollup(spark: SparkSession, folder: str) -> tuple[DataFrame, Data
     return read_table(spark, folder, "tb_operations_source"), read_table(spark, folder, "tb_operations_agg")
 
 
+def last_rollup(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """The rollup that the last run left under ``out``; before the first run, the one delivered in ``folder``."""
+    if latest_snapshot(spark, f"{out}/rollup") is None:
+        return read_table(spark, folder, "tb_operations_agg")
+    return read_rollup(spark, f"{out}/rollup")
+
+
 # --- queries -------------------------------------------------------------------------------
 
 def refresh_operation_rollup(spark: SparkSession, folder: str, as_of=AS_OF, look_back=LOOK_BACK,
                              grains=ru.DEFAULT_GRAINS, out: str | None = None) -> DataFrame:
-    """One incremental run merged into the delivered rollup; the new version is published whole."""
+    """One incremental run merged into the last rollup under ``out``, or the delivered one; the new version is published whole."""
     out = output_dir(spark, "rollup", out)
-    ledger, current = ledger_and_rollup(spark, folder)
+    ledger, current = read_table(spark, folder, "tb_operations_source"), last_rollup(spark, folder, out)
     return publish_rollup(spark, ru.refresh(ledger, current, as_of, look_back, grains), out)
 
 
@@ -119,7 +126,7 @@ def reconciled_rollup(spark: SparkSession, folder: str, as_of=AS_OF, look_back=L
     out = output_dir(spark, "ledger-flow", out)
     store = run_reconciliation(spark, folder, out, as_of)
     ledger = read_segments(spark, store, LEDGER)
-    current = read_table(spark, folder, "tb_operations_agg")
+    current = last_rollup(spark, folder, out)
     return publish_rollup(spark, ru.refresh(ledger, current, as_of, look_back), out)
 
 

@@ -121,28 +121,6 @@ def read_segments(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(*[f"{base}/{n}/data" for n in names])
 
 
-def fingerprint(spark: SparkSession, paths: list[str], *extra: str) -> str:
-    """A short digest of the size and modification time of every file under ``paths``.
-
-    Lets a job reuse a table it built from the same inputs instead of rebuilding it.
-    """
-    import hashlib
-
-    h = hashlib.sha1()
-    for path in paths:
-        fs, p = _fs(spark, path)
-        it = fs.listFiles(p, True)
-        entries = []
-        while it.hasNext():
-            st = it.next()
-            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-        for e in sorted(entries):
-            h.update(e.encode())
-    for e in extra:
-        h.update(str(e).encode())
-    return h.hexdigest()[:16]
-
-
 def write_bucketed(df: DataFrame, path: str, table: str, key: str, buckets: int) -> DataFrame:
     """Write ``df`` as catalog table ``table`` at ``path``, hash-bucketed and sorted by ``key``.
 

@@ -51,6 +51,8 @@ def start_stream(spark: SparkSession, source_dir: str, rollup_path: str, checkpo
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if start_table is not None and latest_snapshot(spark, rollup_path) is None:
+        publish_snapshot(spark, rollup_path, start_table.select(*ru.ROLLUP_COLUMNS), partition_by="type")
     totals = running_totals(reader.parquet(source_dir), grains)
 
     def merge_batch(changed: DataFrame, epoch_id: int) -> None:
@@ -58,19 +60,13 @@ def start_stream(spark: SparkSession, source_dir: str, rollup_path: str, checkpo
         # The batch is read several times below; keep it so the stateful step runs once.
         changed = changed.persist()
         try:
-            if latest_snapshot(session, rollup_path) is None:
-                current = start_table if start_table is not None else session.createDataFrame([], ROLLUP)
-            else:
-                current = read_snapshot(session, rollup_path, ROLLUP)
+            current = read_snapshot(session, rollup_path, ROLLUP)
             stats = changed.agg(F.max("latest_load").alias("m"), F.count(F.lit(1)).alias("n")).collect()[0]
-            if stats["m"] is None:
+            if not stats["n"]:
                 return
             updates = changed.select(*ru.KEYS, "total_amount")
-            if stats["n"] <= broadcast_limit:
-                # The changed keys bound the batch's users: merge only their rows.
-                table = ru.upsert_for_users(current, updates, changed, stats["m"])
-            else:
-                table = ru.upsert(current, updates, stats["m"])
+            # The changed keys bound the batch's users.
+            table = ru.upsert_for_users(current, updates, changed, stats["m"], stats["n"] <= broadcast_limit)
             publish_snapshot(session, rollup_path, table.select(*ru.ROLLUP_COLUMNS), partition_by="type")
         finally:
             changed.unpersist()

@@ -36,7 +36,7 @@ def scenario(spark):
         ("deposit", T(2024, 2, 2, 0, 1), "b1", D("200")), ("deposit", T(2024, 2, 3, 9), "b2", D("400")),
         ("deposit", T(2024, 1, 10, 9), "c1", D("3000")), ("withdrawal", T(2024, 3, 2), "d1", D("50"))], OPERATIONS)
     orders = spark.createDataFrame([("a1", T(2024, 1, 9, 12)), ("b1", T(2024, 2, 1, 23, 59, 30))], ORDERS)
-    v = vault.build_tables(users, logins, ops, orders, AS_OF)
+    v = vault.build_tables({"tb_users": users, "tb_logins": logins, "tb_operations": ops, "tb_orders": orders}, AS_OF)
     return v
 
 
@@ -96,7 +96,8 @@ def test_orphan_login_gets_hub_and_satellite_but_no_link(spark):
     logins = spark.createDataFrame([("u1", "l1", "real"), ("ghost", "l2", "demo"), (None, "l3", "real"),
                                     ("u1", "l" * 37, "real")], LOGINS)
     ok = vault.accepted(vault.screen(logins, vault.RAW_RULES["tb_logins"]))
-    v = vault.build_tables(users, ok, spark.createDataFrame([], OPERATIONS), spark.createDataFrame([], ORDERS), AS_OF)
+    v = vault.build_tables({"tb_users": users, "tb_logins": ok, "tb_operations": spark.createDataFrame([], OPERATIONS),
+                            "tb_orders": spark.createDataFrame([], ORDERS)}, AS_OF)
     assert {r["login"] for r in v["h_logins"].collect()} == {"l1", "l2", "l3"}
     assert v["s_logins"].count() == 3 and v["l_user_login"].count() == 1
     orphans = {r["login"]: r["reason"] for r in vault.orphan_logins(ok, users).collect()}
