@@ -128,6 +128,11 @@ def bucket_count(rows: int, rows_per_bucket: int = 1_000_000, most: int = 100) -
     return min(max(rows // rows_per_bucket, 1), most)
 
 
+def files_per_bucket(rows: int, buckets: int, rows_per_file: int = 5_000_000) -> int:
+    """Files for each of ``buckets`` buckets, so that none has many more than ``rows_per_file`` rows."""
+    return max(1, -(-rows // (buckets * rows_per_file)))
+
+
 def drop_sample(df: DataFrame, key: str = "id", seed: int = 42, rate: float = 0.01) -> DataFrame:
     """Remove each row independently with probability ``rate`` (a key-hash draw)."""
     return df.where(_draw(F.col(key), seed, "drop") >= F.lit(rate))

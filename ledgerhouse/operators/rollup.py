@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions.literals import as_datetime, ts_lit
 from ledgerhouse.functions.periods import period_start, validate_grains
+from ledgerhouse.operators.joins import join_summary
 
 KEYS = ["user_id", "operation_date", "type"]
 ROLLUP_COLUMNS = ["user_id", "operation_date", "type", "total_amount", "update_dttm"]
@@ -71,7 +72,7 @@ def touched_history(ledger: DataFrame, as_of, look_back: dt.timedelta = DEFAULT_
     users = touched_users(ledger, as_of, look_back)
     if touched_users_bounded(ledger, as_of, look_back, broadcast_limit):
         users = F.broadcast(users)
-    return ledger.join(users, "user_id", "left_semi").select(*ledger.columns)
+    return join_summary(ledger, users, "user_id", "left_semi").select(*ledger.columns)
 
 
 def period_totals(rows: DataFrame, grains: Sequence[str] = DEFAULT_GRAINS, with_count: bool = False,
@@ -229,7 +230,7 @@ def replay_schedule(ledger: DataFrame, current: DataFrame, run_times: Sequence,
     few = in_windows.count() <= broadcast_limit
     users = F.broadcast(per_user) if few else per_user
     user_keys = F.broadcast(per_user.select("user_id")) if few else None
-    visible = ledger.join(users, "user_id").where(F.col("load_dttm") <= F.col("run"))
+    visible = join_summary(ledger, users, "user_id").where(F.col("load_dttm") <= F.col("run"))
     totals = period_totals(visible, grains, carry=["run"], extra_aggs=[F.max("run").alias("__stamp")])
     new = totals.select(*KEYS, F.col("total_amount").alias("__new_total"), "__stamp")
     # With few users, only their rollup rows are merged; the rest pass through unshuffled.

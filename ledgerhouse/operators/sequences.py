@@ -8,8 +8,8 @@ These are the rules the seed step applies before data enters the warehouse:
 * ``events_after_bound``      - orders closed after the login's first deposit (or registration).
 
 Every per-login summary is a grouped aggregate (partially aggregated before the shuffle) and
-is joined back to the rows, so a login holding a large share of all rows never lands whole
-in one task's sort buffer; adaptive execution splits a skewed join partition.
+is joined back to the rows by ``join_summary``, so adaptive execution can split a login that
+holds a large share of all rows.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerhouse.operators.joins import join_summary
+
 
 def owner_registration(logins: DataFrame, users: DataFrame) -> DataFrame:
     """Per login: the earliest non-NULL registration of the users owning it (``login, registered``)."""
@@ -37,8 +39,7 @@ def events_after(events: DataFrame, anchors: DataFrame, key: str = "login", ts:
     ``anchors`` holds one row per key. Rows without an anchor are dropped; the rows kept
     appear exactly as often as in the input.
     """
-    a = anchors.select(F.col(key).alias("__k"), F.col(anchor_ts).alias("__anchor"))
-    joined = events.join(a, events[key] == a["__k"])
+    joined = join_summary(events, anchors.select(key, F.col(anchor_ts).alias("__anchor")), key)
     return joined.where(F.col(ts) > F.col("__anchor")).select(*events.columns)
 
 
@@ -59,7 +60,7 @@ def sequences_starting_with(df: DataFrame, key: str = "login", ts: str = "operat
                .agg(F.min(F.struct(F.col(ts).alias("t"), (F.col(kind) != F.lit(first)).alias("other"))).alias("o"))
                .where(~F.col("o.other"))
                .select(key))
-    return df.join(opening, key, "left_semi").select(*df.columns)
+    return join_summary(df, opening, key, "left_semi").select(*df.columns)
 
 
 def collapse_duplicates(df: DataFrame, keys: Sequence[str] = ("login", "operation_type", "operation_date"),
@@ -98,7 +99,7 @@ def events_after_bound(orders: DataFrame, bounds: DataFrame, key: str = "login",
                        ts: str = "order_close_date") -> DataFrame:
     """Distinct ``(key, ts)`` rows of ``orders`` strictly later than the key's bound."""
     distinct_orders = orders.select(key, ts).distinct()
-    joined = distinct_orders.join(bounds.select(key, "bound"), key)
+    joined = join_summary(distinct_orders, bounds.select(key, "bound"), key)
     return joined.where(F.col(ts) > F.col("bound")).select(key, ts)
 
 

@@ -12,6 +12,7 @@ values, or a column breaks a length or not-null rule of the vault. Only accepted
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions.hashing import hash_key
 from ledgerhouse.functions.literals import ts_lit
+from ledgerhouse.operators.joins import join_summary
 
 
 @dataclass(frozen=True)
@@ -60,15 +62,14 @@ def screen(df: DataFrame, rules: RawRules) -> DataFrame:
     for c in key:
         null_key = null_key | F.col(c).isNull()
     # Rows with a NULL key part are quarantined whatever their version count; the rest are
-    # joined to their key's count on exactly the grouping keys, so the counts are not
-    # shuffled a second time.
+    # joined to their key's count.
     if set(key) == set(cols):
         # The key is the whole row: after de-duplication no key can have two versions.
         tagged = dedup.select(*cols, F.lit(1).cast("bigint").alias("__versions"))
     else:
         complete = dedup.where(~null_key)
         versions = complete.groupBy(*key).agg(F.count(F.lit(1)).alias("__versions"))
-        tagged = (complete.join(versions, key).select(*cols, "__versions")
+        tagged = (join_summary(complete, versions, key).select(*cols, "__versions")
                   .unionByName(dedup.where(null_key).select(*cols, F.lit(None).cast("bigint").alias("__versions"))))
     rule: Column = F.when(null_key, F.lit("null_key")).when(F.col("__versions") > 1, F.lit("conflicting_key"))
     for c, n in rules.max_len.items():

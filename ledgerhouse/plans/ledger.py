@@ -174,8 +174,10 @@ def replicate_ledger(spark: SparkSession, folder: str, out: str | None = None) -
     """Copy the ledger into a table bucketed and sorted by id (one bucket per million rows, 1 to 100)."""
     out = output_dir(spark, "replica", out)
     source = read_table(spark, folder, "tb_operations_source")
-    buckets = generate.bucket_count(source.count())
-    return write_bucketed(source, f"{out}/replica", f"ledger_replica_{uuid.uuid4().hex[:12]}", "id", buckets)
+    n = source.count()
+    buckets = generate.bucket_count(n)
+    return write_bucketed(source, f"{out}/replica", f"ledger_replica_{uuid.uuid4().hex[:12]}", "id", buckets,
+                          generate.files_per_bucket(n, buckets))
 
 
 def drop_ledger_sample(spark: SparkSession, folder: str, rate: float = 0.01, seed: int = 42) -> DataFrame:
@@ -206,10 +208,11 @@ def generate_ledger_pair(spark: SparkSession, folder: str, seed: int = 42, rate:
         return empty.select(F.lit("source").alias("side"), *empty.columns)
     ledger = generate.generate_ledger(spark, n, stats["lo"], stats["hi"], AS_OF, seed)
     buckets = generate.bucket_count(n)
+    files = generate.files_per_bucket(n, buckets)
     suffix = uuid.uuid4().hex[:12]
-    base = write_bucketed(ledger, f"{out}/source", f"generated_ledger_{suffix}", "id", buckets)
+    base = write_bucketed(ledger, f"{out}/source", f"generated_ledger_{suffix}", "id", buckets, files)
     copy = generate.corrupt_sample(generate.drop_sample(base, "id", seed, rate), "id", AS_OF, seed, rate)
-    write_bucketed(copy, f"{out}/target", f"generated_replica_{suffix}", "id", buckets)
+    write_bucketed(copy, f"{out}/target", f"generated_replica_{suffix}", "id", buckets, files)
     s = spark.read.schema(LEDGER).parquet(f"{out}/source").select(F.lit("source").alias("side"), "*")
     t = spark.read.schema(LEDGER).parquet(f"{out}/target").select(F.lit("target").alias("side"), "*")
     return s.unionByName(t)

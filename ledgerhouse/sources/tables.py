@@ -14,6 +14,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MARKER = "_COMMITTED"
@@ -53,7 +54,6 @@ def _write(df: DataFrame, path: str, partition_by=None, observe: bool = False) -
     obs = None
     if observe:
         from pyspark.sql import Observation
-        from pyspark.sql import functions as F
 
         obs = Observation()
         df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
@@ -121,13 +121,15 @@ def read_segments(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(*[f"{base}/{n}/data" for n in names])
 
 
-def write_bucketed(df: DataFrame, path: str, table: str, key: str, buckets: int) -> DataFrame:
+def write_bucketed(df: DataFrame, path: str, table: str, key: str, buckets: int, files: int = 1) -> DataFrame:
     """Write ``df`` as catalog table ``table`` at ``path``, hash-bucketed and sorted by ``key``.
 
     Two tables bucketed on the join key into the same number of buckets join without a
     shuffle; this is the layout a ledger copy keeps so that reconciliation pairs bucket i
-    of one copy with bucket i of the other.
+    of one copy with bucket i of the other. Rows are dealt out by bucket first, so that each
+    bucket has at most ``files`` files however many tasks ``df`` has.
     """
-    (df.write.mode("errorifexists").format("parquet").bucketBy(buckets, key).sortBy(key)
+    bucket, file = F.pmod(F.hash(key), F.lit(buckets)), F.pmod(F.xxhash64(key), F.lit(files))
+    (df.repartition(buckets * files, bucket, file).write.mode("errorifexists").format("parquet").bucketBy(buckets, key).sortBy(key)
      .option("path", path).saveAsTable(table))
     return df.sparkSession.table(table)
