@@ -7,11 +7,15 @@ from functools import lru_cache
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Pieces that a worker remembers (about 250 MB), and how many of the oldest, mostly the frequent ones, stay after that.
 REMEMBERED, STAY = 1_200_000, 500_000
 #: New pieces encoded in one go.
-TOGETHER = 2000
+TOGETHER = 50
+#: Signs that close a word and are always tokens of their own after a letter.
+CLOSING = ".,;:!?"
 
 
 def tokenizer_file(name: str) -> str:
@@ -37,20 +41,32 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.spaced = spaced
         self.mark = "\n" if spaced else "\x01"
-        (self.mark_id,) = np.frombuffer(self.encode_all([self.mark])[0], "<u4")
-        self.known: dict[str, bytes | None] = {}
-
-    def encode_all(self, texts: list[str]) -> list[bytes]:
+        self.mark_id = self.encode_all([self.mark])[0][0]
+        self.closing = {c: self.encode_all([c])[0] for c in CLOSING}
+        #: Each known piece's number; its ids are pool[ends[number]:ends[number + 1]].
+        self.known: dict[str, int] = {}
+        self.pool = np.empty(0, "<u4")
+        self.ends = np.zeros(1, np.int64)
+        #: Whether a piece can't be encoded apart from its text.
+        self.tied = np.empty(0, bool)
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """Each text encoded as a whole."""
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [np.array(x.ids, "<u4") for x in found]
+
+    def whole(self, text: str) -> bool:
+        """Whether the text holds white space that forms tokens across pieces, or the sign that parts them."""
+        return "\x00" in text or self.spaced and "\n\n" in text and (
+            "\n\n\n" in text or "\n\n " in text or text.endswith("\n\n"))
 
-    def cut(self, text: str) -> list[str]:
-        if "\x00" in text:
-            return ["  "]  # not a word, so the text is encoded whole
+    def cut(self, texts: list[str]) -> pa.Array:
+        """The pieces of each text."""
+        rows = pa.array(texts, pa.large_string())
         if self.spaced:
-            return text.replace(" ", "\x00 ").replace("\n", "\x00\n\x00").split("\x00")
-        return text.replace("\n", " ").split(" ")
+            rows = pc.replace_substring(pc.replace_substring(rows, " ", "\x00 "), "\n", "\x00\n\x00")
+            return pc.split_pattern(rows, "\x00")
+        return pc.split_pattern(pc.replace_substring(rows, "\n", " "), " ")
 
     def plain(self, piece: str) -> bool:
         """Whether the piece is one word, with at most a blank before it."""
@@ -58,32 +74,57 @@ class Encoder:
         return len(words) == 1 and piece in (words[0], " " + words[0]) and self.mark not in piece
 
     def learn(self, pieces: list[str]) -> None:
-        """Encode new pieces, plain ones together with a mark between them."""
-        plain = [p for p in pieces if self.plain(p)]
-        for piece in set(pieces).difference(plain):
-            alone = piece in ("", "\n") if self.spaced else piece != "  "
-            self.known[piece] = self.encode_all([piece])[0] if alone else None
+        """Encode new pieces: a word apart from the sign that closes it, and many words together with a mark between them."""
+        stems = {p: p[:-1] for p in pieces if p[-1:] in self.closing and p.isascii() and p[:-1].lstrip(" ").isalpha()}
+        fresh = {stems.get(p, p) for p in pieces}
+        plain = [p for p in fresh if p not in self.known and self.plain(p)]
         lots = [plain[i:i + TOGETHER] for i in range(0, len(plain), TOGETHER)]
         between = self.mark if self.spaced else f" {self.mark} "
+        found: dict[str, np.ndarray] = {}
         for lot, ids in zip(lots, self.encode_all([between.join(lot) for lot in lots])):
-            ends = np.flatnonzero(np.frombuffer(ids, "<u4") == self.mark_id) * 4
-            for piece, start, end in zip(lot, [0, *(ends + 4).tolist()], [*ends.tolist(), len(ids)]):
-                self.known[piece] = ids[start:end]
+            ends = np.flatnonzero(ids == self.mark_id).tolist()
+            found |= {p: ids[a:b] for p, a, b in zip(lot, [0, *(e + 1 for e in ends)], [*ends, len(ids)])}
+        tied = set()
+        for piece in fresh.difference(found, self.known):
+            if self.spaced and piece not in ("", "\n"):
+                tied.add(piece)
+                found[piece] = self.pool[:0]
+            else:
+                found[piece] = self.encode_all([piece])[0]
+        for piece, stem in stems.items():
+            ids = found[stem] if stem in found else self.ids(self.known[stem])
+            found[piece] = np.append(ids, self.closing[piece[-1]])
+        self.known |= zip(found, range(len(self.known), len(self.known) + len(found)))
+        self.pool = np.concatenate([self.pool, *found.values()])
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(x) for x in found.values()]))
+        self.tied = np.append(self.tied, [p in tied for p in found])
+
+    def ids(self, number: int) -> np.ndarray:
+        return self.pool[self.ends[number]:self.ends[number + 1]]
+
+    def forget(self) -> None:
+        """Keep only the oldest pieces."""
+        self.known = dict(islice(self.known.items(), STAY))
+        self.pool, self.ends, self.tied = self.pool[:self.ends[STAY]].copy(), self.ends[:STAY + 1].copy(), self.tied[:STAY].copy()
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
         if len(self.known) > REMEMBERED:
-            self.known = dict(islice(self.known.items(), STAY))
-        cut = [self.cut(text) for text in texts]
-        known = self.known
-        self.learn(list({p for pieces in cut for p in pieces if p not in known}))
-        out = []
-        for text, pieces in zip(texts, cut):
-            try:
-                out.append(b"".join(map(known.__getitem__, pieces)))
-            except TypeError:  # a piece that can't be encoded apart
-                out.append(self.encode_all([text])[0])
-        return out
+            self.forget()
+        alone = np.array([self.whole(t) for t in texts], bool)
+        cut = self.cut(["" if w else t for t, w in zip(texts, alone)])
+        coded = cut.flatten().dictionary_encode()
+        pieces = coded.dictionary.to_pylist()
+        if new := [p for p in pieces if p not in self.known]:
+            self.learn(new)
+        number = np.array([self.known[p] for p in pieces], np.int64)[coded.indices.to_numpy()]
+        begin, size = self.ends[number], self.ends[number + 1] - self.ends[number]
+        after = np.append(0, np.cumsum(size))
+        ids = self.pool[np.repeat(begin - after[:-1], size) + np.arange(after[-1])]
+        bounds = cut.offsets.to_numpy()
+        alone |= np.diff(np.append(0, np.cumsum(self.tied[number]))[bounds]) > 0
+        stops = after[bounds].tolist()
+        return [self.encode_all([t])[0].tobytes() if w else ids[a:b].tobytes() for t, w, a, b in zip(texts, alone, stops, stops[1:])]
 
 
 @lru_cache(maxsize=2)

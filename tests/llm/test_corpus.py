@@ -122,7 +122,7 @@ def test_packed_pieces_hold_all_tokens(docs, rows):
     ids = dict(zip([r[0] for r in rows], Encoder(path, True).encode_all([r[1] or "" for r in rows])))
     found = packing.pack(docs, path).orderBy("doc_id", "start").collect()
     for doc_id, own in ids.items():
-        own = np.append(np.frombuffer(own, "<u4"), 0).astype("<u2").tobytes()
+        own = np.append(own, 0).astype("<u2").tobytes()
         assert b"".join(bytes(r.ids) for r in found if r.doc_id == doc_id) == own
     places = sorted((r.sequence_id * 1024 + r.offset, r.length) for r in found)
     assert all(a + n == b for (a, n), (b, _) in zip(places, places[1:]))
@@ -175,16 +175,16 @@ def test_grammar_round_trip(docs, rows):
     assert len(symbols) < 4000 and (grammar.expand(rules, symbols) == ids).all()
     assert (grammar.decode(rules, grammar.lengths(rules), symbols, 1234, 2345) == ids[1234:2345]).all()
     path = tokenizer_file("word_bpe_49k.json")
-    whole = [x + b"\2\0\0\0" for x in Encoder(path, False).encode_all([r[1] or "" for r in rows])]
+    whole = [x.tobytes() + b"\2\0\0\0" for x in Encoder(path, False).encode_all([r[1] or "" for r in rows])]
     found = grammar.read_tokens(grammar.write_tokens(docs, path)).orderBy("start").collect()
     assert [(r.doc_id, r.ids_crc32, r.n_tokens) for r in found] == [(i, zlib.crc32(x), len(x) // 4) for i, x in enumerate(whole)]
 
 
 def test_pieces_give_the_ids_of_whole_texts():
-    texts = ["", " ", "a  b", "\n\na b\n", "x\tb", "I'm don't   x", "é ́a", "\x1c a\x1cb", "a\x00b c", "q \x01 r", "12 ?? a", "<|endoftext|> a"]
+    texts = ["", " ", "a  b", "\n\na b\n", "a\n\n", "a\n\n\nb", "a\n\n b", "one, One. one?! 1.", "x\tb", "I'm don't   x", "é ́a", "\x1c a\x1cb", "a\x00b c", "q \x01 r", "12 ?? a", "<|endoftext|> a"]
     for name, spaced in (("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)):
         encode = Encoder(tokenizer_file(name), spaced)
-        assert encode(texts) == encode.encode_all(texts)
+        assert encode(texts) == [ids.tobytes() for ids in encode.encode_all(texts)]
 
 
 def test_disguised_words_are_restored_and_scored(spark):
