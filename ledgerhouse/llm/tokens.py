@@ -42,11 +42,11 @@ class Encoder:
         self.spaced = spaced
         self.mark = "\n" if spaced else "\x01"
         self.mark_id = self.encode_all([self.mark])[0][0]
-        self.closing = {c: self.encode_all([c])[0] for c in CLOSING}
-        #: Each known piece's number; its ids are pool[ends[number]:ends[number + 1]].
+        self.closing = {c: self.encode_all([c])[0][0] for c in CLOSING}
+        #: Each known piece's number; its ids are the ``size`` ones from ``begin`` on in the pool, and one more id follows them there.
         self.known: dict[str, int] = {}
         self.pool = np.empty(0, "<u4")
-        self.ends = np.zeros(1, np.int64)
+        self.begin = self.size = np.empty(0, np.int64)
         #: Whether a piece can't be encoded apart from its text.
         self.tied = np.empty(0, bool)
 
@@ -74,38 +74,46 @@ class Encoder:
         return len(words) == 1 and piece in (words[0], " " + words[0]) and self.mark not in piece
 
     def learn(self, pieces: list[str]) -> None:
-        """Encode new pieces: a word apart from the sign that closes it, and many words together with a mark between them."""
+        """Encode new pieces: a word apart from the sign that closes it, and many words together with a mark after each."""
         stems = {p: p[:-1] for p in pieces if p[-1:] in self.closing and p.isascii() and p[:-1].lstrip(" ").isalpha()}
-        fresh = {stems.get(p, p) for p in pieces}
-        plain = [p for p in fresh if p not in self.known and self.plain(p)]
-        lots = [plain[i:i + TOGETHER] for i in range(0, len(plain), TOGETHER)]
-        between = self.mark if self.spaced else f" {self.mark} "
-        found: dict[str, np.ndarray] = {}
-        for lot, ids in zip(lots, self.encode_all([between.join(lot) for lot in lots])):
-            ends = np.flatnonzero(ids == self.mark_id).tolist()
-            found |= {p: ids[a:b] for p, a, b in zip(lot, [0, *(e + 1 for e in ends)], [*ends, len(ids)])}
-        tied = set()
-        for piece in fresh.difference(found, self.known):
-            if self.spaced and piece not in ("", "\n"):
-                tied.add(piece)
-                found[piece] = self.pool[:0]
-            else:
-                found[piece] = self.encode_all([piece])[0]
-        for piece, stem in stems.items():
-            ids = found[stem] if stem in found else self.ids(self.known[stem])
-            found[piece] = np.append(ids, self.closing[piece[-1]])
-        self.known |= zip(found, range(len(self.known), len(self.known) + len(found)))
-        self.pool = np.concatenate([self.pool, *found.values()])
-        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(x) for x in found.values()]))
-        self.tied = np.append(self.tied, [p in tied for p in found])
-
-    def ids(self, number: int) -> np.ndarray:
-        return self.pool[self.ends[number]:self.ends[number + 1]]
+        fresh = {stems.get(p, p) for p in pieces}.difference(self.known)
+        plain = [p for p in fresh if self.plain(p)]
+        after = self.mark if self.spaced else f" {self.mark} "
+        self.add(plain, self.encode_all([after.join([*plain[i:i + TOGETHER], ""]) for i in range(0, len(plain), TOGETHER)]))
+        rest = list(fresh.difference(plain))
+        tied = [self.spaced and p not in ("", "\n") for p in rest]
+        parts = [np.append(ids[:0] if t else ids, self.mark_id) for ids, t in zip(self.encode_all(rest), tied)]
+        self.add(rest, parts, np.cumsum([len(x) for x in parts]) - 1, tied)
+        if stems:
+            number = np.array([self.known[stem] for stem in stems.values()])
+            ids, bounds = self.joined(self.begin[number], self.size[number] + 1)
+            ids[bounds[1:] - 1] = [self.closing[p[-1]] for p in stems]
+            ends = np.arange(len(stems)) + bounds[1:]
+            self.add(list(stems), [np.insert(ids, bounds[1:], self.mark_id)], ends)
+
+    def add(self, pieces: list[str], ids: list, ends: np.ndarray | None = None,
+            tied: list[bool] | bool = False) -> None:
+        """Remember pieces whose ``ids`` follow each other, one mark after each; ``ends`` says where the marks are."""
+        if not pieces:
+            return
+        new = np.concatenate(ids).astype("<u4")
+        ends = np.flatnonzero(new == self.mark_id) if ends is None else ends
+        begin = np.append(0, ends[:-1] + 1)
+        self.known |= zip(pieces, range(len(self.known), len(self.known) + len(pieces)))
+        self.begin, self.size = np.append(self.begin, len(self.pool) + begin), np.append(self.size, ends - begin)
+        self.tied = np.append(self.tied, np.full(len(pieces), tied, bool))
+        self.pool = np.append(self.pool, new)
+
+    def joined(self, begin: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The stretches of the pool one after another, and their bounds."""
+        bounds = np.append(0, np.cumsum(size))
+        return self.pool[np.repeat(begin - bounds[:-1], size) + np.arange(bounds[-1])], bounds
 
     def forget(self) -> None:
         """Keep only the oldest pieces."""
         self.known = dict(islice(self.known.items(), STAY))
-        self.pool, self.ends, self.tied = self.pool[:self.ends[STAY]].copy(), self.ends[:STAY + 1].copy(), self.tied[:STAY].copy()
+        self.pool = self.pool[:self.begin[STAY]].copy()
+        self.begin, self.size, self.tied = self.begin[:STAY].copy(), self.size[:STAY].copy(), self.tied[:STAY].copy()
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
@@ -118,9 +126,7 @@ class Encoder:
         if new := [p for p in pieces if p not in self.known]:
             self.learn(new)
         number = np.array([self.known[p] for p in pieces], np.int64)[coded.indices.to_numpy()]
-        begin, size = self.ends[number], self.ends[number + 1] - self.ends[number]
-        after = np.append(0, np.cumsum(size))
-        ids = self.pool[np.repeat(begin - after[:-1], size) + np.arange(after[-1])]
+        ids, after = self.joined(self.begin[number], self.size[number])
         bounds = cut.offsets.to_numpy()
         alone |= np.diff(np.append(0, np.cumsum(self.tied[number]))[bounds]) > 0
         stops = after[bounds].tolist()
