@@ -93,6 +93,21 @@ def test_repeated_passages_leave_one(docs):
     assert left[9] == words(50, 6) and left[8] == table()[8][1] and left[0] is None
 
 
+def test_passages_within_longer_and_across_short_lines_leave_one(spark):
+    shared = words(53, 20).split()
+    wrapped = "\n".join(" ".join(shared[i:i + 12]) for i in range(0, 53, 12))
+    texts = [f"{words(20, 21)} {' '.join(shared)} {words(17, 22)}", f"{words(30, 23)} {' '.join(shared)} {words(8, 24)}",
+             f"{words(9, 25)}\n{wrapped}\n{words(9, 26)}", "same old " * 300, words(200, 27)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = passages.repeated_passages(docs).collect()
+    assert sum(r.doc_id == 3 for r in rows) < 7
+    found = {(r.doc_id, r.group_doc_id, r.removed): texts[r.doc_id][r.start:r.start + r.length] for r in rows}
+    assert {k: v.split() for k, v in found.items() if k[1] == 0} == {(0, 0, False): shared, (1, 0, True): shared, (2, 0, True): shared}
+    left = {r.doc_id: r.text for r in passages.cut_repeats(docs).collect()}
+    assert left[0] == texts[0] and left[1] == f"{words(30, 23)} {words(8, 24)}" and left[2] == f"{words(9, 25)}\n{words(9, 26)}"
+    assert len(left[3].split()) >= 40 and left[4] == texts[4]
+
+
 @pytest.mark.parametrize("block", [1, 400_000])
 def test_repeated_strings_match_brute_force(docs, rows, monkeypatch, block):
     monkeypatch.setattr(suffixes, "BLOCK", block)
