@@ -108,6 +108,18 @@ def test_passages_within_longer_and_across_short_lines_leave_one(spark):
     assert len(left[3].split()) >= 40 and left[4] == texts[4]
 
 
+def test_alike_passages_in_short_lines_leave_one(spark):
+    text = words(70, 30).split()
+    edited = [*text[:35], "other", *text[36:]]
+    wrapped = ["\n".join(" ".join(t[i:i + 10]) for i in range(0, 70, 10)) for t in (text, edited)]
+    docs = spark.createDataFrame([(0, wrapped[0]), (1, f"{wrapped[1]}\n{words(50, 31)}"), (2, "a b\n\nc")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in passages.cut_repeats(docs).collect()} == {0: wrapped[0], 1: words(50, 31), 2: "a b\n\nc"}
+    lines = [words(random.Random(i).randint(0, 15), i) for i in range(60)] + [words(45, 32), "", "one two"]
+    found = list(passages.joined_lines("\n".join(lines)))
+    assert all(len("\n".join(lines)[a:b].split()) >= 40 for _, a, b in found) and all(a[2] < b[1] for a, b in zip(found, found[1:]))
+    assert sum(len("\n".join(lines)[a:b].split()) for _, a, b in found) == len(" ".join(lines[:61]).split())
+
+
 @pytest.mark.parametrize("block", [1, 400_000])
 def test_repeated_strings_match_brute_force(docs, rows, monkeypatch, block):
     monkeypatch.setattr(suffixes, "BLOCK", block)
