@@ -225,6 +225,23 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert [found[i].predicted for i in range(1000, 1004)] == [1, 1, 0, 0]
 
 
+@pytest.fixture(scope="module")
+def language():
+    """Letter pairs and words of a few made-up sentences."""
+    text = " ".join(["you are such a horrid one and a fool", "what a horrid day it is", "you and a fool are here", "it is a day such as this"] * 5)
+    pairs = np.full((256, 256), 0.5)
+    for a, b in zip(f" {text}", f"{text} "):
+        pairs[ord(a), ord(b)] += 1
+    return toxicity.Language(-np.log(pairs / pairs.sum(1, keepdims=True)), toxicity.word_costs([text]))
+
+
+@pytest.mark.parametrize("text, words", [
+    ("a h o r r i d", {"horrid"}), ("such a h 0 r r 1 d", {"such", "horrid"}), ("y o u f o o l", {"you", "fool"}), ("h o r r i d", {"horrid"}), ("4 5 5 1 0", set())])
+def test_spaced_out_letters_are_divided_into_words(language, text, words):
+    found = {w for token in toxicity.tokens(text) for w in toxicity.readings(token, language)}
+    assert {w for w in found if len(w) > 1} == words
+
+
 @pytest.mark.parametrize("operator", [
     fingerprints.fingerprint_documents, sharding.shard_documents, passages.repeated_passages, passages.cut_repeats,
     suffixes.remove_repeats, outliers.quality_verdicts, outliers.keep_good, simhash.near_duplicates, mixing.mixing_report,
