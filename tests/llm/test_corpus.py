@@ -242,6 +242,11 @@ def test_spaced_out_letters_are_divided_into_words(language, text, words):
     assert {w for w in found if len(w) > 1} == words
 
 
+def test_long_and_letterless_words_are_restored(language):
+    assert "horrid" in toxicity.readings("h" + "o" * 45 + "rrid", language)
+    assert toxicity.readings("@$", language) == {"as"} and toxicity.readings("455", language) == set()
+
+
 @pytest.mark.parametrize("operator", [
     fingerprints.fingerprint_documents, sharding.shard_documents, passages.repeated_passages, passages.cut_repeats,
     suffixes.remove_repeats, outliers.quality_verdicts, outliers.keep_good, simhash.near_duplicates, mixing.mixing_report,
