@@ -1,10 +1,10 @@
 """Document fingerprints that add up: a homomorphic multiset hash over paragraphs.
 
-Each paragraph is hashed to a wide vector of +1 and -1; a document's fingerprint is the sum
-of its paragraphs' vectors, each lane modulo 2**16. The order of paragraphs does not matter,
-and a paragraph is inserted or deleted by adding or subtracting its vector. Documents that
-share paragraphs have similar sums, so the cosine of two fingerprints estimates how much of
-their paragraphs they share.
+Each paragraph, and each run of three words in it, is hashed to a wide vector of +1 and -1; a
+document's fingerprint is the sum of these vectors, each lane modulo 2**16. The order of
+paragraphs does not matter, and a paragraph is inserted or deleted by adding or subtracting its
+vectors. Documents that share text have similar sums, so the cosine of two fingerprints estimates
+how much of their text they share, also where no paragraph is left whole.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,9 @@ from ledgerhouse.llm.common import partitions, read_documents
 
 LANES = 256
 SLICE = 500
+#: Words in a run, and runs that are expanded to vectors at once.
+RUN, AT_ONCE = 3, 4096
+FACTORS = np.random.default_rng(5).integers(0, 2 ** 63, RUN + LANES // 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def paragraphs(text: str) -> list[str]:
@@ -28,13 +32,37 @@ def paragraphs(text: str) -> list[str]:
     return [p for p in text.split("\n") if p and not p.isspace()]
 
 
+def word_runs(lines: list[str]) -> np.ndarray:
+    """The sum of the vectors of all runs of ``RUN`` words that stand within one of ``lines``."""
+    words = [line.encode("utf-8", "replace").split() for line in lines]
+    sizes = np.array([len(w) for w in words])
+    total = np.zeros(LANES, np.int64)
+    if sizes.sum() < RUN:
+        return total
+    own = np.frombuffer(b"".join([xxhash.xxh64_digest(w) for line in words for w in line]), np.uint64)
+    line = np.repeat(np.arange(len(sizes)), sizes)
+    n = len(own) - RUN + 1
+    mixed = np.zeros(n, np.uint64)
+    for i in range(RUN):
+        mixed = (mixed ^ (mixed >> np.uint64(31))) * FACTORS[i] + own[i:i + n]
+    mixed = mixed[line[:n] == line[RUN - 1:]]
+    for at in range(0, len(mixed), AT_ONCE):
+        wide = mixed[at:at + AT_ONCE, None] * FACTORS[RUN:]
+        wide = (wide ^ (wide >> np.uint64(32))) * FACTORS[0]
+        bits = np.unpackbits((wide ^ (wide >> np.uint64(29))).view(np.uint8), axis=1)
+        total += 2 * bits.sum(0, dtype=np.uint16).astype(np.int64) - len(bits)
+    return total
+
+
 def sums(texts: list[str]) -> np.ndarray:
     """One fingerprint (``LANES`` 16-bit lanes) per text. An empty text has all lanes zero."""
-    out = np.zeros((len(texts), LANES), np.int16)
+    out, parts = np.zeros((2, len(texts), LANES), np.int16)
     digests, owners = [], []
     for i, text in enumerate(texts):
-        own = [hashlib.blake2b(p.encode("utf-8", "replace"), digest_size=LANES // 8).digest() for p in paragraphs(text)]
+        lines = paragraphs(text)
+        own = [hashlib.blake2b(p.encode("utf-8", "replace"), digest_size=LANES // 8).digest() for p in lines]
         if own:
+            parts[i] = word_runs(lines).astype(np.int16)
             owners.append((i, len(digests)))
             digests += own
     if digests:
@@ -42,7 +70,7 @@ def sums(texts: list[str]) -> np.ndarray:
         vectors = bits.astype(np.int16) * 2 - 1
         rows, starts = zip(*owners)
         out[list(rows)] = np.add.reduceat(vectors, starts, axis=0, dtype=np.int16)
-    return out
+    return out + parts
 
 
 def insert(fingerprint: np.ndarray, text: str) -> np.ndarray:

@@ -58,6 +58,14 @@ def test_fingerprints_ignore_order_and_follow_edits():
     assert (both == turned).all() and (fingerprints.insert(one, "c d") == both).all() and (fingerprints.delete(both, "c d") == one).all()
 
 
+def test_fingerprints_see_what_is_left_of_a_paragraph():
+    text, other = words(80, 40), words(80, 41)
+    half = " ".join(text.split()[:40] + other.split()[:40])
+    own, edited, following = fingerprints.sums([text, half, other])
+    near = fingerprints.likeness(np.array([own, own]), np.array([edited, following]))
+    assert 0.3 < near[0] < 0.7 and near[1] < 0.25
+
+
 def test_best_fit_takes_the_tightest_shard():
     def one_by_one(sizes, shards, capacity):
         room = [capacity] * shards
