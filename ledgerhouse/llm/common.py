@@ -13,6 +13,8 @@ from ledgerhouse.session import run_dir
 
 #: A word: a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Keys that more than one row in this many has are joined without a shuffle.
+FREQUENT = 1000
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,6 +53,19 @@ def running_total(df: DataFrame, value: str, name: str, by: list[str], cell: lis
             .drop("_cell_start", "_within"))
 
 
+def join_frequent(rows: DataFrame, table: DataFrame, on: list[str], count: str) -> DataFrame:
+    """Left join of ``rows`` with ``table``, which names each key once and in ``count`` how many rows have it.
+
+    Keys of more than one row in ``FREQUENT`` are fewer than that many: they are sent to every task, so
+    that no task has to take all rows of such a key. The other keys are shuffled. ``rows`` is read twice.
+    """
+    total = table.agg(F.sum(count)).first()[0] or 0
+    often = F.col(count) * FREQUENT > total
+    marked = rows.join(F.broadcast(table.filter(often).withColumn("_often", F.lit(True))), on, "left")
+    rest = marked.filter("_often is null").select(*rows.columns).join(table.filter(~often), on, "left")
+    return marked.filter("_often").drop("_often").unionByName(rest)
+
+
 def whole_groups(batches: Iterable[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
     """Regroup batches sorted by ``key`` so that no group is cut; a frame may hold many groups."""
     held: list[pd.DataFrame] = []

@@ -15,14 +15,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.llm.common import saved
+from ledgerhouse.llm.common import join_frequent, saved
 
 #: Vectors are rounded down to multiples of one 256th.
 SCALE = 256
 #: Larger entries can't be summed exactly and count as not finite.
 LARGEST = 2.0 ** 40
-#: Vectors of more than one row in this many are sent to every task, so at most this many are.
-HOT = 1000
 
 
 def whole_vectors(rows: DataFrame) -> DataFrame:
@@ -63,9 +61,9 @@ def whiten(rows: DataFrame, components: int = 4, by_count: bool = False) -> Data
     vectors = whole_vectors(rows)
     distinct = saved(vectors.groupBy("x").agg(F.first("key").alias("key"), F.count("*").alias("copies")), "whitening")
     distinct = distinct.withColumn("weight", F.col("copies") if by_count else F.lit(1).cast("long"))
-    lengths = distinct.groupBy(F.size("x").alias("d")).agg(F.sum("weight").alias("n"), F.sum("copies").alias("rows"))
+    lengths = distinct.groupBy(F.size("x").alias("d")).agg(F.sum("weight").alias("n"))
     most = lengths.orderBy(F.desc("n"), "d").first()
-    d, n, total = (most.d, most.n, most.rows) if most else (0, 0, 0)
+    d, n = (most.d, most.n) if most else (0, 0)
     distinct = distinct.filter(F.size("x") == d)
 
     # Entries are whole numbers, so that sums below 2**53 are exact in any order.
@@ -105,10 +103,7 @@ def whiten(rows: DataFrame, components: int = 4, by_count: bool = False) -> Data
     error = max((abs(checks[k + at] - checks[i] * checks[j] - (i == j)) for at, (i, j) in enumerate(pairs)), default=None)
 
     keyed = vectors.filter(F.size("x") == d).select("vec_id", "key.*")
-    hot = F.col("copies") * HOT > total
-    often = keyed.join(F.broadcast(whitened.filter(hot)), ["a", "b"], "left")
-    found = often.filter("copies is not null").unionByName(
-        often.filter("copies is null").select("vec_id", "a", "b").join(whitened.filter(~hot), ["a", "b"]))
+    found = join_frequent(keyed, whitened, ["a", "b"], "copies")
     return found.select("vec_id", F.lit(n).cast("long").alias("n"), "deviation", "whitened",
                         F.array(*map(F.lit, explained)).cast("array<double>").alias("explained"),
                         F.lit(error).cast("double").alias("identity_error"))

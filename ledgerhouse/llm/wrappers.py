@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.llm.common import saved
+from ledgerhouse.llm.common import join_frequent, saved
 
 #: Distinct pages of a host that must share a text in one slot, besides being more than half of them.
 LEAST = 3
@@ -285,14 +285,12 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
 
 
 def host_templates(parsed: DataFrame) -> DataFrame:
-    """For every host and layout the template's texts, as ``drop``: slot and a hash of the text, or null for all texts of a slot.
+    """For every host and layout with open slots its pages ``n`` and the template's texts ``drop``: slot and a hash of the text, or null for all.
 
     Copies of a page count once. Slots that have no partner in the host's most common layout are judged among the pages of
     their own layout.
     """
-    known = parsed.filter("host is not null")
-    layouts = saved(known.groupBy("host", "layout").agg(F.count("*").alias("n"), F.max(F.exists("blocks", lambda b: b["open"])).alias("open"))
-                    .filter("open"), "layouts")
+    layouts = saved(parsed.groupBy("host", "layout").agg(F.count("*").alias("n")), "layouts")
     models = layouts.groupBy("host").agg(F.max_by("layout", F.struct("n", "layout")).alias("model"))
 
     def partners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -305,8 +303,8 @@ def host_templates(parsed: DataFrame) -> DataFrame:
         partners, "host string, layout string, slot int, partner int")
     texts = F.transform(F.filter("blocks", lambda b: b["open"]), lambda b: F.struct(
         b["slot"].alias("slot"), F.xxhash64(b["text"]).alias("text"), b["linked"].alias("linked"), F.length(b["text"]).alias("size")))
-    pages = known.select("host", "layout", texts.alias("texts"), F.xxhash64(F.transform("blocks", lambda b: b["text"])).alias("page"))
-    pages = pages.filter(F.size("texts") > 0).dropDuplicates(["host", "layout", "page"])
+    pages = parsed.select("host", "layout", texts.alias("texts"), F.xxhash64(F.transform("blocks", lambda b: b["text"])).alias("page"))
+    pages = pages.dropDuplicates(["host", "layout", "page"])
     rows = pages.select("host", "layout", "page", F.inline("texts")).groupBy("host", "layout", "slot", "text").agg(
         F.count_distinct("page").alias("pages"), F.sum("linked").alias("linked"), F.sum("size").alias("size"))
     own = F.xxhash64("layout", "slot")
@@ -315,8 +313,9 @@ def host_templates(parsed: DataFrame) -> DataFrame:
     shared = rows.groupBy("host", "place", "text").agg(F.sum("pages").alias("pages")).join(every, "host").filter(
         (F.col("pages") >= LEAST) & (2 * F.col("pages") > F.col("all_pages"))).select("host", "place", "text", F.lit(True).alias("shared"))
     menus = rows.groupBy("host", "place").agg((2 * F.sum("linked") > F.sum("size")).alias("menu")).filter("menu")
-    return (rows.join(shared, ["host", "place", "text"], "left").join(menus, ["host", "place"], "left").filter("shared or menu")
+    drop = (rows.join(shared, ["host", "place", "text"], "left").join(menus, ["host", "place"], "left").filter("shared or menu")
             .groupBy("host", "layout").agg(F.collect_set(F.struct("slot", F.when(F.col("menu").isNull(), F.col("text")).alias("text"))).alias("drop")))
+    return saved(layouts.join(drop, ["host", "layout"], "left"), "templates")
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -327,11 +326,14 @@ def main_texts(pages: DataFrame) -> DataFrame:
     markup alone. Repeated rows and null ids stay; an empty table gives none.
     """
     parsed = saved(parsed_pages(pages), "parsed-pages")
-    joined = parsed.join(host_templates(parsed), ["host", "layout"], "left")
+    undecided = F.col("host").isNotNull() & F.exists("blocks", lambda b: b["open"])
+    joined = join_frequent(parsed.filter(undecided), host_templates(parsed.filter(undecided)), ["host", "layout"], "n")
     dropped = lambda b: F.coalesce(F.exists("drop", lambda d: (d["slot"] == b["slot"]) & (
         d["text"].isNull() | (d["text"] == F.xxhash64(b["text"])))), F.lit(False))
     content = F.filter("blocks", lambda b: ~(b["open"] & dropped(b)))
-    return joined.select("row.*", F.array_join(F.transform(content, lambda b: b["text"]), "\n").alias("text"))
+    settled = parsed.filter(~F.coalesce(undecided, F.lit(False))).select("row", "blocks")
+    return settled.unionByName(joined.select("row", content.alias("blocks"))).select(
+        "row.*", F.array_join(F.transform("blocks", lambda b: b["text"]), "\n").alias("text"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
