@@ -26,9 +26,33 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _new_version_name() -> str:
-    # Sortable by time; the random suffix separates writers that start in the same millisecond.
-    return f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+def new_version(spark: SparkSession, path: str) -> str:
+    """Path of a new version folder under ``path``, which sorts after all committed ones.
+
+    Names start with the time, or follow the newest version if the clock lags behind it; the random
+    suffix separates writers that start in the same millisecond.
+    """
+    names = _committed_children(spark, path)
+    number = max(int(time.time() * 1000), int(names[-1][1:].split("-")[0]) + 1 if names else 0)
+    return f"{path.rstrip('/')}/v{number:015d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file."""
+    fs, p = _fs(spark, path)
+    data = fs.open(p)
+    try:
+        return bytes(data.readAllBytes()).decode()
+    finally:
+        data.close()
 
 
 def _committed_children(spark: SparkSession, path: str) -> list[str]:
@@ -44,7 +68,8 @@ def _committed_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(names)
 
 
-def _commit(spark: SparkSession, version_path: str) -> None:
+def commit(spark: SparkSession, version_path: str) -> None:
+    """Make a written version visible to readers."""
     fs, p = _fs(spark, version_path + "/" + MARKER)
     fs.create(p, True).close()
 
@@ -79,14 +104,14 @@ def publish_snapshot(spark: SparkSession, path: str, tables: dict[str, DataFrame
         tables = {"data": tables}
         partition_by = {"data": partition_by} if partition_by else {}
     partition_by = partition_by or {}
-    version = f"{path.rstrip('/')}/{_new_version_name()}"
+    version = new_version(spark, path)
     for name, df in tables.items():
         n = _write(df, f"{version}/{name}", partition_by.get(name), observe=row_counts is not None)
         if row_counts is not None:
             row_counts[name] = n
     if before_commit is not None:
         before_commit()
-    _commit(spark, version)
+    commit(spark, version)
     return version
 
 
@@ -106,9 +131,9 @@ def read_snapshot(spark: SparkSession, path: str, schema: T.StructType, table: s
 
 def append_segment(spark: SparkSession, path: str, df: DataFrame, partition_by=None) -> str:
     """Add ``df`` as a new committed segment of an append-only table."""
-    segment = f"{path.rstrip('/')}/{_new_version_name()}"
+    segment = new_version(spark, path)
     _write(df, f"{segment}/data", partition_by)
-    _commit(spark, segment)
+    commit(spark, segment)
     return segment
 
 
