@@ -229,21 +229,16 @@ def replay_schedule(ledger: DataFrame, current: DataFrame, run_times: Sequence,
     in_windows = ledger.where(F.col("user_id").isNotNull() & (t >= ts_lit(times[0] - look_back)) & (t <= ts_lit(times[-1])))
     few = in_windows.count() <= broadcast_limit
     users = F.broadcast(per_user) if few else per_user
-    user_keys = F.broadcast(per_user.select("user_id")) if few else None
     visible = join_summary(ledger, users, "user_id").where(F.col("load_dttm") <= F.col("run"))
     totals = period_totals(visible, grains, carry=["run"], extra_aggs=[F.max("run").alias("__stamp")])
     new = totals.select(*KEYS, F.col("total_amount").alias("__new_total"), "__stamp")
-    # With few users, only their rollup rows are merged; the rest pass through unshuffled.
-    theirs = current.join(user_keys, "user_id", "left_semi") if few else current
-    j = distinct_keys(theirs).join(new, KEYS, "full")
+    # Only the touched users' rollup rows are merged; the rest pass through as they are.
+    j = distinct_keys(current.join(users, "user_id", "left_semi")).join(new, KEYS, "full")
     is_new = F.col("__stamp").isNotNull()
     merged = j.select(*KEYS,
                       F.when(is_new, F.col("__new_total")).otherwise(F.col("total_amount")).alias("total_amount"),
                       F.when(is_new, F.col("__stamp")).otherwise(F.col("update_dttm")).alias("update_dttm"))
-    if not few:
-        return merged
-    others = current.join(user_keys, "user_id", "left_anti").select(*ROLLUP_COLUMNS)
-    return merged.unionByName(others)
+    return merged.unionByName(current.join(users, "user_id", "left_anti").select(*ROLLUP_COLUMNS))
 
 
 def balance_history(ledger: DataFrame) -> DataFrame:

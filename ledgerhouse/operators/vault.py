@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,6 +86,25 @@ def accepted(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("__rule").isNull()).drop("__rule")
 
 
+def sound(df: DataFrame, rules: RawRules) -> DataFrame:
+    """The rows that ``accepted`` keeps of ``screen``, from one aggregate by key.
+
+    For jobs that don't need the rejected rows: a key has one version if its least and greatest row are
+    equal. All columns take part, so every use of a table has the same plan and Spark runs it once.
+    """
+    key, rest = list(rules.key), [c for c in df.columns if c not in rules.key]
+    rows = df.where(reduce(and_, (F.col(c).isNotNull() for c in key)))
+    if rest:
+        row = F.struct(*rest)
+        rows = rows.groupBy(*key).agg(F.min(row).alias("__row"), F.max(row).alias("__last"))
+        rows = rows.where(F.col("__row").eqNullSafe(F.col("__last"))).select(*key, "__row.*").select(*df.columns)
+    else:
+        rows = rows.dropDuplicates()
+    for c, n in rules.max_len.items():
+        rows = rows.where(F.coalesce(F.char_length(c) <= n, F.lit(True)))
+    return rows.dropna(subset=list(rules.not_null)) if rules.not_null else rows
+
+
 def rejected(screened: DataFrame, table: str) -> DataFrame:
     """Quarantine rows: the table, the rule, and the row as JSON text."""
     cols = [c for c in screened.columns if c != "__rule"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.operators import analytics, quality, sequences, vault
 from ledgerhouse.plans.common import counts_frame, materialize, output_dir, remove_own_folder, work_dir
-from ledgerhouse.sources.raw import read_table
+from ledgerhouse.sources.raw import read_table, read_tables
 from ledgerhouse.sources.schemas import OPERATIONS, ORDERS, VAULT
 from ledgerhouse.sources.tables import latest_snapshot, publish_snapshot, read_snapshot
 
@@ -62,7 +62,7 @@ def read_vault(spark: SparkSession, version: str) -> dict[str, DataFrame]:
 def current_vault(spark: SparkSession, folder: str, as_of=AS_OF, names=vault.VAULT_TABLES) -> dict[str, DataFrame]:
     """The named vault tables, computed from the raw tables that they are loaded from."""
     needed = {t for name in names for t in vault.VAULT_INPUTS[name]}
-    ok = {t: vault.accepted(vault.screen(read_table(spark, folder, t), vault.RAW_RULES[t])) for t in needed}
+    ok = {t: vault.sound(read_table(spark, folder, t), vault.RAW_RULES[t]) for t in needed}
     return vault.build_tables(ok, as_of, names)
 
 
@@ -182,9 +182,8 @@ def load_order_satellite(spark: SparkSession, folder: str, as_of=AS_OF) -> DataF
 
 def orphan_logins(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted logins with no link row because their user is NULL or not an accepted user."""
-    ok = {t: vault.accepted(df) for t, df in screened_sources(raw_sources(spark, folder)).items()
-          if t in ("tb_users", "tb_logins")}
-    return vault.orphan_logins(ok["tb_logins"], ok["tb_users"])
+    users, logins = (vault.sound(read_table(spark, folder, t), vault.RAW_RULES[t]) for t in ("tb_users", "tb_logins"))
+    return vault.orphan_logins(logins, users)
 
 
 def funnel_times(spark: SparkSession, folder: str, as_of=AS_OF, days: int = 90) -> DataFrame:
@@ -227,8 +226,7 @@ def first_order_per_login(spark: SparkSession, folder: str) -> DataFrame:
 
 def events_after_registration(spark: SparkSession, folder: str) -> DataFrame:
     """Raw operations strictly later than their owner's registration, repeats kept."""
-    raw = raw_sources(spark, folder)
-    return sequences.operations_after_registration(raw["tb_operations"], raw["tb_logins"], raw["tb_users"])
+    return sequences.operations_after_registration(*read_tables(spark, folder, "tb_operations", "tb_logins", "tb_users"))
 
 
 def sequences_opening_with_deposit(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,25 +11,46 @@ from ledgerhouse.operators import rollup as ru
 from ledgerhouse.operators.quality import null_and_length_counts
 from ledgerhouse.plans.common import output_dir
 from ledgerhouse.plans.ledger import run_reconciliation
+from ledgerhouse.sources.keyed import KeyedTable, buckets_for
 from ledgerhouse.sources.raw import read_table, stream_location
 from ledgerhouse.sources.schemas import LEDGER, ROLLUP
-from ledgerhouse.sources.tables import latest_snapshot, publish_snapshot, read_segments, read_snapshot
+from ledgerhouse.sources.tables import read_segments
 
 AS_OF = "2021-02-07 00:00:00"
 LOOK_BACK = dt.timedelta(hours=2)
 ALL_GRAINS = ("DAY", "WEEK", "MONTH", "QUARTER", "YEAR")
 
 
-def publish_rollup(spark: SparkSession, table: DataFrame, out: str) -> DataFrame:
-    """Publish ``table`` as the new rollup version, partitioned by grain, and read it back."""
-    path = f"{out}/rollup"
-    publish_snapshot(spark, path, table.select(*ru.ROLLUP_COLUMNS), partition_by="type")
-    return read_rollup(spark, path)
+def rollup_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The rollup at ``path``: in buckets by user, each divided by grain."""
+    return KeyedTable(spark, path, ROLLUP, "user_id", ("type",))
+
+
+def publish_rollup(spark: SparkSession, rows: DataFrame, out: str, about: int = 0) -> DataFrame:
+    """Make ``rows`` (``about`` so many) the whole rollup under ``out`` and read it back."""
+    table = rollup_table(spark, f"{out}/rollup")
+    table.replace(rows, buckets_for(about))
+    return table.read()
 
 
 def read_rollup(spark: SparkSession, path: str) -> DataFrame:
     """The newest committed rollup version at ``path``."""
-    return read_snapshot(spark, path, ROLLUP).select(*ru.ROLLUP_COLUMNS)
+    return rollup_table(spark, path).read()
+
+
+def refresh_under(spark: SparkSession, ledger: DataFrame, out: str, as_of, look_back: dt.timedelta, grains=ru.DEFAULT_GRAINS,
+                  start: DataFrame | None = None) -> DataFrame:
+    """One incremental run on the rollup under ``out``; returns the table after it.
+
+    Only the buckets of touched users are written again. Where ``out`` has no rollup yet, the run begins
+    with ``start`` (or none) and writes all of it.
+    """
+    table = rollup_table(spark, f"{out}/rollup")
+    if not table.exists():
+        start = spark.createDataFrame([], ROLLUP) if start is None else start
+        return publish_rollup(spark, ru.refresh(ledger, start, as_of, look_back, grains), out, start.count())
+    table.update(ru.touched_users(ledger, as_of, look_back), lambda current: ru.refresh(ledger, current, as_of, look_back, grains))
+    return table.read()
 
 
 def ledger_and_rollup(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -37,21 +58,13 @@ def ledger_and_rollup(spark: SparkSession, folder: str) -> tuple[DataFrame, Data
     return read_table(spark, folder, "tb_operations_source"), read_table(spark, folder, "tb_operations_agg")
 
 
-def last_rollup(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """The rollup that the last run left under ``out``; before the first run, the one delivered in ``folder``."""
-    if latest_snapshot(spark, f"{out}/rollup") is None:
-        return read_table(spark, folder, "tb_operations_agg")
-    return read_rollup(spark, f"{out}/rollup")
-
-
 # --- queries -------------------------------------------------------------------------------
 
 def refresh_operation_rollup(spark: SparkSession, folder: str, as_of=AS_OF, look_back=LOOK_BACK,
                              grains=ru.DEFAULT_GRAINS, out: str | None = None) -> DataFrame:
-    """One incremental run merged into the last rollup under ``out``, or the delivered one; the new version is published whole."""
-    out = output_dir(spark, "rollup", out)
-    ledger, current = read_table(spark, folder, "tb_operations_source"), last_rollup(spark, folder, out)
-    return publish_rollup(spark, ru.refresh(ledger, current, as_of, look_back, grains), out)
+    """One incremental run merged into the last rollup under ``out``, or the delivered one."""
+    return refresh_under(spark, read_table(spark, folder, "tb_operations_source"), output_dir(spark, "rollup", out), as_of, look_back,
+                         grains, read_table(spark, folder, "tb_operations_agg"))
 
 
 def rebuild_operation_rollup(spark: SparkSession, folder: str, as_of=AS_OF, grains=ru.DEFAULT_GRAINS,
@@ -59,7 +72,8 @@ def rebuild_operation_rollup(spark: SparkSession, folder: str, as_of=AS_OF, grai
     """Full recomputation from the whole ledger, replacing the rollup."""
     out = output_dir(spark, "rollup-rebuild", out)
     ledger = read_table(spark, folder, "tb_operations_source")
-    return publish_rollup(spark, ru.rebuild(ledger, as_of, grains), out)
+    # A ledger row adds one rollup row for each grain at most.
+    return publish_rollup(spark, ru.rebuild(ledger, as_of, grains), out, len(grains) * ledger.count())
 
 
 def touched_history(spark: SparkSession, folder: str, as_of=AS_OF, look_back=LOOK_BACK) -> DataFrame:
@@ -90,7 +104,7 @@ def scheduled_rollup_runs(spark: SparkSession, folder: str, end=AS_OF, hours: in
     out = output_dir(spark, "rollup-schedule", out)
     ledger, current = ledger_and_rollup(spark, folder)
     table = ru.replay_schedule(ledger, current, hourly_runs(end, hours), look_back)
-    return publish_rollup(spark, table, out)
+    return publish_rollup(spark, table, out, current.count())
 
 
 def rollup_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,9 +139,7 @@ def reconciled_rollup(spark: SparkSession, folder: str, as_of=AS_OF, look_back=L
     """Reconcile and publish to the store, then refresh the rollup from the store."""
     out = output_dir(spark, "ledger-flow", out)
     store = run_reconciliation(spark, folder, out, as_of)
-    ledger = read_segments(spark, store, LEDGER)
-    current = last_rollup(spark, folder, out)
-    return publish_rollup(spark, ru.refresh(ledger, current, as_of, look_back), out)
+    return refresh_under(spark, read_segments(spark, store, LEDGER), out, as_of, look_back, start=read_table(spark, folder, "tb_operations_agg"))
 
 
 def stream_operation_rollup(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -4,8 +4,8 @@ The stream is a stateful aggregation: for every (user, period, grain) it keeps t
 total of all rows that have arrived, in Spark's state store (RocksDB, on executors, with
 its changes checkpointed to shared storage). There is no watermark, so a late row is never
 dropped: it updates its old period's total. Each micro-batch emits only the keys whose
-totals changed (update mode); ``foreachBatch`` merges those into the current rollup and
-publishes the whole table as a new version.
+totals changed (update mode); ``foreachBatch`` merges those into the current rollup, whose new
+version writes only the buckets of these users again.
 
 Work per batch grows with the batch, not with the ledger: rows already aggregated are
 never read again. Progress and state live in the checkpoint, so a restarted query resumes
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerhouse.operators import rollup as ru
+from ledgerhouse.sources.keyed import KeyedTable, buckets_for
 from ledgerhouse.sources.schemas import LEDGER, ROLLUP
-from ledgerhouse.sources.tables import latest_snapshot, publish_snapshot, read_snapshot
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -51,23 +51,24 @@ def start_stream(spark: SparkSession, source_dir: str, rollup_path: str, checkpo
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if start_table is not None and latest_snapshot(spark, rollup_path) is None:
-        publish_snapshot(spark, rollup_path, start_table.select(*ru.ROLLUP_COLUMNS), partition_by="type")
+    table = KeyedTable(spark, rollup_path, ROLLUP, "user_id", ("type",))
+    if not table.exists():
+        start = start_table if start_table is not None else spark.createDataFrame([], ROLLUP)
+        table.replace(start, buckets_for(start.count()))
     totals = running_totals(reader.parquet(source_dir), grains)
 
     def merge_batch(changed: DataFrame, epoch_id: int) -> None:
-        session = changed.sparkSession
         # The batch is read several times below; keep it so the stateful step runs once.
         changed = changed.persist()
         try:
-            current = read_snapshot(session, rollup_path, ROLLUP)
             stats = changed.agg(F.max("latest_load").alias("m"), F.count(F.lit(1)).alias("n")).collect()[0]
             if not stats["n"]:
                 return
             updates = changed.select(*ru.KEYS, "total_amount")
             # The changed keys bound the batch's users.
-            table = ru.upsert_for_users(current, updates, changed, stats["m"], stats["n"] <= broadcast_limit)
-            publish_snapshot(session, rollup_path, table.select(*ru.ROLLUP_COLUMNS), partition_by="type")
+            few = stats["n"] <= broadcast_limit
+            KeyedTable(changed.sparkSession, rollup_path, ROLLUP, "user_id", ("type",)).update(
+                changed, lambda current: ru.upsert_for_users(current, updates, changed, stats["m"], few))
         finally:
             changed.unpersist()
 
