@@ -66,6 +66,11 @@ def reconcile(source: DataFrame, target: DataFrame, as_of, compared: Sequence[st
     return match_by_key(source, target, key).select(*_reconciled_columns(compared, as_of, null_safe, key))
 
 
+def reconcile_pairs(pairs: DataFrame, as_of, compared: Sequence[str] = COMPARED, key: str = "id") -> DataFrame:
+    """``reconcile`` for copies that are paired already: each row holds both sides as the structs ``s`` and ``t``."""
+    return pairs.select(*_reconciled_columns(compared, as_of, False, key))
+
+
 def amount_gaps(source: DataFrame, target: DataFrame, key: str = "id") -> DataFrame:
     """``id, source_amount, target_amount, tolerance`` for ids in both copies."""
     return match_by_key(source, target, key).select(
@@ -184,9 +189,29 @@ def breaks_by_day(source: DataFrame, target: DataFrame, compared: Sequence[str]
         F.count_if(differs).cast("bigint").alias("differing"))
 
 
-def repeated_keys(df: DataFrame, key: str = "id") -> DataFrame:
-    """Keys held by more than one row (partially aggregated before the shuffle)."""
-    return df.groupBy(key).count().where(F.col("count") > 1).select(key)
+#: Bands of the amount gap, in percent: the upper bound of each, which it doesn't reach.
+GAP_BANDS = {"under_0.1": "0.1", "under_0.4": "0.4", "under_1": "1"}
+
+
+def gap_bands(source: DataFrame, target: DataFrame, key: str = "id") -> DataFrame:
+    """``band, ids, no_other_diff``: matched ids per band of their amount gap, all bands included.
+
+    ``no_other_diff`` counts those that only the amount can hold back. An id with one NULL amount is in one_null,
+    one whose gap can't be stated (both NULL, or the larger is 0) in undefined.
+    """
+    a, b = F.col("s.amount"), F.col("t.amount")
+    gap = F.abs(relative_difference(a, b))
+    band = F.when(a.isNull() != b.isNull(), "one_null").when(a == b, "equal").when(gap.isNull(), "undefined")
+    for name, limit in GAP_BANDS.items():
+        band = band.when(gap < F.lit(limit).cast("decimal(20,4)"), name)
+    others = [c for c in COMPARED if c != "amount"]
+    rows = match_by_key(source, target, key).select(band.otherwise("at_least_1").alias("band"),
+                                                    diff_is_empty(field_diff(COMPARED, "s", "t"), others).alias("alone"))
+    names = ["one_null", "equal", "undefined", *GAP_BANDS, "at_least_1"]
+    one = rows.agg(*(F.count_if(F.col("band") == n).alias(f"ids {n}") for n in names),
+                   *(F.count_if((F.col("band") == n) & F.col("alone")).alias(f"alone {n}") for n in names))
+    return one.select(F.inline(F.array(*(F.struct(F.lit(n).alias("band"), F.col(f"`ids {n}`").alias("ids"),
+                                                  F.col(f"`alone {n}`").alias("no_other_diff")) for n in names))))
 
 
 OUTCOMES = ("appended", "already_published", "held_field_diff", "held_amount_gap", "source_only", "target_only")

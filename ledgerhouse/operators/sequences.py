@@ -14,9 +14,10 @@ holds a large share of all rows.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.operators.joins import join_summary
@@ -106,3 +107,35 @@ def events_after_bound(orders: DataFrame, bounds: DataFrame, key: str = "login",
 def orders_after_deposit(orders: DataFrame, operations: DataFrame, logins: DataFrame, users: DataFrame) -> DataFrame:
     """Distinct orders closed after the login's first deposit, or its owners' registration."""
     return events_after_bound(orders, order_bounds(operations, logins, users))
+
+
+def after_recent_deposits(ledger: DataFrame, window: dt.timedelta) -> DataFrame:
+    """Withdrawals whose user deposited within ``window`` before, with those deposits' count, exact total and latest time.
+
+    A deposit exactly ``window`` earlier counts, one at the withdrawal's own time doesn't. Each withdrawal asks twice
+    how much its user had deposited so far, now and at the window's start; the difference is what came in between.
+    Users are divided by spans of time at least as long as the window, with deposits also seen in the next
+    span, so that a very busy user isn't one task's work.
+    """
+    days = max(1, -(-window // dt.timedelta(days=1)))
+    span = F.floor(F.datediff(F.to_date("operation_date"), F.lit(dt.date(1970, 1, 1))) / days)
+    rows = ledger.where(F.col("user_id").isNotNull()).withColumn("span", span)
+    own = F.struct("id", "operation_date", "amount")
+    moments = F.array(F.struct(F.col("operation_date").alias("at"), F.lit(1).alias("sign")),
+                      F.struct((F.col("operation_date") - F.lit(window)).alias("at"), F.lit(-1).alias("sign")))
+    asked = rows.where("operation_type = 'withdrawal'").select("user_id", "span", own.alias("row"), F.inline(moments))
+    deposits = rows.where("operation_type = 'deposit'").select(
+        "user_id", F.explode(F.array(F.col("span"), F.col("span") + 1)).alias("span"), F.col("operation_date").alias("at"),
+        F.lit(0).alias("sign"), F.col("operation_date").alias("deposited"), F.col("amount").alias("money"))
+    # At one moment questions come first: they have a sign, deposits have none.
+    so_far = Window.partitionBy("user_id", "span").orderBy("at", F.desc(F.abs("sign"))).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = asked.unionByName(deposits, allowMissingColumns=True).select(
+        "user_id", "span", "row", "sign", F.count("deposited").over(so_far).alias("n"), F.count("money").over(so_far).alias("n_money"),
+        F.coalesce(F.sum("money").over(so_far), F.lit(0)).alias("total"), F.max("deposited").over(so_far).alias("latest"))
+    sign = F.col("sign")
+    found = counted.where("sign <> 0").groupBy("user_id", "span", "row").agg(
+        F.sum(sign * F.col("n")).alias("deposit_count"), F.sum(sign * F.col("n_money")).alias("n_money"),
+        F.sum(F.when(sign > 0, F.col("total")).otherwise(-F.col("total"))).alias("total"), F.max("latest").alias("last_deposit_date"))
+    return found.where("deposit_count > 0").select(
+        "row.id", "user_id", "row.operation_date", "row.amount", "deposit_count",
+        F.when(F.col("n_money") > 0, F.col("total")).cast("decimal(30,8)").alias("deposit_total"), "last_deposit_date")

@@ -100,6 +100,9 @@ def sound(df: DataFrame, rules: RawRules) -> DataFrame:
         rows = rows.where(F.col("__row").eqNullSafe(F.col("__last"))).select(*key, "__row.*").select(*df.columns)
     else:
         rows = rows.dropDuplicates()
+    # Spark doesn't know that text keys aren't null any more; it would add a test to some uses of the table, whose plans
+    # then differ.
+    rows = rows.withColumns({c: F.coalesce(c, F.lit("")) for c, kind in df.dtypes if c in key and kind == "string"})
     for c, n in rules.max_len.items():
         rows = rows.where(F.coalesce(F.char_length(c) <= n, F.lit(True)))
     return rows.dropna(subset=list(rules.not_null)) if rules.not_null else rows

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from ledgerhouse.functions.literals import as_datetime, ts_lit
 from ledgerhouse.operators import reconcile as rec
 from ledgerhouse.operators import rollup as ru
+from ledgerhouse.operators import sequences
 from ledgerhouse.plans.common import output_dir
 from ledgerhouse.plans.ledger import AS_OF, TOLERANCE, ledger_pair, require_unique_ids, write_stage
 from ledgerhouse.plans.rollup import LOOK_BACK, hourly_runs, read_rollup, refresh_under
 from ledgerhouse.sources.keyed import GrowingStore, buckets_for
-from ledgerhouse.sources.raw import read_table
+from ledgerhouse.sources.raw import read_table, stream_location
 from ledgerhouse.sources.schemas import LEDGER
 from ledgerhouse.sources.tables import append_segment, read_segments
+from ledgerhouse.streaming.reconcile_stream import outcomes, reconcile_arriving
 
 #: What a published row takes from the ledger; a change in any of these makes it outdated.
 PUBLISHED = ("operation_type", "operation_date", "user_id", "amount")
@@ -79,3 +81,21 @@ def correct_operational_store(spark: SparkSession, folder: str, as_of=AS_OF, tol
     store.append(delivered)
     store.correct(candidates(rec.reconcile(*ledger_pair(spark, folder), as_of), as_of, tolerance), PUBLISHED)
     return store.read()
+
+
+def stream_reconciliation(spark: SparkSession, folder: str, wait=dt.timedelta(hours=24), tolerance=TOLERANCE, out: str | None = None) -> DataFrame:
+    """Reconcile both ledger copies as streams until caught up: every id's outcome, and whether its other copy is overdue."""
+    out = output_dir(spark, "reconcile-stream", out)
+    copies = (stream_location(spark, folder, t) for t in ("tb_operations_source", "tb_operations_target"))
+    reconcile_arriving(spark, *copies, out, tolerance)
+    return outcomes(spark, out, wait)
+
+
+def reconciliation_gap_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids per band of amount gap between the copies, to choose the publishing tolerance from data."""
+    return rec.gap_bands(*ledger_pair(spark, folder))
+
+
+def withdrawals_soon_after_deposits(spark: SparkSession, folder: str, window=dt.timedelta(hours=24)) -> DataFrame:
+    """Withdrawals made within ``window`` of a deposit by the same user, with the money that came in."""
+    return sequences.after_recent_deposits(read_table(spark, folder, "tb_operations_source"), window)

@@ -145,6 +145,10 @@ class GrowingStore:
         """Add the rows whose id isn't stored yet."""
         self._add(rows.join(self.rows().select(self.key), self.key, "left_anti").withColumn("revision", F.lit(0)))
 
+    def record(self, rows: DataFrame, revision: int) -> None:
+        """Add ``rows`` (one for each id) as the newest of their ids; adding them again changes nothing."""
+        self._add(rows.withColumn("revision", F.lit(revision).cast("int")))
+
     def correct(self, rows: DataFrame, compared: Sequence[str]) -> None:
         """Replace stored rows that differ from ``rows`` (one for each id) in a ``compared`` column; two nulls are equal.
 

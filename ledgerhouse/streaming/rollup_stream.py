@@ -19,13 +19,27 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerhouse.operators import rollup as ru
 from ledgerhouse.sources.keyed import KeyedTable, buckets_for
 from ledgerhouse.sources.schemas import LEDGER, ROLLUP
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+
+def start_with_store(spark: SparkSession, writer: DataStreamWriter, state_store: str | None = ROCKSDB) -> StreamingQuery:
+    """Start a query with this state store; the session's own setting stays as it was."""
+    before = spark.conf.get(PROVIDER, None)
+    if state_store:
+        spark.conf.set(PROVIDER, state_store)
+    try:
+        # The query keeps a copy of the settings from when it starts.
+        return writer.start()
+    finally:
+        if state_store:
+            spark.conf.set(PROVIDER, before) if before else spark.conf.unset(PROVIDER)
 
 
 def running_totals(rows: DataFrame, grains: Sequence[str] = ru.DEFAULT_GRAINS) -> DataFrame:
@@ -44,8 +58,6 @@ def start_stream(spark: SparkSession, source_dir: str, rollup_path: str, checkpo
     store provider is fixed in the checkpoint by the first run; RocksDB keeps state on disk,
     so the number of keys is not bounded by executor memory.
     """
-    if state_store:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", state_store)
     reader = spark.readStream.schema(LEDGER)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -75,7 +87,7 @@ def start_stream(spark: SparkSession, source_dir: str, rollup_path: str, checkpo
     writer = (totals.writeStream.outputMode("update").foreachBatch(merge_batch)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_with_store(spark, writer, state_store)
 
 
 def run_until_caught_up(spark: SparkSession, source_dir: str, rollup_path: str, checkpoint: str,
