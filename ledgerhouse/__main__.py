@@ -19,10 +19,10 @@ from decimal import Decimal
 
 from pyspark.sql import SparkSession
 
-from ledgerhouse.plans import account, flow, generate, ledger, rollup
+from ledgerhouse.plans import account, delivery, flow, generate, ledger, reports, rollup
 from ledgerhouse.session import RECOMMENDED_CONF
 
-MODULES = (account, ledger, rollup, flow, generate)
+MODULES = (account, delivery, reports, ledger, rollup, flow, generate)
 
 
 def hours(text: str) -> dt.timedelta:

@@ -14,6 +14,8 @@ import hashlib
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,54 +110,54 @@ def child_folders(spark: SparkSession, path: str) -> list[str]:
 
 
 class GrowingStore:
-    """Rows by id at ``path``: appended once, corrected by later rows, never rewritten.
+    """Rows by key at ``path``: appended once, corrected by later rows, never rewritten.
 
-    ``revision`` counts the corrections of an id. The number of buckets is fixed when the store is made and kept in the
-    folder's name, so that a later session finds it. An append that was cut off can simply be repeated: ids that
+    ``revision`` counts the corrections of a key. The number of buckets is fixed when the store is made and kept in the
+    folder's name, so that a later session finds it. An append that was cut off can simply be repeated: keys that
     are there already are left out.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str = "id", buckets: int = LEAST_BUCKETS):
-        self.spark, self.schema, self.key = spark, schema, key
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str] = ("id",), buckets: int = LEAST_BUCKETS):
+        self.spark, self.schema, self.key = spark, schema, list(key)
         made = [f for f in child_folders(spark, path) if f.startswith("buckets-")]
-        buckets = int(made[0].split("-")[1]) if made else buckets
-        location = f"{path.rstrip('/')}/buckets-{buckets}"
+        self.buckets = int(made[0].split("-")[1]) if made else buckets
+        location = f"{path.rstrip('/')}/buckets-{self.buckets}"
         self.table = f"store_{hashlib.md5(location.encode()).hexdigest()[:16]}"
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
         quoted = location.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} ({columns}, revision int) USING parquet CLUSTERED BY ({key}) "
-                  f"INTO {buckets} BUCKETS LOCATION '{quoted}'")
-        self.buckets = buckets
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} ({columns}, revision int) USING parquet CLUSTERED BY ({', '.join(self.key)}) "
+                  f"INTO {self.buckets} BUCKETS LOCATION '{quoted}'")
 
     def rows(self) -> DataFrame:
         """Every stored row, corrected ones too."""
         return self.spark.table(self.table)
 
+    def _newest(self) -> DataFrame:
+        """Per key its newest row, as ``__row``, and revision; rows are compared where they lie."""
+        others = [f for f in self.schema.fieldNames() if f not in self.key]
+        return self.rows().groupBy(*self.key).agg(F.max_by(F.struct(*others), "revision").alias("__row"), F.max("revision").alias("revision"))
+
     def read(self) -> DataFrame:
-        """The newest row of each id; the rows are compared where they lie."""
-        others = [f for f in self.schema.fieldNames() if f != self.key]
-        newest = self.rows().groupBy(self.key).agg(F.max_by(F.struct(*others), "revision").alias("row"))
-        return newest.select(self.key, "row.*").select(*self.schema.fieldNames())
+        """The newest row of each key."""
+        return self._newest().select(*self.key, "__row.*").select(*self.schema.fieldNames())
 
     def _add(self, rows: DataFrame) -> None:
         # Dealt out as the table is, so that each append adds one file to a bucket.
-        rows.select(*self.schema.fieldNames(), "revision").repartition(self.buckets, self.key).write.insertInto(self.table)
+        rows.select(*self.schema.fieldNames(), "revision").repartition(self.buckets, *self.key).write.insertInto(self.table)
 
     def append(self, rows: DataFrame) -> None:
-        """Add the rows whose id isn't stored yet."""
-        self._add(rows.join(self.rows().select(self.key), self.key, "left_anti").withColumn("revision", F.lit(0)))
+        """Add the rows whose key isn't stored yet."""
+        self._add(rows.join(self.rows().select(*self.key), self.key, "left_anti").withColumn("revision", F.lit(0)))
 
     def record(self, rows: DataFrame, revision: int) -> None:
-        """Add ``rows`` (one for each id) as the newest of their ids; adding them again changes nothing."""
+        """Add ``rows`` (one for each key) as the newest of their keys; adding them again changes nothing."""
         self._add(rows.withColumn("revision", F.lit(revision).cast("int")))
 
-    def correct(self, rows: DataFrame, compared: Sequence[str]) -> None:
-        """Replace stored rows that differ from ``rows`` (one for each id) in a ``compared`` column; two nulls are equal.
+    def correct(self, rows: DataFrame, compared: Sequence[str], keep: Sequence[str] = ()) -> None:
+        """Replace stored rows that differ from ``rows`` (one for each key) in a ``compared`` column; two nulls are equal.
 
-        Ids that aren't stored stay out.
+        The columns in ``keep`` stay as stored. Keys that aren't stored stay out.
         """
-        last = self.rows().groupBy(self.key).agg(F.max_by(F.struct(*compared), "revision").alias("__old"), F.max("revision").alias("revision"))
-        same = F.lit(True)
-        for c in compared:
-            same = same & F.col(c).eqNullSafe(F.col(f"__old.{c}"))
-        self._add(rows.join(last, self.key).where(~same).withColumn("revision", F.col("revision") + 1))
+        both = rows.join(self._newest(), self.key)
+        same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"__row.{c}")) for c in compared))
+        self._add(both.where(~same).withColumns({c: F.col(f"__row.{c}") for c in keep} | {"revision": F.col("revision") + 1}))
