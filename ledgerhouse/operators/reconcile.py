@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.amounts import relative_difference
@@ -66,9 +66,9 @@ def reconcile(source: DataFrame, target: DataFrame, as_of, compared: Sequence[st
     return match_by_key(source, target, key).select(*_reconciled_columns(compared, as_of, null_safe, key))
 
 
-def reconcile_pairs(pairs: DataFrame, as_of, compared: Sequence[str] = COMPARED, key: str = "id") -> DataFrame:
-    """``reconcile`` for copies that are paired already: each row holds both sides as the structs ``s`` and ``t``."""
-    return pairs.select(*_reconciled_columns(compared, as_of, False, key))
+def comparison(compared: Sequence[str] = COMPARED) -> list[Column]:
+    """``tolerance`` and ``diff`` of rows that hold both sides as ``s`` and ``t``."""
+    return [relative_difference(F.col("s.amount"), F.col("t.amount")).alias("tolerance"), field_diff(compared, "s", "t").cast(DIFF).alias("diff")]
 
 
 def amount_gaps(source: DataFrame, target: DataFrame, key: str = "id") -> DataFrame:
@@ -123,9 +123,8 @@ def presence(source: DataFrame, target: DataFrame, key: str = "id") -> DataFrame
         key, F.col("status").alias("side"), "operation_type", "operation_date", "user_id", "amount")
 
 
-def publishable(result: DataFrame, tolerance=0.4, mode: str = "strict",
-                compared: Sequence[str] = COMPARED) -> DataFrame:
-    """Result rows that may be published.
+def may_publish(tolerance=0.4, mode: str = "strict", compared: Sequence[str] = COMPARED) -> Column:
+    """Whether a result row may be published.
 
     ``strict``: every diff field NULL and ``tolerance`` below the limit (so a near match
     never passes, since any amount difference is in the diff). ``tolerant``: the amount
@@ -133,14 +132,18 @@ def publishable(result: DataFrame, tolerance=0.4, mode: str = "strict",
     """
     limit = F.lit(str(tolerance)).cast("decimal(20,4)")
     if mode == "strict":
-        cond = diff_is_empty(F.col("diff"), compared) & F.col("tolerance").isNotNull() & (F.col("tolerance") < limit)
-    elif mode == "tolerant":
+        return diff_is_empty(F.col("diff"), compared) & F.col("tolerance").isNotNull() & (F.col("tolerance") < limit)
+    if mode == "tolerant":
         others = [c for c in compared if c != "amount"]
-        cond = (diff_is_empty(F.col("diff"), others) & F.col("tolerance").isNotNull()
+        return (diff_is_empty(F.col("diff"), others) & F.col("tolerance").isNotNull()
                 & (F.abs(F.col("tolerance")) < limit))
-    else:
-        raise ValueError(f"mode must be 'strict' or 'tolerant', not {mode!r}")
-    return result.where(cond)
+    raise ValueError(f"mode must be 'strict' or 'tolerant', not {mode!r}")
+
+
+def publishable(result: DataFrame, tolerance=0.4, mode: str = "strict",
+                compared: Sequence[str] = COMPARED) -> DataFrame:
+    """The result rows that ``may_publish`` lets through."""
+    return result.where(may_publish(tolerance, mode, compared))
 
 
 def new_for_store(result: DataFrame, store: DataFrame, as_of, tolerance=0.4, mode: str = "strict",

@@ -127,6 +127,8 @@ class GrowingStore:
         quoted = location.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} ({columns}, revision int) USING parquet CLUSTERED BY ({', '.join(self.key)}) "
                   f"INTO {self.buckets} BUCKETS LOCATION '{quoted}'")
+        # Another session may have added files since this one last read the table.
+        spark.catalog.refreshTable(self.table)
 
     def rows(self) -> DataFrame:
         """Every stored row, corrected ones too."""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerhouse.operators import reconcile as rec
+from ledgerhouse.plans.common import materialize, remove_own_folder, work_dir
 from ledgerhouse.sources.keyed import GrowingStore
 from ledgerhouse.sources.schemas import LEDGER
 from ledgerhouse.streaming.rollup_stream import start_with_store
@@ -33,11 +34,9 @@ def paired(source: DataFrame, target: DataFrame) -> DataFrame:
 
 def judged(pairs: DataFrame, tolerance) -> DataFrame:
     """``pairs`` with the status of each id: published, held, source_only or target_only."""
-    result = rec.reconcile_pairs(pairs, "1970-01-01 00:00:00").select("id", "tolerance", "diff")
-    agree = rec.publishable(result, tolerance).select("id", F.lit(True).alias("agree"))
-    both = F.col("s").isNotNull() & F.col("t").isNotNull()
-    status = (F.when(both & F.col("agree"), "published").when(both, "held").when(F.col("t").isNull(), "source_only").otherwise("target_only"))
-    return pairs.join(agree, "id", "left").withColumn("status", status)
+    one_sided = F.when(F.col("t").isNull(), "source_only").when(F.col("s").isNull(), "target_only")
+    status = one_sided.when(rec.may_publish(tolerance), "published").otherwise("held")
+    return pairs.select("id", "s", "t", *rec.comparison()).withColumn("status", status)
 
 
 def stores(spark: SparkSession, out: str) -> tuple[GrowingStore, GrowingStore]:
@@ -59,16 +58,16 @@ def reconcile_arriving(spark: SparkSession, source: tuple[str, str | None], targ
         return reader.parquet(place[0])
 
     def record(changed: DataFrame, batch: int) -> None:
-        changed = changed.persist()
+        session, work = changed.sparkSession, work_dir(out)
+        published, seen = stores(session, out)
         try:
-            published, seen = stores(changed.sparkSession, out)
-            now = judged(changed, tolerance).persist()
+            # Written first, so that the state is read and updated once.
+            now = materialize(session, judged(changed, tolerance), work)
             loaded = F.greatest("s.load_dttm", "t.load_dttm").alias("load_dttm")
             published.append(now.where("status = 'published'").select("s.id", "s.operation_type", "s.operation_date", "s.user_id", "s.amount", loaded))
             seen.record(now.select("id", "status", F.col("s.load_dttm").alias("source_load"), F.col("t.load_dttm").alias("target_load")), batch)
-            now.unpersist()
         finally:
-            changed.unpersist()
+            remove_own_folder(session, work)
 
     pairs = paired(arriving(source), arriving(target))
     writer = pairs.writeStream.outputMode("update").foreachBatch(record).option("checkpointLocation", f"{out}/checkpoint")
