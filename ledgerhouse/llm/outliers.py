@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from ledgerhouse.llm.common import WORD, read_documents, saved
 
 CORE = 0.75
-STEPS = 4
+#: Estimates have settled once no group's spread (the logarithm of its volume) falls by more than this.
+SETTLED = 0.001
 #: Rows that a language and source need for an estimate of their own; others take their language's, or that of all.
 LEAST = 50
 #: The covariance of the nearest ``CORE`` of normal rows in 4 dimensions, times this, is that of all.
@@ -141,15 +142,20 @@ def levels() -> Column:
 def fit(stats: DataFrame) -> DataFrame:
     """Minimum covariance determinant estimates for every group of at least ``LEAST`` sound rows, and for all rows."""
     rows = stats.filter(~F.col("base_failed")).select(F.explode(levels()).alias("g"), *STATS)
-    large = rows.groupBy("g").count().filter((F.col("count") >= LEAST) | (F.col("g") == "all")).select("g")
+    # What is known of each group is written before it meets the rows: Spark then knows its size and sends it to every
+    # task as long as it is small, or can split a large group's rows, so that no task has to take all of them.
+    large = saved(rows.groupBy("g").count().filter((F.col("count") >= LEAST) | (F.col("g") == "all")).select("g"), "outlier-groups")
     rows = rows.join(large, "g", "left_semi")
-    model = saved(first_guess(rows), "outlier-model")
-    for _ in range(STEPS):
+    model, before = saved(first_guess(rows), "outlier-model"), None
+    while True:
         far = rows.join(model, "g").withColumn("far", distance())
-        core = far.groupBy("g").agg(F.percentile_approx("far", CORE, 1000).alias("most"))
+        core = saved(far.groupBy("g").agg(F.percentile_approx("far", CORE, 1000).alias("most")), "outlier-core")
         near = far.join(core, "g").filter(F.col("far") <= F.col("most"))
-        model = saved(estimate(near.select("g", *STATS)), "outlier-model")
-    return model
+        model = saved(estimate(near.select("g", *STATS)).withColumn("spread", reduce(add, (F.log(f"c{i}{i}") for i in range(len(STATS))))), "outlier-model")
+        # Each estimate is as narrow as the last one or narrower, so this ends.
+        if before is not None and not model.join(before, "g").filter(F.col("spread") < F.col("last") - SETTLED).take(1):
+            return model.drop("spread")
+        before, model = model.select("g", F.col("spread").alias("last")), model.drop("spread")
 
 
 def judge(stats: DataFrame, model: DataFrame) -> DataFrame:
