@@ -24,26 +24,31 @@ END = 2
 BLOCK = 2_000_000
 #: Symbols have 16 bits: ids below FIRST, rules from there on.
 FIRST, SYMBOLS = 50_000, 65_536
-PASSES = 4
-LEAST = 16
+#: Fewest occurrences of a pair that is replaced, and the most pairs that one pass replaces.
+LEAST, TOGETHER = 16, 5500
 SLICE = 500
 
 
-def compress(ids: np.ndarray, passes: int = PASSES, least: int = LEAST) -> tuple[np.ndarray, np.ndarray]:
-    """Rules (pairs of symbols; rule i makes symbol FIRST + i) and the symbols that are left of ``ids``."""
+def compress(ids: np.ndarray, least: int = LEAST, together: int = TOGETHER) -> tuple[np.ndarray, np.ndarray]:
+    """Rules (pairs of symbols; rule i makes symbol FIRST + i) and the symbols that are left of ``ids``.
+
+    Passes go on until no pair occurs ``least`` times or all symbols are in use.
+    """
+    if len(ids) and ids.max() >= FIRST:
+        raise ValueError(f"token id {ids.max()} is beyond the {FIRST} that a block can hold")
     x = ids.astype(np.uint32)
     rules: list[np.ndarray] = []
     top = FIRST
-    for turn in range(passes):
-        if len(x) < 2 or top == SYMBOLS:
-            break
+    while len(x) > 1 and top < SYMBOLS:
         pairs = (x[:-1] << np.uint32(16)) | x[1:]
         ordered = np.sort(pairs)
         ends = np.append(np.flatnonzero(ordered[1:] != ordered[:-1]), len(ordered) - 1)
         counts = np.diff(ends, prepend=-1)
         often = np.flatnonzero(counts >= least)
-        room = (SYMBOLS - top) // (passes - turn)
-        often = often[np.argsort(-counts[often], kind="stable")[:room]]
+        room = min(together, SYMBOLS - top)
+        # Equally frequent pairs are mixed: where they overlap, as in copied texts, a third of them can be replaced at once.
+        mixed = ordered[ends[often]] * np.uint32(2654435769)
+        often = often[np.lexsort((mixed, -counts[often]))[:room]]
         if not len(often):
             break
         frequent = ordered[ends[often]]
@@ -56,8 +61,10 @@ def compress(ids: np.ndarray, passes: int = PASSES, least: int = LEAST) -> tuple
         rank = np.concatenate([[len(frequent)], rank, [len(frequent)]])
         here = rank[1:-1]
         at = np.flatnonzero((here < len(frequent)) & (here < rank[:-2]) & (here <= rank[2:]))
-        x[at] = top + here[at]
+        used = np.bincount(here[at], minlength=len(frequent)) > 0
+        x[at] = top + (np.cumsum(used) - 1)[here[at]]
         x = np.delete(x, at + 1)
+        frequent = frequent[used]
         rules.append(np.stack([frequent >> np.uint32(16), frequent & np.uint32(0xFFFF)], 1))
         top += len(frequent)
     return (np.concatenate(rules) if rules else np.empty((0, 2))).astype("<u2"), x.astype("<u2")

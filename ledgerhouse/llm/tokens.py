@@ -122,10 +122,12 @@ class Encoder:
         alone = np.array([self.whole(t) for t in texts], bool)
         cut = self.cut(["" if w else t for t, w in zip(texts, alone)])
         coded = cut.flatten().dictionary_encode()
-        pieces = coded.dictionary.to_pylist()
-        if new := [p for p in pieces if p not in self.known]:
+        pieces = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self.known.get, pieces))
+        if new := [p for p, number in zip(pieces, found) if number is None]:
             self.learn(new)
-        number = np.array([self.known[p] for p in pieces], np.int64)[coded.indices.to_numpy()]
+            found = [self.known[p] if number is None else number for p, number in zip(pieces, found)]
+        number = np.array(found, np.int64)[coded.indices.to_numpy()]
         ids, after = self.joined(self.begin[number], self.size[number])
         bounds = cut.offsets.to_numpy()
         alone |= np.diff(np.append(0, np.cumsum(self.tied[number]))[bounds]) > 0
