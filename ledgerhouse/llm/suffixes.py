@@ -65,39 +65,56 @@ def runs(data: np.ndarray) -> tuple[np.ndarray, ...]:
 
 def order(data: np.ndarray, following: np.ndarray) -> np.ndarray:
     """Positions sorted by the ``LENGTH`` symbols or more that they begin; ``following`` is each position's next."""
-    rank, ahead, size = data.astype(np.int64), following, 1
+    rank, ahead, size = data.astype(np.uint64), following, 1
+    while size < 8:  # eight bytes fit one number
+        rank, ahead, size = rank << U(8 * size) | rank[ahead], ahead[ahead], size * 2
     while True:
-        both = rank * (int(rank.max()) + 1) + rank[ahead]
-        at = np.argsort(both, kind="stable")
-        if size * 2 >= LENGTH:
+        at = np.argsort(rank)
+        if size >= LENGTH:
             return at
+        ranked = rank[at]
         rank = np.empty_like(rank)
-        rank[at] = np.cumsum(np.append(0, both[at][1:] != both[at][:-1]))
-        ahead, size = ahead[ahead], size * 2
-
-
-def merged_classes(data: np.ndarray, previous: np.ndarray, following: np.ndarray, shard: np.ndarray) -> np.ndarray:
-    """For each position a number that equal beginnings of ``LENGTH`` bytes share.
-
-    ``previous`` and ``following`` link the positions of each snippet in a circle. Each shard's
-    positions are sorted apart; only the order in which shards take turns is refined.
+        rank[at] = np.cumsum(np.append(False, ranked[1:] != ranked[:-1]), dtype=np.uint64)
+        bits = U(int(rank.max()).bit_length())
+        second = rank[ahead]
+        if bits > 21:
+            rank, ahead, size = rank << bits | second, ahead[ahead], size * 2
+        else:  # so do three ranks
+            twice = ahead[ahead]
+            rank, ahead, size = (rank << bits | second) << bits | rank[twice], ahead[twice], size * 3
+
+
+def merged_classes(data: np.ndarray, begin: np.ndarray, sizes: np.ndarray, shard: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every position that begins ``LENGTH`` bytes of its snippet, and a number that equal such strings share.
+
+    ``begin`` and ``sizes`` tell where the snippets lie in ``data``, ``shard`` each position's shard. Each shard's
+    positions are sorted apart; only the order in which shards take turns is refined. Of each string one
+    position takes part at a time: the one from which on its bytes have been read.
     """
+    following = np.arange(1, len(data) + 1)
+    following[begin + sizes - 1] = begin
     sorted_at = [own[order(data[own], np.searchsorted(own, following[own]))]
                  for own in (np.flatnonzero(shard == s) for s in range(int(shard.max()) + 1))]
     places = np.concatenate(sorted_at)
-    before = previous[places]
-    symbols = data[previous[before]].astype(np.uint16) << np.uint16(8) | data[before]
-    turn = np.repeat(np.arange(len(sorted_at), dtype=np.uint8), [len(s) for s in sorted_at])
-    group = np.zeros(len(data), np.int32)
-    for _ in range(LENGTH // 2):
-        read = np.empty(len(data), np.uint16)
-        read[np.argsort(turn, kind="stable")] = symbols  # each shard gives its symbols in its own order
+    turns = np.repeat(np.arange(len(sorted_at), dtype=np.uint8), [len(s) for s in sorted_at])
+    within = (np.arange(len(data)) - np.repeat(begin, sizes)).astype(np.int16)[places]
+    left = np.repeat(sizes, sizes).astype(np.int16)[places] - within
+    pairs = data[:-1].astype(np.uint16) << np.uint16(8) | data[1:]
+    before = pairs[np.maximum(places - 2, 0)]
+
+    def taking_part(depth: int) -> np.ndarray:
+        return np.flatnonzero((within >= LENGTH - depth) & (left >= depth))
+
+    first = taking_part(2)
+    read, turn, group = pairs[places[first]], turns[first], np.zeros(len(first), np.int32)
+    for depth in range(2, LENGTH + 1, 2):
+        if depth > 2:
+            read = np.empty(len(turn), np.uint16)
+            read[np.argsort(turn, kind="stable")] = before[taking_part(depth - 2)]  # each shard gives its symbols in its own order
         moved = np.argsort(read, kind="stable")
         turn, read, group = turn[moved], read[moved], group[moved]
         group = np.cumsum(np.append(False, (read[1:] != read[:-1]) | (group[1:] != group[:-1])), dtype=np.int32)
-    out = np.empty(len(data), np.int32)
-    out[places] = group[np.argsort(turn, kind="stable")]
-    return out
+    return places[taking_part(LENGTH)], group[np.argsort(turn, kind="stable")]
 
 
 def repeats(snippets: list[bytes], doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,14 +123,14 @@ def repeats(snippets: list[bytes], doc: np.ndarray, start: np.ndarray) -> tuple[
     data = np.frombuffer(b"".join(snippets), np.uint8)
     begin = np.cumsum(sizes) - sizes
     owner = np.repeat(np.arange(len(snippets)), sizes)
-    following, previous = np.arange(1, len(data) + 1), np.arange(-1, len(data) - 1)
-    following[begin + sizes - 1], previous[begin] = begin, begin + sizes - 1
-    same = merged_classes(data, previous, following, (owner % 2).astype(np.uint8))
-    within = np.arange(len(data)) - begin[owner]
-    valid = np.flatnonzero(within <= sizes[owner] - LENGTH)
-    ordered = valid[np.lexsort((start[owner[valid]] + within[valid], doc[owner[valid]], same[valid]))]
+    at, same = merged_classes(data, begin, sizes, (owner % 2).astype(np.uint8))
+    shared = np.bincount(same)[same] > 1
+    at, same = at[shared], same[shared]
+    which = owner[at]
+    within = at - begin[which]
+    ordered = np.lexsort((start[which] + within, doc[which], same))
     late = ordered[1:][same[ordered[1:]] == same[ordered[:-1]]]
-    return owner[late], within[late]
+    return which[late], within[late]
 
 
 KEY = ["doc_id", "content"]
@@ -125,6 +142,37 @@ def keyed(docs: DataFrame) -> DataFrame:
                        text.cast("binary").alias("data"))
 
 
+def repeated(keys: np.ndarray) -> np.ndarray:
+    """Which of the sorted ``keys`` stand there more than once."""
+    same = keys[1:] == keys[:-1]
+    return (np.append(same, False) | np.append(False, same))[:len(keys)]
+
+
+def by_age(rows: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
+    """The rows of each kind of snippet by age; which equal an earlier one, and which of these are the same place once more."""
+    rows = rows.iloc[np.lexsort([rows[c] for c in ("start", "content", "doc_id", "snippet", "anchor")])]
+    same = {c: np.append(False, np.diff(rows[c]) == 0) for c in ("anchor", "snippet", *KEY, "start")}
+    again = same["anchor"] & same["snippet"]
+    return rows, again, again & same["doc_id"] & same["content"] & same["start"]
+
+
+def settled_early(rows: pd.DataFrame) -> pd.DataFrame:
+    """Mark snippets that equal an earlier one of the same task (n is negative) and scatter them.
+
+    So a snippet that very many texts share is sent to its anchor about once per task.
+    """
+    kind = rows.anchor.to_numpy() ^ rows.snippet.to_numpy()
+    at = np.argsort(kind)
+    several = np.zeros(len(rows), bool)
+    several[at[repeated(kind[at])]] = True
+    if not several.any():
+        return rows
+    some, again, twin = by_age(rows[several])
+    late = some[again & ~twin]
+    late = late.assign(n=-late.n, anchor=late.doc_id * 1000003 + late.start)
+    return pd.concat([rows[~several], some[~again], late])
+
+
 def anchored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """All snippets of each text."""
     names = ["anchor", "snippet", "start", "n", "doc_id", "content"]
@@ -137,24 +185,28 @@ def anchored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 found.append((anchor, snippet, start + at, n, np.full(len(n), doc_id), np.full(len(n), content)))
                 size += len(n)
                 if size >= 200_000:
-                    yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*found)))))
+                    yield settled_early(pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*found))))))
                     found, size = [], 0
         if found:
-            yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*found)))))
+            yield settled_early(pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*found))))))
 
 
 def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Of repeated anchors: snippets that equal an earlier one (open is false), and one of each kind where kinds differ."""
+    columns = ["anchor", *KEY, "start", "n", "open"]
     for rows in whole_groups(batches, "anchor"):
-        anchor, snippet = rows.anchor.to_numpy(), rows.snippet.to_numpy()
-        again = np.append(False, (anchor[1:] == anchor[:-1]) & (snippet[1:] == snippet[:-1]))
-        firsts = np.flatnonzero(~again)
-        kinds = anchor[firsts]
-        several = np.append(False, kinds[1:] == kinds[:-1]) | np.append(kinds[1:] == kinds[:-1], False)
-        twin = again & np.append(False, (np.diff(rows.doc_id) == 0) & (np.diff(rows.content) == 0) & (np.diff(rows.start) == 0))
-        state = np.where(again & ~twin, 1, 0)
-        state[firsts[several]] = 2
-        yield rows[state > 0].assign(open=state[state > 0] == 2)[["anchor", *KEY, "start", "n", "open"]]
+        early = rows.n.to_numpy() < 0
+        if early.any():
+            yield rows[early].assign(n=-rows.n[early], open=False)[columns]
+            rows = rows[~early]
+        rows = rows[repeated(rows.anchor.to_numpy())]
+        if rows.empty:
+            continue
+        rows, again, twin = by_age(rows)
+        firsts, is_open = np.flatnonzero(~again), np.zeros(len(rows), bool)
+        is_open[firsts[repeated(rows.anchor.to_numpy()[firsts])]] = True
+        wanted = is_open | again & ~twin
+        yield rows[wanted].assign(open=is_open[wanted])[columns]
 
 
 def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -204,7 +256,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts, parts = keyed(docs), partitions(docs.sparkSession)
     place = "doc_id long, content long, start long, n long"
     snippets = texts.mapInPandas(anchored, f"anchor long, snippet long, {place}")
-    settled = saved(snippets.repartition(parts, "anchor").sortWithinPartitions("anchor", "snippet", *KEY, "start")
+    settled = saved(snippets.repartition(parts, "anchor").sortWithinPartitions("anchor")
                     .mapInPandas(settle, f"anchor long, {place}, open boolean"), "repeats")
 
     def extracted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -144,6 +145,17 @@ def test_repeated_strings_match_brute_force(docs, rows, monkeypatch, block):
     assert {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in found} == expected
 
 
+def test_snippets_are_settled_before_they_are_sent():
+    text = words(80, 50).encode()
+    other = words(80, 51).encode()
+    batch = pd.DataFrame({"doc_id": [4, 2, 3, 2], "content": [1, 1, 2, 1], "data": [text, text, other, text]})
+    sent = pd.concat(suffixes.anchored([batch]))
+    assert (sent[sent.n < 0].doc_id == 4).all() and not sent[sent.n > 0].duplicated(["anchor", "snippet"]).any()
+    once = sent[(sent.n > 0) & (sent.doc_id == 2)]
+    assert -sent.n[sent.n < 0].sum() == once.n.sum() == len(text) - 99
+    assert list(pd.concat(suffixes.settle([sent.sort_values("anchor")])).doc_id.unique()) == [4]
+
+
 def test_schedule_keeps_targets_until_a_queue_is_dry():
     layout = packing.Layout(packing.schedule([5000, 2000, 100], [1, 1, 0.5], 512))
     pieces = sorted((place, length, q) for q, n in enumerate([5000, 2000, 100]) for _, length, place in layout.pieces(q, 0, n))
