@@ -117,6 +117,19 @@ def test_passages_within_longer_and_across_short_lines_leave_one(spark):
     assert len(left[3].split()) >= 40 and left[4] == texts[4]
 
 
+def test_equal_stretches_are_found_from_the_least_length_on(spark):
+    texts, shared = [], {}
+    for i in range(60):
+        n = 39 + i % 6
+        stretch = words(n, 700 + i)
+        for k in (0, 1):
+            shared[len(texts)] = (n, stretch)
+            texts.append(f"{words(20 + 3 * i % 40, 900 + 2 * i + k)} {stretch} {words(5 * i % 47 + 30, 1100 + 2 * i + k)}")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: texts[r.doc_id][r.start:r.start + r.length] for r in passages.repeated_passages(docs).collect()}
+    assert found == {i: stretch for i, (n, stretch) in shared.items() if n >= 40}
+
+
 def test_alike_passages_in_short_lines_leave_one(spark):
     text = words(70, 30).split()
     edited = [*text[:35], "other", *text[36:]]
