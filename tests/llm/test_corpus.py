@@ -271,10 +271,18 @@ def language():
 @pytest.mark.parametrize("text, words", [
     ("a h o r r i d", {"horrid"}), ("such a h 0 r r 1 d", {"such", "horrid"}), ("y o u f o o l", {"you", "fool"}), ("h o r r i d", {"horrid"}), ("4 5 5 1 0", set())])
 def test_spaced_out_letters_are_divided_into_words(language, text, words):
-    found = {w for token in toxicity.tokens(text) for w in toxicity.readings(token, language)}
+    found = {w for token in toxicity.tokens(text, language) for w in toxicity.readings(token, language)}
     assert {w for w in found if len(w) > 1} == words
 
 
+@pytest.mark.parametrize("text, word, expected", [
+    ("you hor rid one", "horrid", True), ("you hor rid!", "horrid", True), ("a hhorriid one", "horrid", True), ("what a ffool.", "fool", True),
+    ("it is a day", "isa", False), ("the is it and", "isit", False), ("such a foll", "fool", False)])
+def test_divided_and_doubled_words_are_restored(language, text, word, expected):
+    found = {w for token in toxicity.tokens(text, language) for w in toxicity.readings(token, language)}
+    assert (word in found) == expected
+
+
 def test_long_and_letterless_words_are_restored(language):
     assert "horrid" in toxicity.readings("h" + "o" * 45 + "rrid", language)
     assert toxicity.readings("@$", language) == {"as"} and toxicity.readings("455", language) == set()
