@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,4 +57,6 @@ def scored(past: DataFrame, now: DataFrame) -> DataFrame:
         return now.select("user_hash_key", F.lit(0.0).alias("score"))
     vector = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     model = LogisticRegression(regParam=1e-3, maxIter=50).fit(vector.transform(past))
-    return model.transform(vector.transform(now)).select("user_hash_key", vector_to_array("probability")[1].alias("score"))
+    # The weights alone go to the tasks: a fitted model refers to its session, which can't be sent once it has observed a write.
+    margin = sum((F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)), F.lit(float(model.intercept)))
+    return now.select("user_hash_key", (1 / (1 + F.exp(-margin))).alias("score"))

@@ -3,8 +3,13 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from ledgerhouse.operators import forecast
 from ledgerhouse.plans import account, reports
 from ledgerhouse.sources.raw import read_table
 from ledgerhouse.sources.tables import latest_snapshot
@@ -65,6 +70,18 @@ def test_scores_rank_better_than_the_number_of_deposits(spark):
     assert concordance(scores) > concordance(before)
 
 
+def test_scores_after_an_observed_write(spark, scratch):
+    seen = Observation()
+    spark.range(5).observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(f"{scratch}/rows")
+    assert seen.get["rows"] == 5
+    users = spark.range(300).select(F.col("id").cast("string").alias("user_hash_key"), *(F.rand(k).alias(name) for k, name in enumerate(forecast.FEATURES)),
+                                    (F.col("id") % 3 == 0).cast("int").alias("label")).localCheckpoint()
+    scores = {r.user_hash_key: r.score for r in forecast.scored(users, users).collect()}
+    model = LogisticRegression(regParam=1e-3, maxIter=50).fit(VectorAssembler(inputCols=list(forecast.FEATURES), outputCol="features").transform(users))
+    for r in users.collect():
+        assert abs(scores[r.user_hash_key] - model.predictProbability(Vectors.dense([r[f] for f in forecast.FEATURES]))[1]) < 1e-9
+
+
 def test_reconciliation_goes_on_after_a_stop(spark, scratch):
     def rows(*ids, amount=1, hour=1):
         return spark.createDataFrame([(i, "deposit", dt.datetime(2021, 1, 1), "u", Decimal(amount), dt.datetime(2021, 1, 2, hour)) for i in ids], stream.LEDGER)
