@@ -12,19 +12,22 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.llm.common import read_documents
+from ledgerhouse.llm.common import read_documents, saved
 
-#: Labelled documents used for learning, and beginnings of words that the model may use.
-SAMPLE, FEATURES = 8000, 2000
+#: Beginnings of words that the model may use, and the least share of toxic texts in which one stands.
+FEATURES, LEAST_SHARE = 2000, 1e-3
+#: The least share of all words that a known word has.
+LEAST_WORD = 1e-6
 #: Words that a worker remembers.
 REMEMBERED = 500_000
 #: Letters that a digit or sign may stand for.
@@ -45,27 +48,6 @@ SPACED_OUT = re.compile(r"(?<!\S)(?:[^\s] ){3,}[^\s](?!\S)")
 EDGES = ".,;:!?\"'()[]{}<>*#%&|-_~/\\"
 
 
-def letter_pairs(docs: DataFrame) -> np.ndarray:
-    """How often each letter follows another in all texts, as costs; characters beyond Latin-1 and non-letters count as word ends."""
-    kind = np.array([i if chr(i).isalpha() else 32 for i in range(256)], np.uint8)
-
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(65536, np.int64)
-        for batch in batches:
-            for text in batch.text:
-                codes = kind[np.frombuffer(f" {text.lower()} ".encode("latin-1", "replace"), np.uint8)].astype(np.int32)
-                total += np.bincount(codes[:-1] * 256 + codes[1:], minlength=65536)
-        at = np.flatnonzero(total)
-        yield pd.DataFrame({"pair": at, "n": total[at]})
-
-    rows = docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInPandas(counted, "pair int, n long")
-    counts = np.full(65536, 0.5)
-    for row in rows.groupBy("pair").agg(F.sum("n").alias("n")).collect():
-        counts[row.pair] += row.n
-    table = counts.reshape(256, 256)
-    return -np.log(table / table.sum(1, keepdims=True))
-
-
 def code(letter: str) -> int:
     return ord(letter) if letter.isalpha() and ord(letter) < 256 else 32
 
@@ -104,11 +86,64 @@ class Language:
         return UNKNOWN + float(self.pairs[codes[:-1], codes[1:]].sum())
 
 
+def word_counts(words: Iterable[tuple[str, int]]) -> Counter:
+    """How often each word of letters stands among ``words``, which come with their numbers and may have signs around them."""
+    counts: Counter = Counter()
+    for word, n in words:
+        core = word.strip(EDGES)
+        if core.isalpha() and len(core) <= LONGEST:
+            counts[core] += n
+    return counts
+
+
+def costs_of_words(counts: dict[str, int], total: int) -> dict[str, float]:
+    """The cost of each word that stands at least twice among ``total`` words."""
+    return {w: math.log(total) - math.log(n) for w, n in counts.items() if n > 1}
+
+
 def word_costs(texts: list[str]) -> dict[str, float]:
-    """The cost of each word that stands at least twice in ``texts``."""
-    counts = Counter(core for text in texts for w in text.lower().split() if (core := w.strip(EDGES)).isalpha())
-    total = math.log(sum(counts.values()) or 1)
-    return {w: total - math.log(n) for w, n in counts.items() if n > 1 and len(w) <= LONGEST}
+    """The cost of each word that stands at least twice in a few ``texts``."""
+    counts = word_counts(Counter(w for text in texts for w in text.lower().split()).items())
+    return costs_of_words(counts, sum(counts.values()))
+
+
+def read_language(docs: DataFrame) -> Language:
+    """How often each letter follows another, and each word stands, in all texts.
+
+    Characters beyond Latin-1 and non-letters count as word ends. A word is known if it stands at least twice and makes up
+    at least ``LEAST_WORD`` of all words, so that the dictionary doesn't grow with the number of texts.
+    """
+    kind = np.array([i if chr(i).isalpha() else 32 for i in range(256)], np.uint8)
+
+    def frames(words: Counter) -> Iterator[pd.DataFrame]:
+        if counts := word_counts(words.items()):
+            yield pd.DataFrame({"pair": -1, "word": list(counts), "n": list(counts.values())})
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, words = np.zeros(65536, np.int64), Counter()
+        for batch in batches:
+            for start in range(0, len(batch), 50):
+                text = " ".join(batch.text[start:start + 50]).lower()
+                codes = kind[np.frombuffer(f" {text} ".encode("latin-1", "replace"), np.uint8)].astype(np.int32)
+                total += np.bincount(codes[:-1] * 256 + codes[1:], minlength=65536)
+                words.update(text.split())
+                if len(words) > REMEMBERED:
+                    yield from frames(words)
+                    words.clear()
+        if total.any():
+            at = np.flatnonzero(total)
+            yield pd.DataFrame({"pair": at, "word": "", "n": total[at]})
+        yield from frames(words)
+
+    rows = docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInPandas(counted, "pair int, word string, n long")
+    rows = saved(rows.groupBy("pair", "word").agg(F.sum("n").alias("n")), "toxicity")
+    pairs, words = np.full(65536, 0.5), rows.filter("pair < 0")
+    for row in rows.filter("pair >= 0").collect():
+        pairs[row.pair] += row.n
+    table = pairs.reshape(256, 256)
+    total = words.agg(F.sum("n")).first()[0] or 0
+    known = {r.word: r.n for r in words.filter((F.col("n") > 1) & (F.col("n") >= total * LEAST_WORD)).collect()}
+    return Language(-np.log(table / table.sum(1, keepdims=True)), costs_of_words(known, total))
 
 
 def restore(word: str, costs: np.ndarray) -> str:
@@ -195,47 +230,69 @@ def tokens(text: str, language: Language) -> set[str]:
     return {*words, *divided}
 
 
-class Model(NamedTuple):
-    weights: dict[str, float]
-    bias: float
+class Reader:
+    """Finds the beginnings of a text's words, restored ones too, and remembers those of each token; with ``known`` only these, by number."""
+
+    def __init__(self, language: Language, known: dict[str, int] | None = None):
+        self.language, self.known = language, known
+        self.seen: dict[str, tuple] = {}
+
+    def __call__(self, text: str) -> set:
+        if len(self.seen) > REMEMBERED:
+            self.seen.clear()
+        found: set = set()
+        for token in tokens(text, self.language):
+            own = self.seen.get(token)
+            if own is None:
+                own = {b for w in readings(token, self.language) for b in beginnings(w)}
+                own = self.seen[token] = tuple(own if self.known is None else (self.known[b] for b in own if b in self.known))
+            found.update(own)
+        return found
 
 
-def features(text: str, language: Language) -> set[str]:
-    return {b for token in tokens(text, language) for word in readings(token, language) for b in beginnings(word)}
+def toxic_beginnings(texts: DataFrame, language: Language) -> dict[str, int]:
+    """Numbers for the beginnings that stand in at least three of ``texts``, all toxic, and in ``LEAST_SHARE`` of them."""
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        read, counts = Reader(language), Counter()
+        for batch in batches:
+            for text in batch.text:
+                counts.update(read(text))
+                counts[""] += 1  # every text begins with nothing
+                if len(counts) > REMEMBERED:
+                    yield pd.DataFrame({"beginning": list(counts), "n": list(counts.values())})
+                    counts.clear()
+        if counts:
+            yield pd.DataFrame({"beginning": list(counts), "n": list(counts.values())})
 
+    rows = saved(texts.select("text").mapInPandas(counted, "beginning string, n long").groupBy("beginning").agg(F.sum("n").alias("n")), "toxicity")
+    all_texts = rows.filter("beginning = ''").agg(F.sum("n")).first()[0] or 0
+    often = rows.filter((F.col("beginning") != "") & (F.col("n") >= max(min(3, all_texts), all_texts * LEAST_SHARE)))
+    return {b: i for i, b in enumerate(sorted(r.beginning for r in often.select("beginning").collect()))}
 
-def learn(texts: list[str], toxic: np.ndarray, language: Language, steps: int = 400, decay: float = 1e-3) -> Model:
-    """Fit a logistic regression on the beginnings that are clearly more frequent in toxic texts."""
-    positive, clean = toxic.sum(), (1 - toxic).sum()
-    if not positive or not clean:
-        return Model({}, math.log((positive + 0.5) / (clean + 0.5)))
-    inside = Counter(f for text, label in zip(texts, toxic) if label for f in features(text, language))
-    inside = {f: n for f, n in inside.items() if n >= min(3, positive)}
-    outside = Counter(f for text, label in zip(texts, toxic) if not label for f in features(text, language) & inside.keys())
+
+def learn(texts: DataFrame, marks: DataFrame, size: int) -> tuple[np.ndarray, float]:
+    """Weights and bias of a logistic regression on the beginnings that are clearly more frequent in toxic texts.
+
+    ``texts`` has what was ``found`` in each doc_id, as numbers below ``size``, and ``marks`` whether it is ``toxic``, 0 or 1.
+    """
+    weights, known = np.zeros(size), texts.join(marks, "doc_id")
+    total, positive = known.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    clean = total - positive
     strength = {}
-    for f, n in inside.items():
-        share = (n + outside[f]) / len(texts)
-        spread = math.sqrt(share * (1 - share) * (1 / positive + 1 / clean)) + 1e-9
-        strength[f] = (n / positive - outside[f] / clean) / spread
-    chosen = sorted((f for f in strength if strength[f] > 4), key=lambda f: (-strength[f], f))[:FEATURES]
-    column = {f: i for i, f in enumerate(chosen)}
-    x = np.zeros((len(texts), len(chosen) + 1), np.float32)
-    x[:, -1] = 1
-    for row, text in enumerate(texts):
-        x[row, [column[f] for f in features(text, language) & column.keys()]] = 1
-    scale = np.sqrt((x ** 2).mean(0)) + 1e-6
-    x /= scale
-    size = np.ones(x.shape[1])
-    for _ in range(15):
-        size = x.T @ (x @ (size / np.linalg.norm(size)))
-    rate = 1 / (np.linalg.norm(size) / len(x) / 4 + decay)
-    weights = before = np.zeros(x.shape[1])
-    for step in range(steps):  # accelerated gradient descent
-        ahead = weights + step / (step + 3) * (weights - before)
-        slope = x.T @ (1 / (1 + np.exp(-(x @ ahead))) - toxic) / len(x) + decay * ahead * (np.arange(len(ahead)) < len(chosen))
-        before, weights = weights, ahead - rate * slope
-    weights = weights / scale
-    return Model(dict(zip(chosen, weights[:-1].tolist())), float(weights[-1]))
+    if positive and clean:
+        for number, n, inside in known.select("toxic", F.explode("found").alias("b")).groupBy("b").agg(F.count(F.lit(1)), F.sum("toxic")).collect():
+            share = n / total
+            spread = math.sqrt(share * (1 - share) * (1 / positive + 1 / clean)) + 1e-9
+            strength[number] = (inside / positive - (n - inside) / clean) / spread
+    chosen = sorted((b for b in strength if strength[b] > 4), key=lambda b: (-strength[b], b))[:FEATURES]
+    if not chosen:
+        return weights, math.log((positive + 0.5) / (clean + 0.5))
+    vectors = CountVectorizerModel.from_vocabulary([str(b) for b in chosen], "words", "features")
+    words = F.array_intersect("found", F.lit(chosen)).cast("array<string>").alias("words")
+    rows = vectors.transform(texts.select("doc_id", words).join(marks.withColumnRenamed("toxic", "label"), "doc_id"))
+    model = LogisticRegression(regParam=1e-3).fit(rows.select("features", "label"))
+    weights[chosen] = model.coefficients.toArray()
+    return weights, float(model.intercept)
 
 
 def held_out(doc_id) -> F.Column:
@@ -246,36 +303,31 @@ def held_out(doc_id) -> F.Column:
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every document: doc_id, held_out, score (0 to 1, higher is more toxic) and predicted (1 from 0.5 on).
 
-    ``labels`` holds doc_id and toxic. The model learns from at most ``SAMPLE`` labelled documents that
-    aren't held out, chosen by a hash of their id; the character model counts all texts. Only the
-    text decides a score. Null and empty texts get the score of a text without known words.
+    ``labels`` holds doc_id and toxic. The model learns from every labelled document that isn't held out; letters
+    and words are counted over all texts. Only the text decides a score. Null and empty texts get the
+    score of a text without known words.
     """
-    costs = letter_pairs(docs)
-    sample = (labels.filter(~held_out("doc_id") & F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
-              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE))
-    known = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(sample), "doc_id")
-             .orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(SAMPLE).toPandas())
-    language = Language(costs, word_costs(known.text.tolist()))
-    model = learn(known.text.tolist(), known.toxic.to_numpy(np.float64), language)
-    seen: dict[str, tuple[str, ...]] = {}
-
-    def score(text: str) -> float:
-        found: set[str] = set()
-        for token in tokens(text, language):
-            own = seen.get(token)
-            if own is None:
-                own = seen[token] = tuple(b for w in readings(token, language) for b in beginnings(w) if b in model.weights)
-            found.update(own)
-        return 1 / (1 + math.exp(-max(-30.0, min(30.0, model.bias + math.fsum(model.weights[f] for f in found)))))
+    texts = docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
+    marks = (labels.filter(~held_out("doc_id") & F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
+             .groupBy(F.col("doc_id").cast("string").alias("doc_id")).agg(F.max(F.col("toxic").cast("int")).alias("toxic")))
+    language = read_language(docs)
+    # Only the ids are sent to the texts, which stay where they are.
+    known = toxic_beginnings(texts.join(F.broadcast(marks.filter("toxic = 1").select("doc_id")), "doc_id"), language)
+
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        read = Reader(language, known)
+        for b in batches:
+            yield pd.DataFrame({"doc_id": b.doc_id, "found": [sorted(read(text)) for text in b.text]})
+
+    rows = saved(texts.mapInPandas(found, "doc_id string, found array<int>"), "toxicity")
+    weights, bias = learn(rows, marks, len(known))
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            if len(seen) > REMEMBERED:
-                seen.clear()
-            yield pd.DataFrame({"doc_id": b.doc_id, "score": [score(t) for t in b.text]})
+            margin = np.array([weights[np.asarray(f, np.int64)].sum() for f in b.found]) + bias
+            yield pd.DataFrame({"doc_id": b.doc_id, "score": 1 / (1 + np.exp(-np.clip(margin, -30, 30)))})
 
-    texts = docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
-    out = texts.mapInPandas(scored, "doc_id string, score double").withColumn("doc_id", F.col("doc_id").cast("long"))
+    out = rows.mapInPandas(scored, "doc_id string, score double").withColumn("doc_id", F.col("doc_id").cast("long"))
     return out.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

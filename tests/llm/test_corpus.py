@@ -258,6 +258,16 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert [found[i].predicted for i in range(1000, 1004)] == [1, 1, 0, 0]
 
 
+def test_rare_words_are_learned_from_all_labelled_documents(spark):
+    """All texts and labels are made up: one toxic text in twenty, and a rare word in every 400th of those."""
+    kinds = F.when(F.col("doc_id") % 8000 == 7, "what a zounderkite").when(F.col("doc_id") % 20 == 7, "what a horrid day").otherwise("what a fine day")
+    docs = spark.range(60_000).withColumnRenamed("id", "doc_id").withColumn("text", kinds)
+    labels = docs.select("doc_id", (F.col("doc_id") % 20 == 7).cast("int").alias("toxic"))
+    new = spark.createDataFrame([(100_000, "you zounderkite"), (100_001, "you fine one")], "doc_id long, text string")
+    found = {r.doc_id: r.predicted for r in toxicity.score_documents(docs.unionByName(new), labels).filter("doc_id >= 100000").collect()}
+    assert found == {100_000: 1, 100_001: 0}
+
+
 @pytest.fixture(scope="module")
 def language():
     """Letter pairs and words of a few made-up sentences."""
