@@ -11,9 +11,13 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import islice
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -28,8 +32,8 @@ from ledgerhouse.llm.common import read_documents, saved
 FEATURES, LEAST_SHARE = 2000, 1e-3
 #: The least share of all words that a known word has.
 LEAST_WORD = 1e-6
-#: Words that a worker remembers.
-REMEMBERED = 500_000
+#: Words that a worker remembers, and how many of the oldest, mostly the frequent ones, stay after that.
+REMEMBERED, STAY = 500_000, 200_000
 #: Letters that a digit or sign may stand for.
 SIGNS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 #: Cost of leaving out a sign, or of a letter that repeats the one before it.
@@ -117,7 +121,7 @@ def read_language(docs: DataFrame) -> Language:
 
     def frames(words: Counter) -> Iterator[pd.DataFrame]:
         if counts := word_counts(words.items()):
-            yield pd.DataFrame({"pair": -1, "word": list(counts), "n": list(counts.values())})
+            yield pd.DataFrame({"pair": -1, "word": ["", *counts], "n": [counts.total(), *counts.values()]})
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total, words = np.zeros(65536, np.int64), Counter()
@@ -136,13 +140,14 @@ def read_language(docs: DataFrame) -> Language:
         yield from frames(words)
 
     rows = docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInPandas(counted, "pair int, word string, n long")
-    rows = saved(rows.groupBy("pair", "word").agg(F.sum("n").alias("n")), "toxicity")
-    pairs, words = np.full(65536, 0.5), rows.filter("pair < 0")
+    # Most words stand only once: they count towards the total, which has an empty word, and aren't written.
+    rows = saved(rows.groupBy("pair", "word").agg(F.sum("n").alias("n")).filter("n > 1 or pair >= 0"), "toxicity")
+    pairs, words = np.full(65536, 0.5), rows.filter("pair < 0 and word != ''")
     for row in rows.filter("pair >= 0").collect():
         pairs[row.pair] += row.n
     table = pairs.reshape(256, 256)
-    total = words.agg(F.sum("n")).first()[0] or 0
-    known = {r.word: r.n for r in words.filter((F.col("n") > 1) & (F.col("n") >= total * LEAST_WORD)).collect()}
+    total = rows.filter("pair < 0 and word = ''").agg(F.sum("n")).first()[0] or 0
+    known = {r.word: r.n for r in words.filter(F.col("n") >= total * LEAST_WORD).collect()}
     return Language(-np.log(table / table.sum(1, keepdims=True)), costs_of_words(known, total))
 
 
@@ -198,11 +203,11 @@ def readings(token: str, language: Language) -> set[str]:
         if not WRITTEN.search(token):
             return set()
         return set(divide(restore(token.replace(" ", ""), language.pairs), language))
-    words = {token} if token.isalpha() else set(LETTERS.findall(token))
+    core = token.strip(EDGES)
+    if core.isalpha() and not DOUBLED.search(core):
+        return {core}
+    words = {core} if core.isalpha() else set(LETTERS.findall(token))
     words = words.union(*map(language.shorter, words))
-    if token.isalpha() and not DRAWN_OUT.search(token):
-        return words
-    core = token.rstrip(EDGES).lstrip(EDGES)
     if WRITTEN.search(core) and (not core.isalpha() or DRAWN_OUT.search(core)):
         # A drawn-out letter stands for one or for two.
         words |= {restore(short, language.pairs) for short in {LONG_REPEAT.sub(r"\1", core), LONG_REPEAT.sub(r"\1\1", core)}}
@@ -217,37 +222,73 @@ def beginnings(word: str) -> list[str]:
 def rejoined(words: list[str], language: Language) -> list[str]:
     """Known words that are written with a blank inside, where one word is likelier than two."""
     cores = [w.strip(EDGES) for w in words]
-    return [a + b for a, b in zip(cores, cores[1:])
-            if a and b and a + b in language.words and language.words[a + b] + BLANK < language.cost(a) + language.cost(b)]
+    whole = map(language.words.get, map(add, cores, cores[1:]))
+    return [cores[i] + cores[i + 1] for i, cost in enumerate(whole)
+            if cost is not None and cores[i] and cores[i + 1] and cost + BLANK < language.cost(cores[i]) + language.cost(cores[i + 1])]
 
 
 def tokens(text: str, language: Language) -> set[str]:
     """The distinct words of a text in lower case; runs of single letters are added as a whole, with their spaces, and divided words as one."""
     words = text.lower().split()
     divided = rejoined(words, language)
-    if sum(map(len, words)) < 4 * len(words) or any(len(w) == 1 for w in words):
+    if b"\1\1\1\1" in bytes([len(w) == 1 for w in words]):
         words += SPACED_OUT.findall(" ".join(words))
     return {*words, *divided}
 
 
 class Reader:
-    """Finds the beginnings of a text's words, restored ones too, and remembers those of each token; with ``known`` only these, by number."""
+    """Finds the beginnings of a text's words, restored ones too, and remembers those of each token."""
 
-    def __init__(self, language: Language, known: dict[str, int] | None = None):
-        self.language, self.known = language, known
-        self.seen: dict[str, tuple] = {}
+    def __init__(self, language: Language):
+        self.language = language
+        self.seen: dict[str, tuple | bytes] = {}
 
-    def __call__(self, text: str) -> set:
+    def own(self, token: str) -> tuple | bytes:
+        """What is remembered of a token."""
+        return tuple({b for w in readings(token, self.language) for b in beginnings(w)})
+
+    def each(self, text: str) -> Iterator:
+        """What is remembered of each token of ``text``."""
         if len(self.seen) > REMEMBERED:
-            self.seen.clear()
-        found: set = set()
-        for token in tokens(text, self.language):
-            own = self.seen.get(token)
-            if own is None:
-                own = {b for w in readings(token, self.language) for b in beginnings(w)}
-                own = self.seen[token] = tuple(own if self.known is None else (self.known[b] for b in own if b in self.known))
-            found.update(own)
-        return found
+            self.seen = dict(islice(self.seen.items(), STAY))
+        here = tokens(text, self.language)
+        for token in here.difference(self.seen):
+            self.seen[token] = self.own(token)
+        return map(self.seen.__getitem__, here)
+
+    def __call__(self, text: str) -> set[str]:
+        return set().union(*self.each(text))
+
+
+class NumberReader(Reader):
+    """Finds the ``known`` beginnings of a text's words, by number."""
+
+    def __init__(self, language: Language, known: dict[str, int]):
+        super().__init__(language)
+        self.known = known
+
+    def own(self, token: str) -> bytes:
+        found = [n for w in readings(token, self.language) for n in map(self.known.get, beginnings(w)) if n is not None]
+        return array("i", found).tobytes()
+
+    def __call__(self, text: str) -> np.ndarray:
+        found = np.zeros(len(self.known), bool)
+        found[np.frombuffer(b"".join(self.each(text)), np.int32)] = True
+        return np.flatnonzero(found)
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Ascending numbers in few bytes: the distance of each from the one before it, with 255 for every 255 in it, compressed."""
+    full, rest = np.divmod(np.diff(numbers, prepend=0), 255)
+    steps = np.full(len(numbers) + full.sum(), 255, np.uint8)
+    steps[np.cumsum(full + 1) - 1] = rest
+    return zlib.compress(steps.tobytes(), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The numbers that ``packed`` has stored."""
+    steps = np.frombuffer(zlib.decompress(data), np.uint8)
+    return np.cumsum(steps, dtype=np.int64)[steps < 255]
 
 
 def toxic_beginnings(texts: DataFrame, language: Language) -> dict[str, int]:
@@ -270,17 +311,33 @@ def toxic_beginnings(texts: DataFrame, language: Language) -> dict[str, int]:
     return {b: i for i, b in enumerate(sorted(r.beginning for r in often.select("beginning").collect()))}
 
 
+def counts_by_label(texts: DataFrame, size: int) -> dict[int, tuple[int, int]]:
+    """In how many ``texts``, and in how many toxic ones, each number below ``size`` was found; ``size`` itself counts the texts."""
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros((2, size + 1), np.int64)
+        for batch in batches:
+            for found, toxic in zip(batch.found, batch.toxic):
+                counts[toxic, unpacked(found)] += 1
+                counts[toxic, size] += 1
+        n = counts.sum(0)
+        at = np.flatnonzero(n)
+        yield pd.DataFrame({"b": at, "n": n[at], "inside": counts[1, at]})
+
+    rows = texts.select("found", "toxic").mapInPandas(counted, "b int, n long, inside long")
+    return {b: (n, inside) for b, n, inside in rows.groupBy("b").agg(F.sum("n"), F.sum("inside")).collect()}
+
+
 def learn(texts: DataFrame, marks: DataFrame, size: int) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic regression on the beginnings that are clearly more frequent in toxic texts.
 
-    ``texts`` has what was ``found`` in each doc_id, as numbers below ``size``, and ``marks`` whether it is ``toxic``, 0 or 1.
+    ``texts`` has what was ``found`` in each doc_id, as packed numbers below ``size``, and ``marks`` whether it is ``toxic``, 0 or 1.
     """
-    weights, known = np.zeros(size), texts.join(marks, "doc_id")
-    total, positive = known.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    weights, counts = np.zeros(size), counts_by_label(texts.join(marks, "doc_id"), size)
+    total, positive = counts.pop(size, (0, 0))
     clean = total - positive
     strength = {}
     if positive and clean:
-        for number, n, inside in known.select("toxic", F.explode("found").alias("b")).groupBy("b").agg(F.count(F.lit(1)), F.sum("toxic")).collect():
+        for number, (n, inside) in counts.items():
             share = n / total
             spread = math.sqrt(share * (1 - share) * (1 / positive + 1 / clean)) + 1e-9
             strength[number] = (inside / positive - (n - inside) / clean) / spread
@@ -288,9 +345,18 @@ def learn(texts: DataFrame, marks: DataFrame, size: int) -> tuple[np.ndarray, fl
     if not chosen:
         return weights, math.log((positive + 0.5) / (clean + 0.5))
     vectors = CountVectorizerModel.from_vocabulary([str(b) for b in chosen], "words", "features")
-    words = F.array_intersect("found", F.lit(chosen)).cast("array<string>").alias("words")
-    rows = vectors.transform(texts.select("doc_id", words).join(marks.withColumnRenamed("toxic", "label"), "doc_id"))
-    model = LogisticRegression(regParam=1e-3).fit(rows.select("features", "label"))
+    wanted = np.zeros(size, bool)
+    wanted[chosen] = True
+
+    def narrowed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = map(unpacked, batch.found)
+            yield pd.DataFrame({"doc_id": batch.doc_id, "words": [f[wanted[f]].astype(str) for f in found]})
+
+    words = texts.select("doc_id", "found").mapInPandas(narrowed, "doc_id string, words array<string>")
+    # The fit reads its rows many times.
+    rows = saved(words.join(marks, "doc_id").select("words", F.col("toxic").alias("label")), "toxicity")
+    model = LogisticRegression(regParam=1e-3).fit(vectors.transform(rows).select("features", "label"))
     weights[chosen] = model.coefficients.toArray()
     return weights, float(model.intercept)
 
@@ -315,16 +381,16 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = toxic_beginnings(texts.join(F.broadcast(marks.filter("toxic = 1").select("doc_id")), "doc_id"), language)
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        read = Reader(language, known)
+        read = NumberReader(language, known)
         for b in batches:
-            yield pd.DataFrame({"doc_id": b.doc_id, "found": [sorted(read(text)) for text in b.text]})
+            yield pd.DataFrame({"doc_id": b.doc_id, "found": [packed(read(text)) for text in b.text]})
 
-    rows = saved(texts.mapInPandas(found, "doc_id string, found array<int>"), "toxicity")
+    rows = saved(texts.mapInPandas(found, "doc_id string, found binary"), "toxicity")
     weights, bias = learn(rows, marks, len(known))
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            margin = np.array([weights[np.asarray(f, np.int64)].sum() for f in b.found]) + bias
+            margin = np.array([weights[unpacked(f)].sum() for f in b.found]) + bias
             yield pd.DataFrame({"doc_id": b.doc_id, "score": 1 / (1 + np.exp(-np.clip(margin, -30, 30)))})
 
     out = rows.mapInPandas(scored, "doc_id string, score double").withColumn("doc_id", F.col("doc_id").cast("long"))

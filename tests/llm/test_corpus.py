@@ -298,6 +298,13 @@ def test_long_and_letterless_words_are_restored(language):
     assert toxicity.readings("@$", language) == {"as"} and toxicity.readings("455", language) == set()
 
 
+def test_what_a_text_holds_takes_few_bytes():
+    numbers = np.flatnonzero(np.random.default_rng(3).random(20_000) < 0.025)
+    for found in (numbers, numbers[:0], np.array([0]), np.array([0, 255, 510, 5000])):
+        assert toxicity.unpacked(toxicity.packed(found)).tolist() == found.tolist()
+    assert len(toxicity.packed(numbers)) < 1.1 * len(numbers)
+
+
 @pytest.mark.parametrize("operator", [
     fingerprints.fingerprint_documents, sharding.shard_documents, passages.repeated_passages, passages.cut_repeats,
     suffixes.remove_repeats, outliers.quality_verdicts, outliers.keep_good, simhash.near_duplicates, mixing.mixing_report,
