@@ -323,16 +323,28 @@ def counts_by_label(texts: DataFrame, size: int) -> dict[int, tuple[int, int]]:
         at = np.flatnonzero(n)
         yield pd.DataFrame({"b": at, "n": n[at], "inside": counts[1, at]})
 
-    rows = texts.select("found", "toxic").mapInPandas(counted, "b int, n long, inside long")
+    rows = texts.mapInPandas(counted, "b int, n long, inside long")
     return {b: (n, inside) for b, n, inside in rows.groupBy("b").agg(F.sum("n"), F.sum("inside")).collect()}
 
 
+def maybe_marked(texts: DataFrame, marks: DataFrame) -> DataFrame:
+    """The ``texts`` whose doc_id is in ``marks``, and about one in nine of the others.
+
+    One bit for each marked id is sent to the texts, so that most texts without a mark are never shuffled.
+    """
+    bit = f"pmod(xxhash64(doc_id), {8 * marks.count() + 1})"
+    word, place = F.expr(f"{bit} div 64").alias("word"), f"cast({bit} % 64 as int)"
+    bits = marks.groupBy(word).agg(F.expr(f"bit_or(shiftleft(1L, {place}))").alias("bits"))
+    return texts.select("*", word).join(F.broadcast(bits), "word").filter(F.expr(f"doc_id is not null and getbit(bits, {place}) = 1")).select(*texts.columns)
+
+
 def learn(texts: DataFrame, marks: DataFrame, size: int) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic regression on the beginnings that are clearly more frequent in toxic texts.
 
     ``texts`` has what was ``found`` in each doc_id, as packed numbers below ``size``, and ``marks`` whether it is ``toxic``, 0 or 1.
     """
-    weights, counts = np.zeros(size), counts_by_label(texts.join(marks, "doc_id"), size)
+    labelled = saved(maybe_marked(texts, marks).join(marks, "doc_id").select("found", "toxic"), "toxicity")
+    weights, counts = np.zeros(size), counts_by_label(labelled, size)
     total, positive = counts.pop(size, (0, 0))
     clean = total - positive
     strength = {}
@@ -351,11 +363,10 @@ def learn(texts: DataFrame, marks: DataFrame, size: int) -> tuple[np.ndarray, fl
     def narrowed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = map(unpacked, batch.found)
-            yield pd.DataFrame({"doc_id": batch.doc_id, "words": [f[wanted[f]].astype(str) for f in found]})
+            yield pd.DataFrame({"words": [f[wanted[f]].astype(str) for f in found], "label": batch.toxic})
 
-    words = texts.select("doc_id", "found").mapInPandas(narrowed, "doc_id string, words array<string>")
     # The fit reads its rows many times.
-    rows = saved(words.join(marks, "doc_id").select("words", F.col("toxic").alias("label")), "toxicity")
+    rows = saved(labelled.mapInPandas(narrowed, "words array<string>, label int"), "toxicity")
     model = LogisticRegression(regParam=1e-3).fit(vectors.transform(rows).select("features", "label"))
     weights[chosen] = model.coefficients.toArray()
     return weights, float(model.intercept)
@@ -376,6 +387,7 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
     marks = (labels.filter(~held_out("doc_id") & F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
              .groupBy(F.col("doc_id").cast("string").alias("doc_id")).agg(F.max(F.col("toxic").cast("int")).alias("toxic")))
+    marks = saved(marks, "toxicity")
     language = read_language(docs)
     # Only the ids are sent to the texts, which stay where they are.
     known = toxic_beginnings(texts.join(F.broadcast(marks.filter("toxic = 1").select("doc_id")), "doc_id"), language)

@@ -258,6 +258,15 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert [found[i].predicted for i in range(1000, 1004)] == [1, 1, 0, 0]
 
 
+def test_few_texts_without_a_label_are_moved(spark):
+    texts = spark.range(20_000).select(F.col("id").cast("string").alias("doc_id")).unionByName(spark.createDataFrame([("7",), (None,)], "doc_id string"))
+    marks = spark.range(7, 20_000, 10).select(F.col("id").cast("string").alias("doc_id"), F.lit(1).alias("toxic"))
+    found = [r.doc_id for r in toxicity.maybe_marked(texts, marks).collect()]
+    assert sorted(i for i in found if int(i) % 10 == 7) == sorted(["7", *(str(i) for i in range(7, 20_000, 10))])
+    assert len(found) < 2001 + 18_000 * 0.15
+    assert toxicity.maybe_marked(texts, marks.limit(0)).count() == 0
+
+
 def test_rare_words_are_learned_from_all_labelled_documents(spark):
     """All texts and labels are made up: one toxic text in twenty, and a rare word in every 400th of those."""
     kinds = F.when(F.col("doc_id") % 8000 == 7, "what a zounderkite").when(F.col("doc_id") % 20 == 7, "what a horrid day").otherwise("what a fine day")
