@@ -53,14 +53,14 @@ def compress(ids: np.ndarray, least: int = LEAST, together: int = TOGETHER) -> t
             break
         frequent = ordered[ends[often]]
         # Where two pairs fall on one slot the more frequent stays; the other waits for the next pass.
-        slots = np.full(1 << 20, len(frequent), np.int32)
+        slots = np.full(1 << 20, len(frequent), np.uint16)
         slot = (frequent * np.uint32(2654435769)) >> np.uint32(12)
-        slots[slot[::-1]] = np.arange(len(frequent), dtype=np.int32)[::-1]
-        rank = slots[(pairs * np.uint32(2654435769)) >> np.uint32(12)]
-        rank[np.append(frequent, 0)[rank] != pairs] = len(frequent)
-        rank = np.concatenate([[len(frequent)], rank, [len(frequent)]])
+        slots[slot[::-1]] = np.arange(len(frequent), dtype=np.uint16)[::-1]
+        rank = np.full(len(pairs) + 2, len(frequent), np.uint16)
         here = rank[1:-1]
-        at = np.flatnonzero((here < len(frequent)) & (here < rank[:-2]) & (here <= rank[2:]))
+        np.take(slots, (pairs * np.uint32(2654435769)) >> np.uint32(12), out=here, mode="clip")
+        here[np.append(frequent, 0)[here] != pairs] = len(frequent)
+        at = np.flatnonzero((here < rank[:-2]) & (here <= rank[2:]) & (here < len(frequent)))
         used = np.bincount(here[at], minlength=len(frequent)) > 0
         x[at] = top + (np.cumsum(used) - 1)[here[at]]
         x = np.delete(x, at + 1)
