@@ -146,15 +146,17 @@ def read_segments(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(*[f"{base}/{n}/data" for n in names])
 
 
-def write_bucketed(df: DataFrame, path: str, table: str, key: str, buckets: int, files: int = 1) -> DataFrame:
+def write_bucketed(df: DataFrame, path: str, table: str, key: str, buckets: int, files: int = 1, compression: str | None = None) -> DataFrame:
     """Write ``df`` as catalog table ``table`` at ``path``, hash-bucketed and sorted by ``key``.
 
     Two tables bucketed on the join key into the same number of buckets join without a
     shuffle; this is the layout a ledger copy keeps so that reconciliation pairs bucket i
     of one copy with bucket i of the other. Rows are dealt out by bucket first, so that each
-    bucket has at most ``files`` files however many tasks ``df`` has.
+    bucket has at most ``files`` files however many tasks ``df`` has. With one file for each, rows that
+    already lie in such buckets, as after a join of two such tables, aren't shuffled.
     """
     bucket, file = F.pmod(F.hash(key), F.lit(buckets)), F.pmod(F.xxhash64(key), F.lit(files))
-    (df.repartition(buckets * files, bucket, file).write.mode("errorifexists").format("parquet").bucketBy(buckets, key).sortBy(key)
-     .option("path", path).saveAsTable(table))
+    dealt = df.repartition(buckets, key) if files == 1 else df.repartition(buckets * files, bucket, file)
+    writer = dealt.write.mode("errorifexists").format("parquet").bucketBy(buckets, key).sortBy(key).option("path", path)
+    (writer.option("compression", compression) if compression else writer).saveAsTable(table)
     return df.sparkSession.table(table)

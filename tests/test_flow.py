@@ -1,15 +1,18 @@
 """The ledger flow over several runs: stops, repeats, breaks and corrections. All rows are made up for the tests."""
 
 import datetime as dt
+import uuid
 from decimal import Decimal
 
 import pytest
 
+from ledgerhouse.operators import reconcile as rec
 from ledgerhouse.operators import vault
 from ledgerhouse.plans import account, flow
 from ledgerhouse.sources.keyed import GrowingStore
 from ledgerhouse.sources.raw import read_table
 from ledgerhouse.sources.schemas import LEDGER
+from ledgerhouse.sources.tables import write_bucketed
 from tests.conftest import data_root
 from tests.helpers import rows_of_spark
 
@@ -64,6 +67,40 @@ def test_a_stopped_run_can_be_repeated(spark, folder, monkeypatch, step):
     assert store(spark, folder) == [("1", 4), ("2", 3), ("4", 3)]
 
 
+def test_totals_are_whole_after_a_run_that_stopped_before_them(spark, folder, monkeypatch):
+    run(spark, folder, 3)
+
+    def stop(*args, **settings):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(flow.ru, "period_totals", stop)
+        with pytest.raises(RuntimeError):
+            run(spark, folder, 4)
+    # Row 1 was published and added up by the run at 4, which nobody repeats.
+    assert run(spark, folder, 9)["u", "DAY"] == (3, 9)
+
+
+def test_copies_in_buckets_are_checked_compared_and_published_without_a_shuffle(spark, folder):
+    out, tracker = f"{folder}/out", spark.sparkContext.statusTracker()
+    copies = [write_bucketed(t, f"{folder}/copy{i}", f"flow_copy_{uuid.uuid4().hex[:8]}", "id", 4) for i, t in enumerate(flow.ledger_pair(spark, folder))]
+    kept = GrowingStore(spark, f"{out}/store", LEDGER, buckets=4)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "one run")
+    try:
+        flow.require_unique_ids(*copies)
+        stage = flow.write_stage(spark, rec.reconcile(*copies, T(2021, 2, 6, 10)), out, buckets=4)
+        kept.append(flow.candidates(stage, T(2021, 2, 6, 10), 0.4))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
+    assert jobs and {len(job.stageIds) for job in jobs} == {1}
+    assert store(spark, folder) == [(i, 10) for i in "1234"]
+
+
 def test_a_second_correction_changes_nothing(spark, scratch):
     folder = f"{data_root()}/odd"
     once = rows_of_spark(flow.correct_operational_store(spark, folder, out=scratch))
